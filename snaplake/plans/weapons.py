@@ -22,9 +22,10 @@ from snaplake.functions.json import (
     dotted_part, is_present, last_element, lenient, strict, string_array, text,
 )
 from snaplake.functions.names import decode
-from snaplake.operators.lookup import enrich
+from snaplake.operators.lookup import count_matches, enrich
 from snaplake.operators.tables import create_if_absent
 from snaplake.session import new_workspace, prepare
+from snaplake.sources.component_files import load_members
 from snaplake.sources.staged import (
     DAMAGE_TYPE, EQUIPMENT_SLOT, ITEM, RAW_ROWS_SQL, load_raw,
 )
@@ -197,3 +198,176 @@ def weapon_catalog_all_snapshots(spark: SparkSession, base_dir: str) -> DataFram
     """The weapon catalog of every staged snapshot, with the snapshot as a column."""
     prepare(spark)
     return catalog_from_raw(catalog_raw(spark, base_dir))
+
+
+def weapon_catalog_landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weapon catalog computed straight from the landed component files,
+    before they are staged (files that are not one object with integer member
+    names are skipped)."""
+    prepare(spark)
+    entities = load_members(spark, base_dir, [ITEM, DAMAGE_TYPE, EQUIPMENT_SLOT])
+    return catalog_from_raw(entities).select(*WEAPON_COLUMNS)
+
+
+def _row_hash(cols) -> Column:
+    return F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+
+
+def weapon_catalog_diff(spark: SparkSession, base_dir: str, a: int = 3, b: int = 4) -> DataFrame:
+    """Weapons that entered (``added``), left (``removed``) or changed between
+    the catalogs of snapshots ``a`` and ``b``, with the changed columns in
+    catalog order.
+
+    A weapon's rows are compared as a multiset through order-independent sums
+    of row and column hashes, so the comparison is one aggregation keyed by
+    weapon, with no pairing of rows.
+    """
+    prepare(spark)
+    rows = (catalog_from_raw(catalog_raw(spark, base_dir, [a, b]))
+            .where(F.col("weapon_id").isNotNull()))
+    in_a, in_b = F.col("snapshot_id") == a, F.col("snapshot_id") == b
+    aggs = [F.count(F.when(in_a, 1)).alias("_na"), F.count(F.when(in_b, 1)).alias("_nb"),
+            F.sum(F.when(in_a, _row_hash(WEAPON_COLUMNS))).alias("_ra"),
+            F.sum(F.when(in_b, _row_hash(WEAPON_COLUMNS))).alias("_rb")]
+    for i, c in enumerate(WEAPON_COLUMNS):
+        aggs += [F.sum(F.when(in_a, _row_hash([c]))).alias(f"_a{i}"),
+                 F.sum(F.when(in_b, _row_hash([c]))).alias(f"_b{i}")]
+    per = rows.groupBy("weapon_id").agg(*aggs)
+    same = (F.col("_na") == F.col("_nb")) & F.col("_ra").eqNullSafe(F.col("_rb"))
+    change = (F.when(F.col("_na") == 0, F.lit("added"))
+              .when(F.col("_nb") == 0, F.lit("removed"))
+              .when(~same, F.lit("changed")))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"_a{i}").eqNullSafe(F.col(f"_b{i}")), F.lit(c))
+        for i, c in enumerate(WEAPON_COLUMNS)]))
+    return (per.select("weapon_id", change.alias("change"), differing.alias("_cols"))
+            .where(F.col("change").isNotNull())
+            .select("weapon_id", "change",
+                    F.when(F.col("change") == "changed", F.col("_cols"))
+                    .otherwise(F.array().cast("array<string>")).alias("changed_columns")))
+
+
+def dangling_item_refs(spark: SparkSession, base_dir: str, snapshot: int = 4) -> DataFrame:
+    """Weapons the catalog drops because a damage type or slot reference is
+    missing (absent or JSON null) or points at no known hash."""
+    prepare(spark)
+    raw = catalog_raw(spark, base_dir, [snapshot])
+    v = F.col("v")
+    weapons = (raw.where(F.col("component") == ITEM)
+               .where(item_type(v) == WEAPON_ITEM_TYPE)
+               .select(lenient(v, "$.hash", "bigint").alias("item_id"),
+                       text(v, "$.defaultDamageTypeHash").alias("_dmg_text"),
+                       lenient(v, "$.defaultDamageTypeHash", "bigint").alias("_dmg"),
+                       text(v, "$.equippingBlock.equipmentSlotTypeHash").alias("_slot_text"),
+                       lenient(v, "$.equippingBlock.equipmentSlotTypeHash", "bigint")
+                       .alias("_slot")))
+    known_damage = (damage_type_lookup(raw).select(F.col("_dt_key").alias("_known_dmg"))
+                    .distinct())
+    known_slot = slot_lookup(raw).select(F.col("_slot_id").alias("_known_slot")).distinct()
+    flagged = (weapons
+               .join(known_damage, F.col("_dmg") == F.col("_known_dmg"), "left")
+               .join(known_slot, F.col("_slot") == F.col("_known_slot"), "left"))
+    problems = F.array_compact(F.array(
+        F.when(F.col("_dmg_text").isNull(), F.lit("missing_damage_type"))
+        .when(F.col("_known_dmg").isNull(), F.lit("unknown_damage_type")),
+        F.when(F.col("_slot_text").isNull(), F.lit("missing_slot"))
+        .when(F.col("_known_slot").isNull(), F.lit("unknown_slot"))))
+    return flagged.select("item_id", F.explode(problems).alias("problem"))
+
+
+def weapons_by_release(spark: SparkSession, base_dir: str, snapshot: int = 4) -> DataFrame:
+    """Catalog weapons counted per release version, release type and damage type."""
+    prepare(spark)
+    catalog = catalog_from_raw(catalog_raw(spark, base_dir, [snapshot]))
+    return (catalog.groupBy("version", "version_type", "damage_type_name")
+            .agg(F.count(F.lit(1)).alias("weapons")))
+
+
+def damage_type_weapon_counts(spark: SparkSession, base_dir: str, snapshot: int = 4) -> DataFrame:
+    """Every damage type of a snapshot with the number of weapons whose default
+    damage type it is (0 when none); slots play no part."""
+    prepare(spark)
+    raw = load_raw(spark, base_dir, [ITEM, DAMAGE_TYPE], [snapshot])
+    v = F.col("v")
+    weapons = (raw.where(F.col("component") == ITEM)
+               .where(item_type(v) == WEAPON_ITEM_TYPE)
+               .select(lenient(v, "$.defaultDamageTypeHash", "bigint").alias("_dmg")))
+    damage = (raw.where(F.col("component") == DAMAGE_TYPE)
+              .select(lenient(v, "$.hash", "bigint").alias("damage_type_id"),
+                      text(v, "$.displayProperties.name").alias("damage_type_name"))
+              .where(F.col("damage_type_id").isNotNull()))
+    counted = count_matches(weapons, damage, "_dmg", "damage_type_id", "weapons")
+    return counted.select("damage_type_id", "damage_type_name", "weapons")
+
+
+def item_release_versions(spark: SparkSession, base_dir: str, snapshot: int = 4) -> DataFrame:
+    """Release version of every inventory item from its last trait; items whose
+    ``traitIds`` is not an array are reported (``traits_ok`` false), not failed."""
+    prepare(spark)
+    v = F.col("v")
+    items = load_raw(spark, base_dir, [ITEM], [snapshot])
+    arr = trait_array(v)
+    return items.select(
+        lenient(v, "$.hash", "bigint").alias("item_id"),
+        item_type(v).alias("item_type"),
+        F.when(arr.isNotNull(), F.size(arr)).alias("trait_count"),
+        dotted_part(last_element(arr), 2).alias("version"),
+        dotted_part(last_element(arr), 3).alias("version_type"),
+        traits_ok(v).alias("traits_ok"))
+
+
+# DuckDB SQL: weapons of snapshot 4 per release version, type and damage type.
+WEAPONS_BY_RELEASE_SQL = (
+    "SELECT version, version_type, damage_type_name, count(*) AS weapons FROM ("
+    + WEAPON_CATALOG_ALL_SNAPSHOTS_SQL
+    + ") WHERE snapshot_id = 4 GROUP BY version, version_type, damage_type_name")
+
+# DuckDB SQL: damage types of snapshot 4 with their weapon counts.
+DAMAGE_TYPE_WEAPON_COUNTS_SQL = RAW_ROWS_SQL + """,
+d AS (SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS damage_type_id,
+             json_extract_string(json, '$.displayProperties.name') AS damage_type_name
+      FROM raw WHERE component = 'DamageTypeDefinition' AND snapshot_id = 4),
+w AS (SELECT TRY_CAST(json_extract_string(json, '$.defaultDamageTypeHash') AS BIGINT) AS k
+      FROM raw WHERE component = 'InventoryItemDefinition' AND snapshot_id = 4
+        AND TRY_CAST(json_extract_string(json, '$.itemType') AS INTEGER) = 3)
+SELECT d.damage_type_id, d.damage_type_name,
+       (SELECT count(*) FROM w WHERE w.k = d.damage_type_id) AS weapons
+FROM d WHERE d.damage_type_id IS NOT NULL
+"""
+
+# DuckDB SQL: missing and dangling damage type / slot references of snapshot 4.
+DANGLING_ITEM_REFS_SQL = RAW_ROWS_SQL + """,
+w AS (SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS item_id,
+             json_extract_string(json, '$.defaultDamageTypeHash') AS dmg,
+             json_extract_string(json, '$.equippingBlock.equipmentSlotTypeHash') AS slot
+      FROM raw WHERE component = 'InventoryItemDefinition' AND snapshot_id = 4
+        AND TRY_CAST(json_extract_string(json, '$.itemType') AS INTEGER) = 3),
+kd AS (SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS k FROM raw
+       WHERE component = 'DamageTypeDefinition' AND snapshot_id = 4),
+ks AS (SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS k FROM raw
+       WHERE component = 'EquipmentSlotDefinition' AND snapshot_id = 4)
+SELECT item_id, CASE WHEN dmg IS NULL THEN 'missing_damage_type'
+                     ELSE 'unknown_damage_type' END AS problem
+FROM w WHERE dmg IS NULL OR NOT EXISTS (SELECT 1 FROM kd WHERE kd.k = TRY_CAST(w.dmg AS BIGINT))
+UNION ALL
+SELECT item_id, CASE WHEN slot IS NULL THEN 'missing_slot' ELSE 'unknown_slot' END
+FROM w WHERE slot IS NULL OR NOT EXISTS (SELECT 1 FROM ks WHERE ks.k = TRY_CAST(w.slot AS BIGINT))
+"""
+
+# DuckDB SQL: release version of every inventory item of snapshot 4.
+ITEM_RELEASE_VERSIONS_SQL = RAW_ROWS_SQL + """,
+i AS (SELECT json,
+             json_type(json, '$.traitIds') AS tt,
+             CASE WHEN json_type(json, '$.traitIds') = 'ARRAY'
+                   AND json_array_length(json, '$.traitIds') > 0
+                  THEN json_extract_string(json, '$.traitIds[#-1]') END AS last_trait
+      FROM raw WHERE component = 'InventoryItemDefinition' AND snapshot_id = 4)
+SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS item_id,
+       TRY_CAST(json_extract_string(json, '$.itemType') AS INTEGER) AS item_type,
+       CASE WHEN tt = 'ARRAY' THEN CAST(json_array_length(json, '$.traitIds') AS INTEGER) END
+         AS trait_count,
+       split_part(last_trait, '.', 2) AS version,
+       split_part(last_trait, '.', 3) AS version_type,
+       (tt IS NULL OR tt = 'ARRAY') AS traits_ok
+FROM i
+"""
