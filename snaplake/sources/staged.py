@@ -34,6 +34,7 @@ ENTITY_KEY = ["component", "snapshot_id", "id"]
 RAW_COLUMNS = ENTITY_KEY + ["json"]
 LINE_COLUMNS = ["component", "snapshot_id", "id", "json", "source_file",
                 "line_no", "staged_at"]
+ENTITY_ROWS_COLUMNS = LINE_COLUMNS
 
 # DuckDB SQL for the raw-row rule over a view named entity_rows, as a WITH
 # clause defining ``raw(component, snapshot_id, id, json)``; tests and reference
