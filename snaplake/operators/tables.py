@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG = "_versions"
+LOG_SCHEMA = "version string, schema string"
 
 
 def _log_path(path: str) -> str:
@@ -36,7 +37,7 @@ def _log_path(path: str) -> str:
 
 def _current(spark: SparkSession, path: str) -> tuple[str, StructType] | None:
     try:
-        log = spark.read.parquet(_log_path(path))
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(path))
     except AnalysisException:
         return None
     row = log.orderBy(F.col("version").desc()).select("version", "schema").first()
@@ -55,15 +56,23 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return found[0] if found else None
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest published version of the table at ``path``."""
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest published version of the table at ``path``, or None."""
     found = _current(spark, path)
     if found is None:
-        raise FileNotFoundError(f"no published table at {path}")
+        return None
     version, schema = found
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{version}")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest published version of the table at ``path``."""
+    table = read_if_exists(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no published table at {path}")
+    return table
+
+
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the table's next version and make it current.
 
@@ -77,8 +86,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    entry = spark.createDataFrame([(version, df.schema.json())],
-                                  "version string, schema string")
+    entry = spark.createDataFrame([(version, df.schema.json())], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(path))
     return spark.read.schema(df.schema).parquet(target)
 
@@ -92,19 +100,32 @@ def create_if_absent(df: DataFrame, path: str,
                      partition_by: Sequence[str] = ()) -> DataFrame:
     """Materialise ``df`` only when the table does not exist yet; otherwise
     return the existing table unchanged."""
-    if exists(df.sparkSession, path):
-        return read_table(df.sparkSession, path)
-    return publish(df, path, partition_by)
+    existing = read_if_exists(df.sparkSession, path)
+    return existing if existing is not None else publish(df, path, partition_by)
 
 
 def create_or_merge(spark: SparkSession, path: str,
                     build: Callable[[], DataFrame],
-                    merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                    merge: Callable[[DataFrame], DataFrame],
+                    current: DataFrame | None = None) -> DataFrame:
     """First run: publish ``build()``.  Later runs: publish ``merge(current)``.
 
     The two branches may filter differently; ``merge`` receives the current
-    table and returns the whole new table.
+    table and returns the whole new table.  A caller that has just published
+    the table may pass it as ``current`` to skip reading the version log.
     """
-    if exists(spark, path):
-        return publish(merge(read_table(spark, path)), path)
-    return publish(build(), path)
+    if current is None:
+        current = read_if_exists(spark, path)
+    return publish(build() if current is None else merge(current), path)
+
+
+def write_intermediate(df: DataFrame, path: str,
+                       partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write an intermediate result of one run to a fresh ``path`` and return
+    it read back, cutting the lineage; no version log, as nothing else reads
+    it."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 from snaplake.operators.merge import merge, merge_sql
 from snaplake.operators.project import Field, columns
-from snaplake.operators.tables import create_or_merge, publish, read_table, replace_table
+from snaplake.operators.tables import (
+    create_or_merge, publish, read_if_exists, read_table, replace_table, write_intermediate,
+)
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import load_members
 from snaplake.sources.staged import DAMAGE_TYPE, RAW_ROWS_SQL, load_raw
@@ -73,10 +75,12 @@ def merge_into(target: DataFrame, source: DataFrame, swap_on_insert: bool = True
 
 
 def sync(spark: SparkSession, table: str, source: DataFrame,
-         swap_on_insert: bool = True) -> DataFrame:
-    """Create the table from ``source`` when absent, otherwise merge into it."""
+         swap_on_insert: bool = True, current: DataFrame | None = None) -> DataFrame:
+    """Create the table from ``source`` when absent, otherwise merge into it.
+    ``current`` may carry the table as just published by the caller."""
     return create_or_merge(spark, table, lambda: build(source),
-                           lambda current: merge_into(current, source, swap_on_insert))
+                           lambda existing: merge_into(existing, source, swap_on_insert),
+                           current)
 
 
 def staged_sources(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
@@ -85,7 +89,7 @@ def staged_sources(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
     snapshot, so each merge step reads one partition instead of rescanning the
     staged lines."""
     rows = typed_rows(load_raw(spark, base_dir, [DAMAGE_TYPE], snapshots), keep=["snapshot_id"])
-    return publish(rows, f"{workspace}/staging/damage_type_source", ["snapshot_id"])
+    return write_intermediate(rows, f"{workspace}/staging/damage_type_source", ["snapshot_id"])
 
 
 def _snapshot(source: DataFrame, snapshot: int) -> DataFrame:
@@ -115,10 +119,10 @@ def damage_type_merge(spark: SparkSession, base_dir: str, base: int = 1, source:
 def sync_snapshots(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
                    workspace: str, table: str) -> DataFrame:
     sources = staged_sources(spark, base_dir, snapshots, workspace)
-    result = None
+    current = read_if_exists(spark, table)
     for snapshot in snapshots:
-        result = sync(spark, table, _snapshot(sources, snapshot))
-    return result
+        current = sync(spark, table, _snapshot(sources, snapshot), current=current)
+    return current
 
 
 def damage_type_sync(spark: SparkSession, base_dir: str,

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from snaplake.operators.merge import merge_sql, upsert
 from snaplake.operators.project import Field, columns
-from snaplake.operators.tables import create_or_merge, publish, read_table, replace_table
+from snaplake.operators.tables import (
+    create_or_merge, publish, read_if_exists, read_table, replace_table, write_intermediate,
+)
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import load_members
 from snaplake.sources.staged import RAW_ROWS_SQL, STAT, load_raw
@@ -64,16 +66,19 @@ def merge_into(target: DataFrame, source: DataFrame) -> DataFrame:
     return upsert(target.select(*COLUMNS), source.select(*COLUMNS), KEY, COLUMNS)
 
 
-def sync(spark: SparkSession, table: str, source: DataFrame) -> DataFrame:
+def sync(spark: SparkSession, table: str, source: DataFrame,
+         current: DataFrame | None = None) -> DataFrame:
+    """Create the table from ``source`` when absent, otherwise upsert into it.
+    ``current`` may carry the table as just published by the caller."""
     return create_or_merge(spark, table, lambda: build(source),
-                           lambda current: merge_into(current, source))
+                           lambda existing: merge_into(existing, source), current)
 
 
 def staged_sources(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
                    workspace: str) -> DataFrame:
     """Typed rows of the given snapshots, written once, partitioned by snapshot."""
     rows = typed_rows(load_raw(spark, base_dir, [STAT], snapshots), keep=["snapshot_id"])
-    return publish(rows, f"{workspace}/staging/stat_type_source", ["snapshot_id"])
+    return write_intermediate(rows, f"{workspace}/staging/stat_type_source", ["snapshot_id"])
 
 
 def _snapshot(source: DataFrame, snapshot: int) -> DataFrame:
@@ -102,10 +107,10 @@ def stat_type_merge(spark: SparkSession, base_dir: str, base: int = 1, source: i
 def sync_snapshots(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
                    workspace: str, table: str) -> DataFrame:
     sources = staged_sources(spark, base_dir, snapshots, workspace)
-    result = None
+    current = read_if_exists(spark, table)
     for snapshot in snapshots:
-        result = sync(spark, table, _snapshot(sources, snapshot))
-    return result
+        current = sync(spark, table, _snapshot(sources, snapshot), current=current)
+    return current
 
 
 def stat_type_sync(spark: SparkSession, base_dir: str,
