@@ -24,28 +24,36 @@ def fingerprinted(raw: DataFrame) -> DataFrame:
     return raw.select(*ENTITY_KEY, F.xxhash64(canon).alias("_f1"), F.hash(canon).alias("_f2"))
 
 
+def tag_pairs(rows: DataFrame, pairs: DataFrame, keep: list[str]) -> DataFrame:
+    """Each row once per snapshot pair it belongs to, as the pair's ``from``
+    side (``_side`` 0) or ``to`` side (``_side`` 1).
+
+    Rows are tagged with both candidate pairs by one ``explode`` and the pairs
+    that exist are kept with one broadcast semi-join (the pair list holds
+    snapshots, not entities), so the input is read once.
+    """
+    s = F.col("snapshot_id")
+    candidates = F.array(
+        F.struct(s.alias("from_snapshot"), (s + 1).alias("to_snapshot"), F.lit(0).alias("_side")),
+        F.struct((s - 1).alias("from_snapshot"), s.alias("to_snapshot"), F.lit(1).alias("_side")))
+    tagged = rows.select(*keep, F.inline(candidates))
+    return tagged.join(F.broadcast(pairs), ["from_snapshot", "to_snapshot"], "left_semi")
+
+
 def pair_states(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each snapshot pair and entity present in either side: its change.
 
-    ``pairs`` lists ``(from_snapshot, to_snapshot)``; it is small (snapshots,
-    not entities) and broadcast.  Every raw row is tagged once per pair it
-    belongs to, then one aggregation per (component, pair, id) decides the
-    state: added, removed, changed or unchanged.
+    ``pairs`` lists ``(from_snapshot, to_snapshot)``.  Every raw row is tagged
+    with the pairs it belongs to, then one aggregation per (component, pair,
+    id) decides the state: added, removed, changed or unchanged.
     """
-    fp = fingerprinted(raw)
-    small = F.broadcast(pairs)
-    as_from = fp.join(small, fp["snapshot_id"] == small["from_snapshot"]).select(
-        "component", "from_snapshot", "to_snapshot", "id",
-        F.col("_f1").alias("_a1"), F.col("_f2").alias("_a2"),
-        F.lit(None).cast("bigint").alias("_b1"), F.lit(None).cast("int").alias("_b2"))
-    as_to = fp.join(small, fp["snapshot_id"] == small["to_snapshot"]).select(
-        "component", "from_snapshot", "to_snapshot", "id",
-        F.lit(None).cast("bigint").alias("_a1"), F.lit(None).cast("int").alias("_a2"),
-        F.col("_f1").alias("_b1"), F.col("_f2").alias("_b2"))
-    per = (as_from.unionByName(as_to)
-           .groupBy("component", "from_snapshot", "to_snapshot", "id")
-           .agg(F.max("_a1").alias("_a1"), F.max("_a2").alias("_a2"),
-                F.max("_b1").alias("_b1"), F.max("_b2").alias("_b2")))
+    tagged = tag_pairs(fingerprinted(raw), pairs, ["component", "id", "_f1", "_f2"])
+    side_a, side_b = F.col("_side") == 0, F.col("_side") == 1
+    per = (tagged.groupBy("component", "from_snapshot", "to_snapshot", "id")
+           .agg(F.max(F.when(side_a, F.col("_f1"))).alias("_a1"),
+                F.max(F.when(side_a, F.col("_f2"))).alias("_a2"),
+                F.max(F.when(side_b, F.col("_f1"))).alias("_b1"),
+                F.max(F.when(side_b, F.col("_f2"))).alias("_b2")))
     in_a, in_b = F.col("_a1").isNotNull(), F.col("_b1").isNotNull()
     same = (F.col("_a1") == F.col("_b1")) & (F.col("_a2") == F.col("_b2"))
     state = (F.when(~in_a, F.lit(ADDED)).when(~in_b, F.lit(REMOVED))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.json import utf8_length
-from snaplake.operators.compare import ADDED, CHANGED, REMOVED, UNCHANGED, fingerprinted, pair_states
+from snaplake.operators.compare import (
+    ADDED, CHANGED, REMOVED, UNCHANGED, pair_states, tag_pairs,
+)
 from snaplake.session import prepare
 from snaplake.sources.staged import RAW_ROWS_SQL, load_raw, staged_lines
 
@@ -69,9 +71,8 @@ def entity_history(spark: SparkSession, base_dir: str, first: int = 1, last: int
     lines = staged_lines(spark, base_dir, "snapshot_id")
     newest = lines.agg(F.max("snapshot_id")).first()[0]
     raw = load_raw(spark, base_dir, snapshots=range(first, last + 1))
-    fp = fingerprinted(raw).join(raw.select("component", "snapshot_id", "id",
-                                            F.to_json("v").alias("json")),
-                                 ["component", "snapshot_id", "id"])
+    canonical = raw.select("component", "snapshot_id", "id", F.to_json("v").alias("json"))
+    fp = canonical.select("*", F.xxhash64("json").alias("_f1"), F.hash("json").alias("_f2"))
     w = Window.partitionBy("component", "id").orderBy("snapshot_id")
     starts = ((F.lag("snapshot_id").over(w) != F.col("snapshot_id") - 1)
               | (F.lag("_f1").over(w) != F.col("_f1"))
@@ -117,16 +118,10 @@ def approx_snapshot_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     lines = staged_lines(spark, base_dir, "component", "snapshot_id", "id")
     ids = lines.where(F.col("id").isNotNull()).distinct()
-    pairs = F.broadcast(consecutive_pairs(lines))
-    as_from = ids.join(pairs, ids["snapshot_id"] == pairs["from_snapshot"]).select(
-        "component", "from_snapshot", "to_snapshot", "id",
-        F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-    as_to = ids.join(pairs, ids["snapshot_id"] == pairs["to_snapshot"]).select(
-        "component", "from_snapshot", "to_snapshot", "id",
-        F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-    per_id = (as_from.unionByName(as_to)
-              .groupBy("component", "from_snapshot", "to_snapshot", "id")
-              .agg(F.max("_a").alias("_a"), F.max("_b").alias("_b")))
+    tagged = tag_pairs(ids, consecutive_pairs(lines), ["component", "id"])
+    per_id = (tagged.groupBy("component", "from_snapshot", "to_snapshot", "id")
+              .agg(F.max(F.when(F.col("_side") == 0, 1)).alias("_a"),
+                   F.max(F.when(F.col("_side") == 1, 1)).alias("_b")))
     return (per_id.groupBy("component", "from_snapshot", "to_snapshot")
             .agg(F.count(F.when((F.col("_a") == 1) & (F.col("_b") == 1), 1)).alias("_both"),
                  F.count(F.lit(1)).alias("_either"))

@@ -124,9 +124,13 @@ def listed_components(spark: SparkSession, base_dir: str, list_id: int) -> DataF
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines kept out of the raw tables, with the reason."""
     keep = ["source_file", "line_no", "component", "snapshot_id", "id"]
+    h1, h2 = F.xxhash64("json"), F.hash("json")
     conflicts = (lines.where(F.col("id").isNotNull() & is_valid_json("json"))
-                 .groupBy(*ENTITY_KEY).agg(F.count_distinct("json").alias("_payloads"))
-                 .where(F.col("_payloads") > 1).select(*ENTITY_KEY, F.lit(True).alias("_conflict")))
+                 .groupBy(*ENTITY_KEY)
+                 .agg(F.min(h1).alias("_l1"), F.max(h1).alias("_u1"),
+                      F.min(h2).alias("_l2"), F.max(h2).alias("_u2"))
+                 .where((F.col("_l1") != F.col("_u1")) | (F.col("_l2") != F.col("_u2")))
+                 .select(*ENTITY_KEY, F.lit(True).alias("_conflict")))
     flagged = lines.join(conflicts, ENTITY_KEY, "left")
     reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
               .when(F.col("json").isNull(), F.lit("null_json"))
