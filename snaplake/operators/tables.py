@@ -28,22 +28,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG = "_versions"
-LOG_SCHEMA = "version string, schema string"
+LOG_SCHEMA = "version string, schema string, format string"
 
 
 def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/{LOG}"
 
 
-def _current(spark: SparkSession, path: str) -> tuple[str, StructType] | None:
+def _current(spark: SparkSession, path: str) -> tuple[str, StructType, str] | None:
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(path))
     except AnalysisException:
         return None
-    row = log.orderBy(F.col("version").desc()).select("version", "schema").first()
+    row = log.orderBy(F.col("version").desc()).first()
     if row is None:
         return None
-    return row["version"], StructType.fromJson(json.loads(row["schema"]))
+    return (row["version"], StructType.fromJson(json.loads(row["schema"])),
+            row["format"] or "parquet")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,10 +62,18 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     found = _current(spark, path)
     if found is None:
         return None
-    version, schema = found
+    version, schema, fmt = found
+    if fmt != "parquet":
+        raise ValueError(f"table at {path} is {fmt}; read its current version with its reader")
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{version}")
 
 
+def current_location(spark: SparkSession, path: str) -> str | None:
+    """Folder of the table's current version (any format), or None."""
+    found = _current(spark, path)
+    return f"{path.rstrip('/')}/{found[0]}" if found else None
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest published version of the table at ``path``."""
     table = read_if_exists(spark, path)
@@ -73,22 +82,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+            fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame | None:
     """Write ``df`` as the table's next version and make it current.
 
-    Returns the published data, read back from storage, so later steps start
-    from the written table rather than from the plan that produced it.
+    For Parquet, returns the published data read back from storage, so later
+    steps start from the written table rather than from the plan that produced
+    it.  Other formats (``fmt``, with writer ``options``) are published the same
+    way and return None; ``current_location`` finds their current folder.
     """
     spark = df.sparkSession
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    entry = spark.createDataFrame([(version, df.schema.json())], LOG_SCHEMA)
+    writer.format(fmt).save(target)
+    entry = spark.createDataFrame([(version, df.schema.json(), fmt)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(path))
-    return spark.read.schema(df.schema).parquet(target)
+    return spark.read.schema(df.schema).parquet(target) if fmt == "parquet" else None
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

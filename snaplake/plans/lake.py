@@ -4,8 +4,6 @@ JSON, raw table names, payload profiling and the all-or-nothing lake rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from snaplake.operators.profile import path_profile
 from snaplake.operators.tables import publish
 from snaplake.operators.validate import is_json_object_text
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.component_files import INTEGER_NAME, inspect, landed_files, members
+from snaplake.sources.component_files import inspect, landed_files, members
 from snaplake.sources.staged import ENTITY_KEY, raw_rows, staged_lines
-from snaplake.sources.staging_csv import read_staging_csv, write_staging_csv
+from snaplake.sources.staging_csv import publish_staging_csv, read_staging_csv, write_staging_csv
 from snaplake.sources.tables import LOAD_LISTS, read
 
 
@@ -78,9 +76,9 @@ def stage_files(files: DataFrame, workspace: str) -> DataFrame:
     """Stage landed files into entity lines.
 
     Publishes the staged lines (``file_name, component, id, json``) as a table,
-    writes them as staging CSV (one folder per component, replaced by every
-    run) and a quarantine table of bad files with a reason.  Returns the
-    staged lines as written.
+    the staging CSV (one folder per component) and a quarantine table of bad
+    files with a reason, each as a new version: a rerun replaces what readers
+    see and never appends.  Returns the staged lines as written.
     """
     checked = inspect(files)
     bad = checked.where(F.col("status") == "invalid")
@@ -89,7 +87,7 @@ def stage_files(files: DataFrame, workspace: str) -> DataFrame:
     staged = members(files, keep=("file_name", "component")).select(
         "file_name", "component", "id", F.to_json("v").alias("json"))
     lines = publish(staged, f"{workspace}/staging/entity_lines")
-    write_staging_csv(lines, f"{workspace}/staging/csv", mode="overwrite")
+    publish_staging_csv(lines, f"{workspace}/staging/csv")
     return lines
 
 

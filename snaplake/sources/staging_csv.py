@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplake.operators.tables import current_location, publish
+
 CSV_SCHEMA = "id bigint, json string"
 
 WRITE_OPTIONS = {
@@ -37,12 +39,28 @@ READ_OPTIONS = {
 }
 
 
-def write_staging_csv(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``(component, id, json)`` as one CSV folder per component."""
-    (lines.select("component", "id", "json").write.mode(mode)
+def write_staging_csv(lines: DataFrame, path: str) -> None:
+    """Write ``(component, id, json)`` as one CSV folder per component into a
+    new folder ``path``."""
+    (lines.select("component", "id", "json").write.mode("errorifexists")
      .partitionBy("component").options(**WRITE_OPTIONS).csv(path))
 
 
+def publish_staging_csv(lines: DataFrame, path: str) -> None:
+    """Publish ``(component, id, json)`` as the next version of the staging CSV
+    at ``path``: a rerun replaces what readers see without deleting the
+    previous files."""
+    publish(lines.select("component", "id", "json"), path, ["component"], "csv", WRITE_OPTIONS)
+
+
+def read_current_staging_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The current published version of the staging CSV at ``path``."""
+    location = current_location(spark, path)
+    if location is None:
+        raise FileNotFoundError(f"no published staging CSV at {path}")
+    return read_staging_csv(spark, location)
+
+
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read staging CSV back as ``(component, id, json)``; the component comes
     from the folder name."""

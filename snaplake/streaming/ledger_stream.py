@@ -16,7 +16,7 @@ from snaplake.operators.merge import upsert
 from snaplake.operators.tables import exists, publish, read_table
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.ledger import status_aggregates
-from snaplake.streaming.common import run_batches, stream_table
+from snaplake.streaming.common import stream_table
 
 COLUMNS = ["url", "last_success_at", "fetches", "failures"]
 
@@ -37,8 +37,7 @@ class LedgerStatus:
 
     def run(self, ledger: DataFrame, available_now: bool = True) -> None:
         totals = ledger.groupBy("url").agg(*status_aggregates())
-        stream = totals
-        writer = (stream.writeStream.outputMode("update").foreachBatch(self.handle)
+        writer = (totals.writeStream.outputMode("update").foreachBatch(self.handle)
                   .option("checkpointLocation", self.checkpoint))
         if available_now:
             writer.trigger(availableNow=True).start().awaitTermination()
@@ -56,6 +55,3 @@ def stream_ledger_status(spark: SparkSession, base_dir: str, workspace: str | No
     status = LedgerStatus(spark, workspace or new_workspace(spark, "stream_ledger_status"))
     status.run(stream_table(spark, base_dir, "fetch_ledger", max_files_per_trigger))
     return status.status()
-
-
-

@@ -181,3 +181,13 @@ def test_payload_path_profile_matches_brute_force(spark, data_dir):
     got = {(r.component, r.path, r.json_type): r.rows
            for r in lake.payload_path_profile(spark, base).collect()}
     assert got == dict(expected)
+
+
+def test_stage_files_rerun_replaces_staging_csv(spark, data_dir, workspace):
+    from snaplake.sources.staging_csv import read_current_staging_csv
+    base = f"{data_dir}/sf0.01"
+    first = lake.stage_component_files(spark, base, workspace=workspace).count()
+    lake.stage_component_files(spark, base, workspace=workspace)
+    again = read_current_staging_csv(spark, f"{workspace}/staging/csv")
+    assert again.count() == first
+    assert read_table(spark, f"{workspace}/staging/entity_lines").count() == first
