@@ -3,11 +3,15 @@ change, what is still to be fetched, and per-URL download status."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.session import prepare
-from snaplake.sources.ledger import fetch_ledger, pending, status_aggregates
+from snaplake.session import new_workspace, prepare
+from snaplake.sources.component_files import landed_files
+from snaplake.sources.ledger import (
+    LEDGER_COLUMNS, fetch_ledger, pending, record_fetches, status_aggregates,
+)
 from snaplake.sources.manifests import entries, locale_paths, manifest_docs
 
 
@@ -87,6 +91,56 @@ def incremental_ingest(spark: SparkSession, base_dir: str, manifest_id: int = 5,
             .select("component", "url"))
 
 
+def known_ledger(spark: SparkSession, base_dir: str, ledger_path: str) -> DataFrame:
+    """The input fetch ledger plus the rows this workspace has appended."""
+    ledger = fetch_ledger(spark, base_dir, *LEDGER_COLUMNS)
+    try:
+        appended = spark.read.schema(ledger.schema).parquet(ledger_path)
+    except AnalysisException:
+        return ledger
+    return ledger.unionByName(appended)
+
+
+def ingest_pending(spark: SparkSession, base_dir: str, manifest_id: int = 5,
+                   workspace: str | None = None, as_of=None,
+                   ttl_seconds: int = 3600, locale: str = "en") -> DataFrame:
+    """Stage the landed files of the components still pending, then record
+    their URLs in the ledger.
+
+    The ledger rows are appended only after the staged lines are published, so
+    a stop in between leaves those components pending and a rerun redoes them;
+    a rerun after success (within ``ttl_seconds``) finds nothing to do.
+    Returns the components loaded by this run.
+    """
+    from snaplake.plans.lake import stage_files
+
+    prepare(spark)
+    workspace = workspace or new_workspace(spark, "ingest_pending")
+    ledger_path = f"{workspace}/ledger/fetches"
+    ledger = known_ledger(spark, base_dir, ledger_path)
+    now = spark.range(1).select(F.current_timestamp()).first()[0]
+    if as_of is None:
+        as_of = now
+    candidates = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
+                               manifest_id, locale).select("component", "url")
+    # The pending list is bounded by the manifest (one row per component), so
+    # it is fixed once here and cannot change while the ledger grows.
+    rows = pending(candidates, ledger, F.lit(as_of).cast("timestamp"), ttl_seconds) \
+        .select("component", "url").collect()
+    todo = spark.createDataFrame(rows, "component string, url string")
+    files = (landed_files(spark, base_dir)
+             .where(F.col("snapshot_id") == manifest_id)
+             .join(F.broadcast(todo.select("component")), "component", "left_semi"))
+    stage_files(files, workspace)
+    loaded = (todo.join(files.groupBy("component").agg(F.sum("byte_size").alias("byte_size")),
+                        "component", "left")
+              .select("url", "component", F.lit(now).cast("timestamp").alias("ingested_at"),
+                      F.col("byte_size").cast("bigint").alias("byte_size"),
+                      F.lit(200).alias("status_code")))
+    record_fetches(loaded, ledger_path)
+    return todo
+
+
 # DuckDB SQL: per-URL download status from the fetch ledger.
 LEDGER_LAST_SUCCESS_SQL = """
 SELECT url, min(component) AS component,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplake.sources.tables import FETCH_LEDGER, read
 
+LEDGER_COLUMNS = ["url", "component", "ingested_at", "byte_size", "status_code"]
 OK_STATUS = 200
 FAILED_FROM = 400
 
@@ -47,5 +48,4 @@ def record_fetches(fetched: DataFrame, ledger_path: str) -> None:
     """Append one ledger row per URL whose load has succeeded.  Called only
     after the load commits, so a stop before it leaves the URL pending and a
     rerun redoes it."""
-    (fetched.select("url", "component", "ingested_at", "byte_size", "status_code")
-     .write.mode("append").parquet(ledger_path))
+    fetched.select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)

@@ -191,3 +191,14 @@ def test_stage_files_rerun_replaces_staging_csv(spark, data_dir, workspace):
     again = read_current_staging_csv(spark, f"{workspace}/staging/csv")
     assert again.count() == first
     assert read_table(spark, f"{workspace}/staging/entity_lines").count() == first
+
+
+def test_ingest_pending_records_and_skips_on_rerun(spark, data_dir, workspace):
+    from snaplake.plans import manifests
+    base = f"{data_dir}/sf0.01"
+    first = manifests.ingest_pending(spark, base, workspace=workspace)
+    assert first.count() > 0
+    staged = read_table(spark, f"{workspace}/staging/entity_lines")
+    assert staged.select("component").distinct().join(first, "component", "left_anti").count() == 0
+    again = manifests.ingest_pending(spark, base, workspace=workspace)
+    assert again.count() == 0

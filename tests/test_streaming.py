@@ -32,3 +32,13 @@ def test_ledger_stream_equals_batch_status(spark, data_dir, workspace):
     batch = manifests.ledger_last_success(spark, base).select(
         "url", "last_success_at", "fetches", "failures")
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_late_line_stream_equals_batch_audit(spark, data_dir, workspace):
+    from snaplake.plans import quality
+    from snaplake.streaming import late_line_stream
+    base = f"{data_dir}/odd"
+    streamed = late_line_stream.stream_late_line_audit(spark, base, workspace=workspace)
+    assert spark_rows(streamed) == spark_rows(quality.late_line_audit(spark, base))
+    again = late_line_stream.stream_late_line_audit(spark, base, workspace=workspace)
+    assert spark_rows(again) == spark_rows(streamed)
