@@ -48,28 +48,39 @@ def payload_path_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: parse status, distinct member names, repeated names and
-    whether ``byte_size`` agrees with the body's UTF-8 length."""
+    whether ``byte_size`` agrees with the body's UTF-8 length.
+
+    Names are counted by exploding them and aggregating per (file, name), so
+    a file with many members is counted in parallel, not in one array scan.
+    """
     prepare(spark)
     files = inspect(landed_files(spark, base_dir))
-    names = F.json_object_keys("body")
     valid = F.col("status") != "invalid"
-    distinct_names = F.size(F.array_distinct(names))
-    repeated = F.size(F.filter(
-        F.map_entries(F.map_from_entries(F.transform(F.array_distinct(names), lambda k: F.struct(
-            k, F.size(F.filter(names, lambda n: n == k)))))),
-        lambda e: e["value"] > 1))
-    return files.select(
+    name_counts = (files.where(valid)
+                   .select("file_name", F.explode(F.map_keys("_members")).alias("name"))
+                   .groupBy("file_name", "name").count()
+                   .groupBy("file_name")
+                   .agg(F.count(F.lit(1)).alias("_entries"),
+                        F.count(F.when(F.col("count") > 1, 1)).alias("_repeated")))
+    report = files.select("file_name", "component", "status", "byte_size", "body").join(
+        name_counts, "file_name", "left")
+    return report.select(
         "file_name", "component", "status",
-        F.when(valid, distinct_names).cast("bigint").alias("entries"),
-        F.when(valid, repeated).cast("bigint").alias("repeated_names"),
+        F.when(F.col("status") != "invalid", F.coalesce("_entries", F.lit(0)))
+        .cast("bigint").alias("entries"),
+        F.when(F.col("status") != "invalid", F.coalesce("_repeated", F.lit(0)))
+        .cast("bigint").alias("repeated_names"),
         F.when(F.col("byte_size").isNotNull(),
                F.col("byte_size") == utf8_length("body")).alias("size_ok"))
 
 
 def _quarantine_reason():
-    return (F.when(F.try_parse_json("body").isNull(), F.lit("invalid_json"))
-            .when(~F.col("is_object"), F.lit("not_an_object"))
-            .otherwise(F.lit("member_name_not_integer")))
+    """Why an inspected file is invalid.  Telling bad JSON from a non-object
+    needs a parse, done only for the (few) files already found invalid."""
+    return (F.when(F.col("is_object"), F.lit("member_name_not_integer"))
+            .when(F.json_object_keys("body").isNull() & F.try_parse_json("body").isNull(),
+                  F.lit("invalid_json"))
+            .otherwise(F.lit("not_an_object")))
 
 
 def stage_files(files: DataFrame, workspace: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Landed component files: one JSON object per file, integer-string key -> entity.
 
-A body is checked and exploded where it lies, one row per file, so staging a
-file is a narrow plan with no shuffle.  Its status is
+A body is split into its members by ``from_json`` into ``map<string,variant>``:
+the parser streams over the body and builds one VARIANT per member, so a file
+is bounded by its largest entity, not by the whole body (a single VARIANT
+holds at most 128 MiB, and parsing a larger body whole fails silently).  A
+file's status is
 
 * ``invalid`` - not valid JSON, not an object, or a member name that is not a
   decimal integer fitting 64 bits,
@@ -9,8 +12,11 @@ file is a narrow plan with no shuffle.  Its status is
 * ``ok``      - otherwise.
 
 Exploding a good body gives one row per member: the name read as a 64-bit
-integer (``"0123"`` gives 123) and the member's value.  A name repeated inside
-one object keeps its last value (the parse keeps the last one).
+integer (``"0123"`` gives 123) and the member's value.  When a name repeats
+inside one object its last value counts: members are exploded with their
+position and reduced per (file, name) to the last one.  That aggregation is a
+shuffle keyed by member, which also spreads the members of one large file over
+many tasks for the steps after it; each body is parsed once.
 """
 
 from __future__ import annotations
@@ -20,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import parse
 from snaplake.sources.tables import COMPONENT_FILES, read
 
 FILE_COLUMNS = ["file_name", "component", "snapshot_id", "landed_at", "byte_size", "body"]
@@ -35,14 +40,19 @@ def landed_files(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame
     return read(spark, base_dir, COMPONENT_FILES, *(columns or FILE_COLUMNS))
 
 
+def member_map(body) -> F.Column:
+    """Name -> VARIANT value of every member (repeats kept); NULL unless the
+    body is one valid JSON object."""
+    return F.from_json(body, "map<string,variant>")
+
+
 def inspect(files: DataFrame) -> DataFrame:
-    """Add ``_members`` (map of name to VARIANT value, NULL unless the body is
-    an object), ``is_object``, ``names_ok`` and ``status``."""
-    members = F.try_variant_get(parse("body"), "$", "map<string,variant>")
-    checked = files.withColumn("_members", members)
+    """Add ``_members`` (see ``member_map``), ``is_object``, ``names_ok`` and
+    ``status``."""
+    checked = files.withColumn("_members", member_map(F.col("body")))
     m = F.col("_members")
-    names_ok = F.forall(F.map_keys(m), lambda k: k.rlike(INTEGER_NAME)
-                        & k.try_cast("bigint").isNotNull())
+    names = F.map_keys(m)
+    names_ok = F.forall(names, lambda k: k.rlike(INTEGER_NAME) & k.try_cast("bigint").isNotNull())
     status = (F.when(m.isNull(), F.lit(INVALID))
               .when(~names_ok, F.lit(INVALID))
               .when(F.size(m) == 0, F.lit(EMPTY))
@@ -60,11 +70,15 @@ def members(files: DataFrame, keep: Sequence[str] = ("file_name", "component", "
     With ``any_names`` every object body is exploded, whatever its member
     names (``id`` is then NULL for a name that is not an integer).
     """
+    keep = list(keep)
     checked = inspect(files)
     good = (checked.where(F.col("is_object")) if any_names
             else checked.where(F.col("status").isin(OK, EMPTY)))
-    exploded = good.select(*keep, F.explode(F.col("_members")).alias("name", "v"))
-    return exploded.select(*keep, "name", F.col("name").try_cast("bigint").alias("id"), "v")
+    exploded = good.select(*dict.fromkeys(["file_name", *keep]),
+                           F.posexplode("_members").alias("_pos", "name", "v"))
+    last = (exploded.groupBy(*dict.fromkeys(["file_name", *keep, "name"]))
+            .agg(F.max_by("v", "_pos").alias("v")))
+    return last.select(*keep, "name", F.col("name").try_cast("bigint").alias("id"), "v")
 
 
 def load_members(spark: SparkSession, base_dir: str, components: Sequence[str] | None = None,
