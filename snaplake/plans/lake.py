@@ -156,9 +156,12 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
     Fails before writing anything when a listed component has no staged lines
     in the snapshot, so the previous lake stays current.  Otherwise the raw rows
     of every listed component are written as one table partitioned by
-    ``table_name`` and published with one version-log entry: readers see all
-    the new raw tables at once, or none of them.  Rejected lines go to the
-    quarantine table with their reason.
+    component (its raw table, named by ``table_name``) and published with one
+    version-log entry: readers see all
+    the new raw tables at once, or none of them.  Payloads are stored parsed
+    (VARIANT), with the component name, so jobs reading the lake neither parse
+    documents again nor need the name mapping reversed.  Rejected lines go to
+    the quarantine table with their reason.
     """
     scoped = lines.where(F.col("snapshot_id") == snapshot).join(
         F.broadcast(components), "component", "left_semi")
@@ -169,9 +172,19 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
         raise ValueError(f"snapshot {snapshot} has no staged lines for: {sorted(missing)}")
     publish(rejected_lines(scoped), quarantine)
     raw = raw_rows(scoped)
-    tables = raw.select(snake_case(F.col("component")).alias("table_name"), "id",
-                        F.to_json("v").alias("json"))
-    return publish(tables, lake, ["table_name"])
+    tables = raw.select(snake_case(F.col("component")).alias("table_name"), "component",
+                        "snapshot_id", "id", "v")
+    return publish(tables, lake, ["component"])
+
+
+def raw_from_lake(lake: DataFrame, components=None) -> DataFrame:
+    """Raw rows ``(component, snapshot_id, id, v)`` from a published lake, for
+    the typed-table jobs.  Payloads are stored parsed (VARIANT), so reading a
+    few fields does not parse whole documents again; the lake is partitioned
+    by component, so each component filter prunes to that component's files."""
+    if components is not None:
+        lake = lake.where(F.col("component").isin(list(components)))
+    return lake.select("component", "snapshot_id", "id", "v")
 
 
 def load_raw_lake(spark: SparkSession, base_dir: str, list_id: int = 1, snapshot: int = 4,
@@ -183,7 +196,7 @@ def load_raw_lake(spark: SparkSession, base_dir: str, list_id: int = 1, snapshot
                          "id", "json")
     published = rebuild_lake(lines, listed_components(spark, base_dir, list_id), snapshot,
                              f"{workspace}/datalake/raw", f"{workspace}/quarantine/raw")
-    return published.select("table_name", "id", "json")
+    return published.select("table_name", "id", F.to_json("v").alias("json"))
 
 
 # DuckDB SQL: component names and their raw table names.

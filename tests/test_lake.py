@@ -202,3 +202,14 @@ def test_ingest_pending_records_and_skips_on_rerun(spark, data_dir, workspace):
     assert staged.select("component").distinct().join(first, "component", "left_anti").count() == 0
     again = manifests.ingest_pending(spark, base, workspace=workspace)
     assert again.count() == 0
+
+
+def test_weapon_catalog_from_published_lake(spark, data_dir, workspace):
+    from snaplake.plans import weapons
+    from conftest import spark_rows
+    base = f"{data_dir}/sf0.01"
+    lake.load_raw_lake(spark, base, list_id=1, snapshot=4, workspace=workspace)
+    published = read_table(spark, f"{workspace}/datalake/raw")
+    raw = lake.raw_from_lake(published, [weapons.ITEM, weapons.DAMAGE_TYPE, weapons.EQUIPMENT_SLOT])
+    from_lake = weapons.catalog_from_raw(raw).select(*weapons.WEAPON_COLUMNS)
+    assert spark_rows(from_lake) == spark_rows(weapons.weapon_catalog(spark, base))
