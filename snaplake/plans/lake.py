@@ -74,7 +74,7 @@ def file_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
                F.col("byte_size") == utf8_length("body")).alias("size_ok"))
 
 
-def _quarantine_reason():
+def quarantine_reason():
     """Why an inspected file is invalid.  Telling bad JSON from a non-object
     needs a parse, done only for the (few) files already found invalid."""
     return (F.when(F.col("is_object"), F.lit("member_name_not_integer"))
@@ -93,7 +93,7 @@ def stage_files(files: DataFrame, workspace: str) -> DataFrame:
     """
     checked = inspect(files)
     bad = checked.where(F.col("status") == "invalid")
-    publish(bad.select("file_name", "component", "snapshot_id", _quarantine_reason()
+    publish(bad.select("file_name", "component", "snapshot_id", quarantine_reason()
                        .alias("reason")), f"{workspace}/quarantine/component_files")
     staged = members(files, keep=("file_name", "component")).select(
         "file_name", "component", "id", F.to_json("v").alias("json"))

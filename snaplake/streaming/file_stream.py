@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.plans.lake import _quarantine_reason
+from snaplake.plans.lake import quarantine_reason
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import inspect, members
 from snaplake.streaming.common import run_batches, stream_table, write_batch
@@ -43,7 +43,7 @@ class FileStager:
         checked = inspect(files)
         write_batch(checked.where(F.col("status") == "invalid")
                     .select("file_name", "component", "snapshot_id",
-                            _quarantine_reason().alias("reason")),
+                            quarantine_reason().alias("reason")),
                     self.quarantine, batch_id)
         lines = members(files, keep=("file_name", "component")).select(
             "file_name", "component", "id", F.to_json("v").alias("json"))
