@@ -73,6 +73,12 @@ def string_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<string>")
 
 
+def array_length(v: Column, path: str) -> Column:
+    """Element count of the member; NULL when it is missing or not an array."""
+    arr = F.try_variant_get(v, path, "array<variant>")
+    return F.when(arr.isNotNull(), F.size(arr))
+
+
 def is_present(v: Column, path: str) -> Column:
     """True when the member exists, JSON null included."""
     return child(v, path).isNotNull()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.json import (
-    dotted_part, is_present, last_element, lenient, strict, string_array, text,
+    array_length, dotted_part, is_present, last_element, lenient, strict, string_array, text,
 )
 from snaplake.functions.names import decode
 from snaplake.operators.lookup import count_matches, enrich
@@ -310,7 +310,7 @@ def item_release_versions(spark: SparkSession, base_dir: str, snapshot: int = 4)
     return items.select(
         lenient(v, "$.hash", "bigint").alias("item_id"),
         item_type(v).alias("item_type"),
-        F.when(arr.isNotNull(), F.size(arr)).alias("trait_count"),
+        array_length(v, "$.traitIds").alias("trait_count"),
         dotted_part(last_element(arr), 2).alias("version"),
         dotted_part(last_element(arr), 3).alias("version_type"),
         traits_ok(v).alias("traits_ok"))

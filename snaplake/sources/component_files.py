@@ -40,6 +40,17 @@ def landed_files(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame
     return read(spark, base_dir, COMPONENT_FILES, *(columns or FILE_COLUMNS))
 
 
+def scan_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of landed component files, one JSON document per file, as
+    ``(file_name, component, body)``.  The component is the file name up to
+    its first dot (``InventoryItemDefinition.p000-00.json``).  Files are read
+    whole, never inferred as JSON rows (which would make every id a column)."""
+    docs = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    return docs.select("file_name", F.substring_index("file_name", ".", 1).alias("component"),
+                       "body")
+
+
 def member_map(body) -> F.Column:
     """Name -> VARIANT value of every member (repeats kept); NULL unless the
     body is one valid JSON object."""

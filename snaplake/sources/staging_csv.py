@@ -11,6 +11,7 @@ newlines and fail on any malformed line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaplake.operators.tables import current_location, publish
 
@@ -61,6 +62,15 @@ def read_current_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_staging_csv(spark, location)
 
 
+def read_component_csvs(spark: SparkSession, path: str) -> DataFrame:
+    """Read a flat folder of ``<Component>.csv`` staging files (one file per
+    component) as ``(component, id, json)``; the component is the file name up
+    to its first dot."""
+    df = spark.read.schema(CSV_SCHEMA).options(**READ_OPTIONS).csv(path)
+    return df.select(F.substring_index(F.col("_metadata.file_name"), ".", 1).alias("component"),
+                     "id", "json")
+
+
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read staging CSV back as ``(component, id, json)``; the component comes
     from the folder name."""

@@ -213,3 +213,23 @@ def test_weapon_catalog_from_published_lake(spark, data_dir, workspace):
     raw = lake.raw_from_lake(published, [weapons.ITEM, weapons.DAMAGE_TYPE, weapons.EQUIPMENT_SLOT])
     from_lake = weapons.catalog_from_raw(raw).select(*weapons.WEAPON_COLUMNS)
     assert spark_rows(from_lake) == spark_rows(weapons.weapon_catalog(spark, base))
+
+
+def test_scan_documents_and_flat_csv_layout(spark, workspace):
+    import os
+    from snaplake.sources.component_files import scan_documents
+    from snaplake.sources.staging_csv import read_component_csvs
+    # Made-up landed files and staging CSV files.
+    os.makedirs(f"{workspace}/json")
+    with open(f"{workspace}/json/StatDefinition.json", "w", encoding="utf-8") as f:
+        f.write('{"1": {"hash": 1,\n "name": "a, \\"b\\""}}')
+    with open(f"{workspace}/json/ItemDefinition.p001.json", "w", encoding="utf-8") as f:
+        f.write("{}")
+    docs = {r.file_name: (r.component, r.body) for r in scan_documents(spark, f"{workspace}/json").collect()}
+    assert docs["StatDefinition.json"][0] == "StatDefinition"
+    assert docs["ItemDefinition.p001.json"] == ("ItemDefinition", "{}")
+    os.makedirs(f"{workspace}/csv")
+    with open(f"{workspace}/csv/StatDefinition.csv", "w", encoding="utf-8", newline="") as f:
+        f.write('id,json\r\n1,"{""hash"": 1, ""n"": ""a,b""}"\r\n2,{}\r\n')
+    rows = sorted(tuple(r) for r in read_component_csvs(spark, f"{workspace}/csv").collect())
+    assert rows == [("StatDefinition", 1, '{"hash": 1, "n": "a,b"}'), ("StatDefinition", 2, "{}")]
