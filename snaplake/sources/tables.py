@@ -1,8 +1,9 @@
 """Input tables.
 
 Each input is a Parquet table named ``<base_dir>/<name>.parquet`` (a file or a
-folder of files).  Readers select only the columns a job needs, so the scan's
-read schema stays narrow and filters on those columns reach the Parquet reader.
+folder of files) with the column layout in ``SCHEMAS``.  Readers select only
+the columns a job needs, so the scan's read schema stays narrow and filters on
+those columns reach the Parquet reader.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read one input table, keeping only ``columns`` (all when none given)."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """Read one input table, keeping only ``columns`` (all when none given).
+
+    The table's declared layout is given to the reader, so no file footer is
+    read to infer it when the plan is built.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
