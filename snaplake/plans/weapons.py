@@ -23,6 +23,7 @@ from snaplake.functions.json import (
 )
 from snaplake.functions.names import decode
 from snaplake.operators.lookup import count_matches, enrich
+from snaplake.operators.project import equals_int
 from snaplake.operators.tables import create_if_absent
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import load_members
@@ -103,6 +104,11 @@ def item_type(v: Column) -> Column:
     return lenient(v, "$.itemType", "int")
 
 
+def is_weapon(v: Column) -> Column:
+    """Predicate: the item's ``itemType`` reads as the weapon type."""
+    return equals_int(v, "$.itemType", WEAPON_ITEM_TYPE)
+
+
 def trait_array(v: Column) -> Column:
     return string_array(v, "$.traitIds")
 
@@ -119,7 +125,7 @@ def last_trait(v: Column) -> Column:
 def weapon_items(raw: DataFrame) -> DataFrame:
     """Typed weapon rows (with join keys) from raw inventory item rows."""
     items = raw.where(F.col("component") == ITEM)
-    weapons = items.where(item_type(F.col("v")) == WEAPON_ITEM_TYPE)
+    weapons = items.where(is_weapon(F.col("v")))
     v = F.col("v")
     trait = F.when(~traits_ok(v), F.raise_error(F.format_string(
         "weapon %s: traitIds is not an array", text(v, "$.hash")))).otherwise(last_trait(v))
@@ -254,7 +260,7 @@ def dangling_item_refs(spark: SparkSession, base_dir: str, snapshot: int = 4) ->
     raw = catalog_raw(spark, base_dir, [snapshot])
     v = F.col("v")
     weapons = (raw.where(F.col("component") == ITEM)
-               .where(item_type(v) == WEAPON_ITEM_TYPE)
+               .where(is_weapon(v))
                .select(lenient(v, "$.hash", "bigint").alias("item_id"),
                        text(v, "$.defaultDamageTypeHash").alias("_dmg_text"),
                        lenient(v, "$.defaultDamageTypeHash", "bigint").alias("_dmg"),
@@ -290,7 +296,7 @@ def damage_type_weapon_counts(spark: SparkSession, base_dir: str, snapshot: int
     raw = load_raw(spark, base_dir, [ITEM, DAMAGE_TYPE], [snapshot])
     v = F.col("v")
     weapons = (raw.where(F.col("component") == ITEM)
-               .where(item_type(v) == WEAPON_ITEM_TYPE)
+               .where(is_weapon(v))
                .select(lenient(v, "$.defaultDamageTypeHash", "bigint").alias("_dmg")))
     damage = (raw.where(F.col("component") == DAMAGE_TYPE)
               .select(lenient(v, "$.hash", "bigint").alias("damage_type_id"),

@@ -201,3 +201,21 @@ def test_raw_rule_drops_conflicts_and_keeps_one_copy(spark):
     got = sorted((r["id"], r["j"]) for r in
                  raw_rows(lines).select("id", F.to_json("v").alias("j")).collect())
     assert got == [(1, '{"a":1}'), (5, "[1]")]
+
+
+def test_field_predicates(spark):
+    from snaplake.functions.json import parse
+    from snaplake.operators.project import equals_int, non_empty, present
+    # Made-up payloads: missing, JSON null, empty, blank, quoted and bare numbers.
+    docs = ['{}', '{"a": null}', '{"a": ""}', '{"a": " "}', '{"a": "3"}', '{"a": 3}',
+            '{"a": 3.5}', '{"a": {"b": 1}}']
+    df = spark.createDataFrame([(d,) for d in docs], "j string").select(
+        "j", parse("j").alias("v"))
+    got = [(r.j, r.p, r.n, r.e) for r in df.select(
+        "j", present(F.col("v"), "$.a").alias("p"), non_empty(F.col("v"), "$.a").alias("n"),
+        equals_int(F.col("v"), "$.a", 3).alias("e")).collect()]
+    assert got == [
+        ('{}', False, False, False), ('{"a": null}', False, False, False),
+        ('{"a": ""}', True, False, False), ('{"a": " "}', True, True, False),
+        ('{"a": "3"}', True, True, True), ('{"a": 3}', True, True, True),
+        ('{"a": 3.5}', True, True, False), ('{"a": {"b": 1}}', True, True, False)]
