@@ -19,16 +19,23 @@ Semantics, for a target and source that share the table's columns and a key:
   pile up in one shuffle partition): NULL-key target rows stay and NULL-key
   source rows go to the insert branch.
 
-Each side is packed into one struct column; the struct's presence marks which
-side a joined row came from, since the key itself may be NULL.  Rows are chosen
-whole with ``when``, so a NULL in the source overwrites a value.
+Plan, with no pairing of rows: the source is reduced to one row per key
+(its count and one of its rows; partial aggregation, so a hot key costs one
+row per task before the shuffle); the target is left-joined to that, giving
+exactly one output row per target row; unmatched source rows come from an
+anti-join against the target's keys.  A repeated key on either side therefore
+never multiplies rows, and adaptive execution can split a skewed partition of
+either join.  Rows are packed into one struct per side and chosen whole with
+``when``, so a NULL in the source overwrites a value.  Target and source are
+each read by more than one branch, so callers pass written tables (a published
+version, an intermediate) rather than long plans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RowPredicate = Callable[[Column], Column]
@@ -59,38 +66,28 @@ def merge(target: DataFrame, source: DataFrame, key: str,
 
     t = _pack(target, columns, key, "_t")
     s = _pack(source, columns, key, "_s")
-    ordered = Window.partitionBy("_s_key").orderBy("_s")
-    s_keyed = (s.where(F.col("_s_key").isNotNull())
-               .withColumn("_n", F.count(F.lit(1)).over(ordered.rowsBetween(
-                   Window.unboundedPreceding, Window.unboundedFollowing)))
-               .withColumn("_rank", F.row_number().over(ordered)))
-    joined = t.where(F.col("_t_key").isNotNull()).join(
-        s_keyed, F.col("_t_key") == F.col("_s_key"), "full_outer")
-
-    t_row, s_row = F.col("_t"), F.col("_s")
-    matched = t_row.isNotNull() & s_row.isNotNull()
+    t_keyed = t.where(F.col("_t_key").isNotNull())
+    s_keyed = s.where(F.col("_s_key").isNotNull())
+
+    per_key = s_keyed.groupBy("_s_key").agg(F.count(F.lit(1)).alias("_n"),
+                                           F.any_value("_s").alias("_one"))
+    joined = t_keyed.join(per_key, F.col("_t_key") == F.col("_s_key"), "left")
+    t_row, matched = F.col("_t"), F.col("_n").isNotNull()
     guard = F.coalesce(update_if(t_row), F.lit(False))
-    admit = F.coalesce(insert_if(s_row), F.lit(False))
     checked = joined.where(
         F.when(matched & guard & (F.col("_n") > 1), F.raise_error(F.format_string(
             "merge: %d source rows match the target row with key %s",
             F.col("_n"), F.col("_t_key").cast("string"))))
         .otherwise(F.lit(True)))
-    # A target row kept by a failed guard appears once per matching source
-    # row; only its pairing with the first-ranked source row is kept.
-    keep_target = matched & ~guard & (F.col("_rank") == 1)
-    result = (F.when(matched & guard, s_row)
-              .when(keep_target, t_row)
-              .when(t_row.isNotNull() & s_row.isNull(), t_row)
-              .when(t_row.isNull() & admit, insert_map(s_row)))
-    merged = checked.select(result.alias("_r")).where(F.col("_r").isNotNull())
-
-    null_targets = t.where(F.col("_t_key").isNull()).select(F.col("_t").alias("_r"))
-    null_sources = (s.where(F.col("_s_key").isNull())
-                    .where(F.coalesce(insert_if(F.col("_s")), F.lit(False)))
-                    .select(insert_map(F.col("_s")).alias("_r")))
-    return (merged.unionByName(null_targets).unionByName(null_sources)
-            .select("_r.*"))
+    updated = checked.select(F.when(matched & guard, F.col("_one")).otherwise(t_row).alias("_r"))
+
+    target_keys = t_keyed.select(F.col("_t_key").alias("_s_key")).distinct()
+    fresh = s_keyed.join(target_keys, "_s_key", "left_anti").unionByName(
+        s.where(F.col("_s_key").isNull()))
+    inserted = (fresh.where(F.coalesce(insert_if(F.col("_s")), F.lit(False)))
+                .select(insert_map(F.col("_s")).alias("_r")))
+    kept_null_keys = t.where(F.col("_t_key").isNull()).select(F.col("_t").alias("_r"))
+    return updated.unionByName(kept_null_keys).unionByName(inserted).select("_r.*")
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str,

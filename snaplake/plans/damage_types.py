@@ -144,9 +144,11 @@ def damage_type_merge_landed(spark: SparkSession, base_dir: str,
     prepare(spark)
     workspace = new_workspace(spark, "damage_type_merge_landed")
     table = table or f"{workspace}/bronze/damage_type"
-    sync_snapshots(spark, base_dir, snapshots, workspace, table)
-    landed = typed_rows(load_members(spark, base_dir, [DAMAGE_TYPE], any_names=True))
-    return sync(spark, table, landed)
+    current = sync_snapshots(spark, base_dir, snapshots, workspace, table)
+    landed = write_intermediate(
+        typed_rows(load_members(spark, base_dir, [DAMAGE_TYPE], any_names=True)),
+        f"{workspace}/staging/damage_type_landed")
+    return sync(spark, table, landed, current=current)
 
 
 # DuckDB SQL: typed damage type rows of every snapshot, from the raw rows.

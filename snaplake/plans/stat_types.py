@@ -131,8 +131,11 @@ def stat_type_merge_landed(spark: SparkSession, base_dir: str,
     prepare(spark)
     workspace = new_workspace(spark, "stat_type_merge_landed")
     table = table or f"{workspace}/bronze/stat_type"
-    sync_snapshots(spark, base_dir, snapshots, workspace, table)
-    return sync(spark, table, typed_rows(load_members(spark, base_dir, [STAT], any_names=True)))
+    current = sync_snapshots(spark, base_dir, snapshots, workspace, table)
+    landed = write_intermediate(
+        typed_rows(load_members(spark, base_dir, [STAT], any_names=True)),
+        f"{workspace}/staging/stat_type_landed")
+    return sync(spark, table, landed, current=current)
 
 
 # DuckDB SQL: typed stat rows of every snapshot, from the raw rows.

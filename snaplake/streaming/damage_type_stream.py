@@ -13,10 +13,12 @@ applied twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.operators.tables import publish, read_table
+from snaplake.operators.tables import publish, read_table, write_intermediate
 from snaplake.plans import damage_types
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.staged import DAMAGE_TYPE, ENTITY_ROWS_COLUMNS, raw_rows
@@ -32,6 +34,7 @@ class DamageTypeStream:
         self.landing = f"{workspace}/landing/damage_type_lines"
         self.states = f"{workspace}/bronze/damage_type"
         self.checkpoint = f"{workspace}/checkpoints/damage_type_sync"
+        self.sources = f"{workspace}/staging/damage_type_source"
         self.swap_on_insert = swap_on_insert
 
     def state_path(self, snapshot: int) -> str:
@@ -52,8 +55,9 @@ class DamageTypeStream:
         for position, snapshot in enumerate(snapshots):
             if snapshot < start:
                 continue
-            source = damage_types.typed_rows(
-                raw_rows(landed.where(F.col("snapshot_id") == snapshot)))
+            source = write_intermediate(
+                damage_types.typed_rows(raw_rows(landed.where(F.col("snapshot_id") == snapshot))),
+                f"{self.sources}/batch={batch_id}/snapshot={snapshot}-{uuid.uuid4().hex[:8]}")
             if position == 0:
                 state = damage_types.build(source)
             else:
