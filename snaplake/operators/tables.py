@@ -28,25 +28,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG = "_versions"
-LOG_SCHEMA = "version string, schema string, format string"
+LOG_SCHEMA = "version string, schema string, format string, tag string"
 
 
 def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/{LOG}"
 
 
-def _current(spark: SparkSession, path: str) -> tuple[str, StructType, str] | None:
+def _current_entry(spark: SparkSession, path: str):
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(path))
     except AnalysisException:
         return None
-    row = log.orderBy(F.col("version").desc()).first()
+    return log.orderBy(F.col("version").desc()).first()
+
+
+def _current(spark: SparkSession, path: str) -> tuple[str, StructType, str] | None:
+    row = _current_entry(spark, path)
     if row is None:
         return None
     return (row["version"], StructType.fromJson(json.loads(row["schema"])),
             row["format"] or "parquet")
 
 
+def current_tag(spark: SparkSession, path: str) -> str | None:
+    """The tag the current version was published with (None if none)."""
+    row = _current_entry(spark, path)
+    return row["tag"] if row is not None else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when the table has a published version."""
     return _current(spark, path) is not None
@@ -83,13 +93,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-            fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame | None:
+            fmt: str = "parquet", options: dict[str, str] | None = None,
+            tag: str | None = None) -> DataFrame | None:
     """Write ``df`` as the table's next version and make it current.
 
     For Parquet, returns the published data read back from storage, so later
     steps start from the written table rather than from the plan that produced
     it.  Other formats (``fmt``, with writer ``options``) are published the same
     way and return None; ``current_location`` finds their current folder.
+    ``tag`` records what the version reflects (for instance the last snapshot
+    applied), so an interrupted multi-step refresh can resume.
     """
     spark = df.sparkSession
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -98,7 +111,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(target)
-    entry = spark.createDataFrame([(version, df.schema.json(), fmt)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, df.schema.json(), fmt, tag)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(path))
     return spark.read.schema(df.schema).parquet(target) if fmt == "parquet" else None
 
@@ -119,7 +132,7 @@ def create_if_absent(df: DataFrame, path: str,
 def create_or_merge(spark: SparkSession, path: str,
                     build: Callable[[], DataFrame],
                     merge: Callable[[DataFrame], DataFrame],
-                    current: DataFrame | None = None) -> DataFrame:
+                    current: DataFrame | None = None, tag: str | None = None) -> DataFrame:
     """First run: publish ``build()``.  Later runs: publish ``merge(current)``.
 
     The two branches may filter differently; ``merge`` receives the current
@@ -128,7 +141,7 @@ def create_or_merge(spark: SparkSession, path: str,
     """
     if current is None:
         current = read_if_exists(spark, path)
-    return publish(build() if current is None else merge(current), path)
+    return publish(build() if current is None else merge(current), path, tag=tag)
 
 
 def write_intermediate(df: DataFrame, path: str,

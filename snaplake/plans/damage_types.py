@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from snaplake.operators.merge import merge, merge_sql
 from snaplake.operators.project import Field, columns
 from snaplake.operators.tables import (
-    create_or_merge, publish, read_if_exists, read_table, replace_table, write_intermediate,
+    create_or_merge, current_tag, publish, read_if_exists, read_table, replace_table,
+    write_intermediate,
 )
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import load_members
@@ -75,12 +76,14 @@ def merge_into(target: DataFrame, source: DataFrame, swap_on_insert: bool = True
 
 
 def sync(spark: SparkSession, table: str, source: DataFrame,
-         swap_on_insert: bool = True, current: DataFrame | None = None) -> DataFrame:
+         swap_on_insert: bool = True, current: DataFrame | None = None,
+         tag: str | None = None) -> DataFrame:
     """Create the table from ``source`` when absent, otherwise merge into it.
-    ``current`` may carry the table as just published by the caller."""
+    ``current`` may carry the table as just published by the caller; ``tag``
+    is recorded with the new version."""
     return create_or_merge(spark, table, lambda: build(source),
                            lambda existing: merge_into(existing, source, swap_on_insert),
-                           current)
+                           current, tag)
 
 
 def staged_sources(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
@@ -92,6 +95,12 @@ def staged_sources(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
     return write_intermediate(rows, f"{workspace}/staging/damage_type_source", ["snapshot_id"])
 
 
+def applied_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The last snapshot a sync applied to ``table`` (None when unknown)."""
+    tag = current_tag(spark, table)
+    return int(tag.split("=", 1)[1]) if tag and tag.startswith("snapshot=") else None
+
+
 def _snapshot(source: DataFrame, snapshot: int) -> DataFrame:
     return source.where(F.col("snapshot_id") == snapshot)
 
@@ -118,10 +127,18 @@ def damage_type_merge(spark: SparkSession, base_dir: str, base: int = 1, source:
 
 def sync_snapshots(spark: SparkSession, base_dir: str, snapshots: Sequence[int],
                    workspace: str, table: str) -> DataFrame:
-    sources = staged_sources(spark, base_dir, snapshots, workspace)
+    """Apply ``snapshots`` in order.  Each version records the snapshot it
+    applied, so a rerun after a stop resumes after the last applied one
+    instead of applying a snapshot twice."""
     current = read_if_exists(spark, table)
-    for snapshot in snapshots:
-        current = sync(spark, table, _snapshot(sources, snapshot), current=current)
+    done = applied_snapshot(spark, table) if current is not None else None
+    todo = [s for s in snapshots if done is None or s > done]
+    if not todo:
+        return current
+    sources = staged_sources(spark, base_dir, todo, workspace)
+    for snapshot in todo:
+        current = sync(spark, table, _snapshot(sources, snapshot), current=current,
+                       tag=f"snapshot={snapshot}")
     return current
 
 

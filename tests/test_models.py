@@ -219,3 +219,17 @@ def test_field_predicates(spark):
         ('{"a": ""}', True, False, False), ('{"a": " "}', True, True, False),
         ('{"a": "3"}', True, True, True), ('{"a": 3}', True, True, True),
         ('{"a": 3.5}', True, True, False), ('{"a": {"b": 1}}', True, True, False)]
+
+
+def test_sync_resumes_after_last_applied_snapshot(spark, data_dir, workspace):
+    from conftest import spark_rows
+    base = f"{data_dir}/sf0.01"
+    table = f"{workspace}/damage_type"
+    damage_types.sync_snapshots(spark, base, [1, 2], f"{workspace}/a", table)
+    assert damage_types.applied_snapshot(spark, table) == 2
+    resumed = damage_types.sync_snapshots(spark, base, [1, 2, 3, 4], f"{workspace}/b", table)
+    straight = damage_types.damage_type_sync(spark, base)
+    assert damage_types.applied_snapshot(spark, table) == 4
+    assert spark_rows(resumed) == spark_rows(straight)
+    again = damage_types.sync_snapshots(spark, base, [1, 2, 3, 4], f"{workspace}/c", table)
+    assert spark_rows(again) == spark_rows(straight)
