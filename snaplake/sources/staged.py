@@ -37,7 +37,7 @@ LINE_COLUMNS = ["component", "snapshot_id", "id", "json", "source_file",
 ENTITY_ROWS_COLUMNS = LINE_COLUMNS
 
 # DuckDB SQL for the raw-row rule over a view named entity_rows, as a WITH
-# clause defining ``raw(component, snapshot_id, id, json)``; tests and reference
+# clause defining ``raw(component, snapshot_id, id, json)``; tests and checking
 # queries build on it.
 RAW_ROWS_SQL = """
 WITH raw AS (

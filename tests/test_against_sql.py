@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what DuckDB computes from the
+"""Each query with DuckDB SQL returns exactly what DuckDB computes from the
 same tables, on the regular tables and on the copy with odd rows."""
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_dir, folder, job, sql):
     base = f"{data_dir}/{folder}"
     df = job(spark, base)
     assert spark_rows(df) == duck_rows(base, sql, df.columns)
