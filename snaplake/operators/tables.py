@@ -51,6 +51,19 @@ def _current(spark: SparkSession, path: str) -> tuple[str, StructType, str] | No
             row["format"] or "parquet")
 
 
+def tagged_versions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """``(tag, version)`` of every tagged Parquet version, oldest first.  The
+    log holds one row per refresh, so it is small."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(path))
+    rows = log.where(F.col("tag").isNotNull()).orderBy("version").select("tag", "version")
+    return [(r["tag"], r["version"]) for r in rows.collect()]
+
+
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """One published Parquet version of the table at ``path``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{version}")
+
+
 def current_tag(spark: SparkSession, path: str) -> str | None:
     """The tag the current version was published with (None if none)."""
     row = _current_entry(spark, path)

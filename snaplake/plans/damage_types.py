@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from snaplake.operators.merge import merge, merge_sql
 from snaplake.operators.project import Field, columns
 from snaplake.operators.tables import (
-    create_or_merge, current_tag, publish, read_if_exists, read_table, replace_table,
-    write_intermediate,
+    create_or_merge, current_tag, publish, read_if_exists, read_table, read_version,
+    replace_table, tagged_versions, write_intermediate,
 )
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import load_members
@@ -168,6 +168,30 @@ def damage_type_merge_landed(spark: SparkSession, base_dir: str,
     return sync(spark, table, landed, current=current)
 
 
+def history(spark: SparkSession, table: str) -> DataFrame:
+    """The table as it stood after each applied snapshot: ``snapshot_id`` plus
+    the table's columns, one block of rows per synced version."""
+    blocks = [read_version(spark, table, version).select(
+                  F.lit(int(tag.split("=", 1)[1])).cast("bigint").alias("snapshot_id"), *COLUMNS)
+              for tag, version in tagged_versions(spark, table) if tag.startswith("snapshot=")]
+    out = blocks[0]
+    for block in blocks[1:]:
+        out = out.unionByName(block)
+    return out
+
+
+def damage_type_history(spark: SparkSession, base_dir: str,
+                       snapshots: Sequence[int] = (1, 2, 3, 4),
+                       table: str | None = None) -> DataFrame:
+    """Sync damage_type over ``snapshots`` and return its state after each one, for
+    auditing how rows changed (and which rows a merge froze or inserted)."""
+    prepare(spark)
+    workspace = new_workspace(spark, "damage_type_history")
+    table = table or f"{workspace}/bronze/damage_type"
+    sync_snapshots(spark, base_dir, snapshots, workspace, table)
+    return history(spark, table)
+
+
 # DuckDB SQL: typed damage type rows of every snapshot, from the raw rows.
 _TYPED_SQL = RAW_ROWS_SQL + """,
 typed AS (
@@ -206,3 +230,9 @@ DAMAGE_TYPE_BUILD_SQL = _chain_sql(1, [])
 DAMAGE_TYPE_MERGE_SQL = _chain_sql(1, [2])
 # DuckDB SQL: damage_type built from snapshot 1 and merged with 2, 3 and 4.
 DAMAGE_TYPE_SYNC_SQL = _chain_sql(1, [2, 3, 4])
+
+
+# DuckDB SQL: damage_type after each of snapshots 1 to 4, with the snapshot.
+DAMAGE_TYPE_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT {s} AS snapshot_id, * FROM ({_chain_sql(1, list(range(2, s + 1)))})"
+    for s in (1, 2, 3, 4))

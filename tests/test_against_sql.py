@@ -19,9 +19,11 @@ CASES = [
     (damage_types.damage_type_build, damage_types.DAMAGE_TYPE_BUILD_SQL),
     (damage_types.damage_type_merge, damage_types.DAMAGE_TYPE_MERGE_SQL),
     (damage_types.damage_type_sync, damage_types.DAMAGE_TYPE_SYNC_SQL),
+    (damage_types.damage_type_history, damage_types.DAMAGE_TYPE_HISTORY_SQL),
     (stat_types.stat_type_build, stat_types.STAT_TYPE_BUILD_SQL),
     (stat_types.stat_type_merge, stat_types.STAT_TYPE_MERGE_SQL),
     (stat_types.stat_type_sync, stat_types.STAT_TYPE_SYNC_SQL),
+    (stat_types.stat_type_history, stat_types.STAT_TYPE_HISTORY_SQL),
     (quality.raw_violations, quality.RAW_VIOLATIONS_SQL),
     (quality.id_hash_mismatch, quality.ID_HASH_MISMATCH_SQL),
     (quality.stat_cast_check, quality.STAT_CAST_CHECK_SQL),
