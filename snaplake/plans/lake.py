@@ -157,11 +157,11 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
     in the snapshot, so the previous lake stays current.  Otherwise the raw rows
     of every listed component are written as one table partitioned by
     component (its raw table, named by ``table_name``) and published with one
-    version-log entry: readers see all
-    the new raw tables at once, or none of them.  Payloads are stored parsed
-    (VARIANT), with the component name, so jobs reading the lake neither parse
-    documents again nor need the name mapping reversed.  Rejected lines go to
-    the quarantine table with their reason.
+    version-log entry: readers see all the new raw tables at once, or none of
+    them.  Payloads are stored parsed (VARIANT), with the component name, so
+    jobs reading the lake neither parse documents again nor need the name
+    mapping reversed.  Once the lake is published, the lines it rejected are
+    published to the quarantine table with their reason.
     """
     scoped = lines.where(F.col("snapshot_id") == snapshot).join(
         F.broadcast(components), "component", "left_semi")
@@ -170,11 +170,12 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
                components.join(staged, "component", "left_anti").collect()]
     if missing:
         raise ValueError(f"snapshot {snapshot} has no staged lines for: {sorted(missing)}")
-    publish(rejected_lines(scoped), quarantine)
     raw = raw_rows(scoped)
     tables = raw.select(snake_case(F.col("component")).alias("table_name"), "component",
                         "snapshot_id", "id", "v")
-    return publish(tables, lake, ["component"])
+    published = publish(tables, lake, ["component"])
+    publish(rejected_lines(scoped), quarantine)
+    return published
 
 
 def raw_from_lake(lake: DataFrame, components=None) -> DataFrame:
