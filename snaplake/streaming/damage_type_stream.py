@@ -46,10 +46,11 @@ class DamageTypeStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("component") == DAMAGE_TYPE).select(*ENTITY_ROWS_COLUMNS)
         write_batch(lines, self.landing, batch_id)
-        touched = [r[0] for r in lines.select("snapshot_id").distinct().collect()]
+        landed = self.landed()
+        touched = [r[0] for r in landed.where(F.col("batch") == batch_id)
+                   .select("snapshot_id").distinct().collect()]
         if not touched:
             return
-        landed = self.landed()
         snapshots = sorted(r[0] for r in landed.select("snapshot_id").distinct().collect())
         start = min(touched)
         for position, snapshot in enumerate(snapshots):

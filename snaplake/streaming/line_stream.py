@@ -47,7 +47,7 @@ class RawIngest:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*ENTITY_ROWS_COLUMNS), self.landing, batch_id, PARTITIONS)
-        touched = batch.select(*PARTITIONS).distinct()
+        touched = self.landed().where(F.col("batch") == batch_id).select(*PARTITIONS).distinct()
         lines = self.landed().join(F.broadcast(touched), list(PARTITIONS), "left_semi")
         rows = raw_rows(lines).select(*PARTITIONS, "id", F.to_json("v").alias("json"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
