@@ -144,3 +144,45 @@ WHERE a.id IS NULL OR b.id IS NULL OR a.j <> b.j
 ENTITY_LATEST_SNAPSHOTS_SQL = RAW_ROWS_SQL + """
 SELECT component, id, max(snapshot_id) AS snapshot_id FROM raw GROUP BY component, id
 """
+
+# DuckDB SQL: per component and consecutive snapshot pair, entities added,
+# removed, changed and unchanged (payloads compared as JSON values).
+SNAPSHOT_CHURN_SQL = RAW_ROWS_SQL + """,
+snaps AS (SELECT DISTINCT snapshot_id FROM entity_rows),
+pairs AS (SELECT a.snapshot_id AS from_snapshot, b.snapshot_id AS to_snapshot
+          FROM snaps a JOIN snaps b ON b.snapshot_id = a.snapshot_id + 1),
+j AS (SELECT component, snapshot_id, id, json::JSON AS j FROM raw),
+both_sides AS (
+  SELECT a.component, p.from_snapshot, p.to_snapshot,
+         a.id AS a_id, b.id AS b_id, a.j AS a_j, b.j AS b_j
+  FROM pairs p
+  JOIN j a ON a.snapshot_id = p.from_snapshot
+  LEFT JOIN j b ON b.snapshot_id = p.to_snapshot AND b.component = a.component AND b.id = a.id
+  UNION ALL
+  SELECT b.component, p.from_snapshot, p.to_snapshot, NULL, b.id, NULL, b.j
+  FROM pairs p JOIN j b ON b.snapshot_id = p.to_snapshot
+  WHERE NOT EXISTS (SELECT 1 FROM j a WHERE a.snapshot_id = p.from_snapshot
+                    AND a.component = b.component AND a.id = b.id))
+SELECT component, from_snapshot, to_snapshot,
+       count(*) FILTER (WHERE a_id IS NULL) AS added,
+       count(*) FILTER (WHERE b_id IS NULL) AS removed,
+       count(*) FILTER (WHERE a_id IS NOT NULL AND b_id IS NOT NULL AND a_j <> b_j) AS changed,
+       count(*) FILTER (WHERE a_id IS NOT NULL AND b_id IS NOT NULL AND a_j = b_j) AS unchanged
+FROM both_sides
+GROUP BY component, from_snapshot, to_snapshot
+"""
+
+# DuckDB SQL: Jaccard overlap of the id sets of consecutive snapshots.
+APPROX_SNAPSHOT_OVERLAP_SQL = """
+WITH ids AS (SELECT DISTINCT component, snapshot_id, id FROM entity_rows WHERE id IS NOT NULL),
+snaps AS (SELECT DISTINCT snapshot_id FROM entity_rows),
+pairs AS (SELECT a.snapshot_id AS f, b.snapshot_id AS t
+          FROM snaps a JOIN snaps b ON b.snapshot_id = a.snapshot_id + 1),
+tagged AS (SELECT component, p.f, p.t, id, max(snapshot_id = p.f) AS in_a,
+                  max(snapshot_id = p.t) AS in_b
+           FROM ids JOIN pairs p ON ids.snapshot_id IN (p.f, p.t)
+           GROUP BY component, p.f, p.t, id)
+SELECT component, f AS from_snapshot, t AS to_snapshot,
+       count(*) FILTER (WHERE in_a AND in_b) / count(*) AS jaccard
+FROM tagged GROUP BY component, f, t
+"""

@@ -149,3 +149,54 @@ SELECT url, min(component) AS component,
        sum(byte_size) FILTER (WHERE status_code = 200) AS bytes
 FROM fetch_ledger GROUP BY url
 """
+
+# DuckDB SQL: the English-locale entries of every usable manifest.
+_ENTRIES_SQL = """
+WITH usable AS (
+  SELECT manifest_id, fetched_at, body FROM manifest_docs
+  WHERE CASE WHEN json_valid(body)
+             THEN json_type(body, '$.Response.jsonWorldComponentContentPaths.en') = 'OBJECT'
+             ELSE FALSE END),
+entries AS (
+  SELECT manifest_id, fetched_at, k AS component,
+         json_extract_string(body, '$.Response.jsonWorldComponentContentPaths.en."' || k || '"')
+           AS url
+  FROM (SELECT *, unnest(json_keys(body, '$.Response.jsonWorldComponentContentPaths.en')) AS k
+        FROM usable))"""
+
+# DuckDB SQL: components and URLs that manifest 5 publishes for English.
+MANIFEST_COMPONENTS_SQL = _ENTRIES_SQL + """
+SELECT manifest_id, component, url FROM entries WHERE manifest_id = 5
+"""
+
+# DuckDB SQL: components added, removed or moved between consecutive usable
+# manifests (ordered by fetch time, then id).
+MANIFEST_URL_CHANGES_SQL = _ENTRIES_SQL + """,
+ordered AS (SELECT manifest_id,
+                   lag(manifest_id) OVER (ORDER BY fetched_at, manifest_id) AS prev
+            FROM usable),
+pairs AS (SELECT prev AS f, manifest_id AS t FROM ordered WHERE prev IS NOT NULL)
+SELECT p.f AS from_manifest_id, p.t AS to_manifest_id,
+       coalesce(a.component, b.component) AS component,
+       CASE WHEN a.component IS NULL THEN 'added' WHEN b.component IS NULL THEN 'removed'
+            ELSE 'moved' END AS change
+FROM pairs p
+JOIN (SELECT * FROM entries) a ON a.manifest_id = p.f
+FULL JOIN (SELECT * FROM entries) b ON b.manifest_id = p.t AND b.component = a.component
+WHERE p.f IS NOT NULL AND (a.url IS DISTINCT FROM b.url)
+UNION ALL
+SELECT p.f, p.t, b.component, 'added'
+FROM pairs p JOIN entries b ON b.manifest_id = p.t
+WHERE NOT EXISTS (SELECT 1 FROM entries a WHERE a.manifest_id = p.f AND a.component = b.component)
+"""
+
+# DuckDB SQL: components of manifest 5 without a successful fetch in the hour
+# before the newest ledger time.
+INCREMENTAL_INGEST_SQL = _ENTRIES_SQL + """,
+cutoff AS (SELECT max(ingested_at) AS t FROM fetch_ledger)
+SELECT e.component, e.url FROM entries e
+WHERE e.manifest_id = 5 AND NOT EXISTS (
+  SELECT 1 FROM fetch_ledger l, cutoff
+  WHERE l.url = e.url AND l.status_code = 200
+    AND l.ingested_at > cutoff.t - INTERVAL 3600 SECOND AND l.ingested_at <= cutoff.t)
+"""

@@ -229,3 +229,22 @@ WHERE value IS NOT NULL AND CASE typ
   WHEN 'int' THEN TRY_CAST(value AS INTEGER) IS NULL
   ELSE TRY_CAST(value AS BOOLEAN) IS NULL END
 """
+
+# DuckDB SQL: per staged snapshot, components listed (English locale) but not
+# staged, or staged but not listed.
+STAGING_COVERAGE_SQL = """
+WITH listed AS (
+  SELECT manifest_id AS snapshot_id,
+         unnest(json_keys(body, '$.Response.jsonWorldComponentContentPaths.en')) AS component
+  FROM manifest_docs
+  WHERE CASE WHEN json_valid(body)
+             THEN json_type(body, '$.Response.jsonWorldComponentContentPaths.en') = 'OBJECT'
+             ELSE FALSE END),
+staged AS (SELECT DISTINCT snapshot_id, component FROM entity_rows),
+l AS (SELECT DISTINCT l.* FROM listed l WHERE l.snapshot_id IN (SELECT snapshot_id FROM staged))
+SELECT coalesce(l.snapshot_id, s.snapshot_id) AS snapshot_id,
+       coalesce(l.component, s.component) AS component,
+       l.component IS NOT NULL AS listed, s.component IS NOT NULL AS staged
+FROM l FULL JOIN staged s ON l.snapshot_id = s.snapshot_id AND l.component = s.component
+WHERE l.component IS NULL OR s.component IS NULL
+"""

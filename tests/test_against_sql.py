@@ -30,6 +30,12 @@ CASES = [
     (quality.component_snapshot_counts, quality.COMPONENT_SNAPSHOT_COUNTS_SQL),
     (quality.late_line_audit, quality.LATE_LINE_AUDIT_SQL),
     (history.snapshot_diff, history.SNAPSHOT_DIFF_SQL),
+    (history.snapshot_churn, history.SNAPSHOT_CHURN_SQL),
+    (history.approx_snapshot_overlap, history.APPROX_SNAPSHOT_OVERLAP_SQL),
+    (manifests.manifest_components, manifests.MANIFEST_COMPONENTS_SQL),
+    (manifests.manifest_url_changes, manifests.MANIFEST_URL_CHANGES_SQL),
+    (manifests.incremental_ingest, manifests.INCREMENTAL_INGEST_SQL),
+    (quality.staging_coverage, quality.STAGING_COVERAGE_SQL),
     (manifests.ledger_last_success, manifests.LEDGER_LAST_SUCCESS_SQL),
     (lake.raw_table_names, lake.RAW_TABLE_NAMES_SQL),
     (lake.file_integrity_report, lake.FILE_INTEGRITY_REPORT_SQL),
