@@ -4,6 +4,7 @@ JSON, raw table names, payload profiling and the all-or-nothing lake rebuild.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from snaplake.operators.profile import path_profile
 from snaplake.operators.tables import publish
 from snaplake.operators.validate import is_json_object_text
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.component_files import inspect, landed_files, members
-from snaplake.sources.staged import ENTITY_KEY, raw_rows, staged_lines
+from snaplake.sources.component_files import explode_members, inspect, landed_files
+from snaplake.sources.staged import ENTITY_KEY, accept, parsed_lines, staged_lines
 from snaplake.sources.staging_csv import publish_staging_csv, read_staging_csv, write_staging_csv
 from snaplake.sources.tables import LOAD_LISTS, read
 
@@ -91,13 +92,18 @@ def stage_files(files: DataFrame, workspace: str) -> DataFrame:
     files with a reason, each as a new version: a rerun replaces what readers
     see and never appends.  Returns the staged lines as written.
     """
-    checked = inspect(files)
-    bad = checked.where(F.col("status") == "invalid")
-    publish(bad.select("file_name", "component", "snapshot_id", quarantine_reason()
-                       .alias("reason")), f"{workspace}/quarantine/component_files")
-    staged = members(files, keep=("file_name", "component")).select(
-        "file_name", "component", "id", F.to_json("v").alias("json"))
-    lines = publish(staged, f"{workspace}/staging/entity_lines")
+    # Both outputs come from the inspected files, kept (memory, then disk) so
+    # each body is parsed once; a lost block is recomputed from the inputs.
+    checked = inspect(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = checked.where(F.col("status") == "invalid")
+        publish(bad.select("file_name", "component", "snapshot_id", quarantine_reason()
+                           .alias("reason")), f"{workspace}/quarantine/component_files")
+        staged = explode_members(checked, keep=("file_name", "component")).select(
+            "file_name", "component", "id", F.to_json("v").alias("json"))
+        lines = publish(staged, f"{workspace}/staging/entity_lines")
+    finally:
+        checked.unpersist()
     publish_staging_csv(lines, f"{workspace}/staging/csv")
     return lines
 
@@ -130,20 +136,21 @@ def listed_components(spark: SparkSession, base_dir: str, list_id: int) -> DataF
             .select(F.explode("components").alias("component")).distinct())
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines kept out of the raw tables, with the reason."""
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Lines kept out of the raw tables, with the reason.  ``parsed`` comes from
+    ``parsed_lines``, so no payload is parsed again here."""
     keep = ["source_file", "line_no", "component", "snapshot_id", "id"]
-    h1, h2 = F.xxhash64("json"), F.hash("json")
-    conflicts = (lines.where(F.col("id").isNotNull() & is_valid_json("json"))
+    valid = F.col("v").isNotNull()
+    conflicts = (parsed.where(F.col("id").isNotNull() & valid)
                  .groupBy(*ENTITY_KEY)
-                 .agg(F.min(h1).alias("_l1"), F.max(h1).alias("_u1"),
-                      F.min(h2).alias("_l2"), F.max(h2).alias("_u2"))
+                 .agg(F.min("_h1").alias("_l1"), F.max("_h1").alias("_u1"),
+                      F.min("_h2").alias("_l2"), F.max("_h2").alias("_u2"))
                  .where((F.col("_l1") != F.col("_u1")) | (F.col("_l2") != F.col("_u2")))
                  .select(*ENTITY_KEY, F.lit(True).alias("_conflict")))
-    flagged = lines.join(conflicts, ENTITY_KEY, "left")
+    flagged = parsed.select(*keep, "json", "v").join(conflicts, ENTITY_KEY, "left")
     reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
               .when(F.col("json").isNull(), F.lit("null_json"))
-              .when(~is_valid_json("json"), F.lit("malformed_json"))
+              .when(~valid, F.lit("malformed_json"))
               .when(F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("conflicting_payload")))
     return flagged.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -170,11 +177,16 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
                components.join(staged, "component", "left_anti").collect()]
     if missing:
         raise ValueError(f"snapshot {snapshot} has no staged lines for: {sorted(missing)}")
-    raw = raw_rows(scoped)
-    tables = raw.select(snake_case(F.col("component")).alias("table_name"), "component",
-                        "snapshot_id", "id", "v")
-    published = publish(tables, lake, ["component"])
-    publish(rejected_lines(scoped), quarantine)
+    # The lake and its quarantine both come from the parsed lines, kept (memory,
+    # then disk) so each payload is parsed once; a lost block is recomputed.
+    parsed = parsed_lines(scoped).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = accept(parsed).select(snake_case(F.col("component")).alias("table_name"),
+                                       "component", "snapshot_id", "id", "v")
+        published = publish(tables, lake, ["component"])
+        publish(rejected_lines(parsed), quarantine)
+    finally:
+        parsed.unpersist()
     return published
 
 

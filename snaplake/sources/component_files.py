@@ -81,8 +81,14 @@ def members(files: DataFrame, keep: Sequence[str] = ("file_name", "component", "
     With ``any_names`` every object body is exploded, whatever its member
     names (``id`` is then NULL for a name that is not an integer).
     """
+    return explode_members(inspect(files), keep, any_names)
+
+
+def explode_members(checked: DataFrame,
+                    keep: Sequence[str] = ("file_name", "component", "snapshot_id"),
+                    any_names: bool = False) -> DataFrame:
+    """``members`` over files already passed through ``inspect``."""
     keep = list(keep)
-    checked = inspect(files)
     good = (checked.where(F.col("is_object")) if any_names
             else checked.where(F.col("status").isin(OK, EMPTY)))
     exploded = good.select(*dict.fromkeys(["file_name", *keep]),

@@ -71,26 +71,39 @@ def select_scope(lines: DataFrame,
     return lines
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their payload parsed once: adds ``v`` (VARIANT, NULL when the
+    json is NULL or invalid) and ``_h1``/``_h2``, two independent hashes of
+    the json text."""
+    return lines.select("*", parse("json").alias("v"),
+                        F.xxhash64("json").alias("_h1"), F.hash("json").alias("_h2"))
+
+
+def accept(parsed: DataFrame) -> DataFrame:
+    """The raw-row rule over parsed lines: ``(component, snapshot_id, id, v)``,
+    one row per entity with a non-NULL id and exactly one valid payload."""
+    valid = F.col("v").isNotNull()
+    grouped = (parsed.where(F.col("id").isNotNull() & F.col("json").isNotNull())
+               .groupBy(*ENTITY_KEY).agg(
+                   F.any_value("v", ignoreNulls=True).alias("v"),
+                   F.min(F.when(valid, F.col("_h1"))).alias("_h1_lo"),
+                   F.max(F.when(valid, F.col("_h1"))).alias("_h1_hi"),
+                   F.min(F.when(valid, F.col("_h2"))).alias("_h2_lo"),
+                   F.max(F.when(valid, F.col("_h2"))).alias("_h2_hi")))
+    return (grouped.where(F.col("v").isNotNull()
+                          & (F.col("_h1_lo") == F.col("_h1_hi"))
+                          & (F.col("_h2_lo") == F.col("_h2_hi")))
+            .select(*ENTITY_KEY, "v"))
+
+
 def raw_rows(lines: DataFrame,
              components: Iterable[str] | None = None,
              snapshots: Iterable[int] | None = None) -> DataFrame:
     """One row per accepted entity: ``(component, snapshot_id, id, v)`` where
     ``v`` is the parsed payload (VARIANT)."""
     scoped = (select_scope(lines.select(*RAW_COLUMNS), components, snapshots)
-              .where(F.col("id").isNotNull() & F.col("json").isNotNull())
-              .select(*ENTITY_KEY, parse("json").alias("v"),
-                      F.xxhash64("json").alias("_h1"), F.hash("json").alias("_h2")))
-    valid = F.col("v").isNotNull()
-    grouped = scoped.groupBy(*ENTITY_KEY).agg(
-        F.any_value("v", ignoreNulls=True).alias("v"),
-        F.min(F.when(valid, F.col("_h1"))).alias("_h1_lo"),
-        F.max(F.when(valid, F.col("_h1"))).alias("_h1_hi"),
-        F.min(F.when(valid, F.col("_h2"))).alias("_h2_lo"),
-        F.max(F.when(valid, F.col("_h2"))).alias("_h2_hi"))
-    return (grouped.where(F.col("v").isNotNull()
-                          & (F.col("_h1_lo") == F.col("_h1_hi"))
-                          & (F.col("_h2_lo") == F.col("_h2_hi")))
-            .select(*ENTITY_KEY, "v"))
+              .where(F.col("id").isNotNull() & F.col("json").isNotNull()))
+    return accept(parsed_lines(scoped))
 
 
 def raw_json(raw: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ landed so far, so it depends neither on arrival order nor on restarts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.plans.lake import rejected_lines
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.staged import ENTITY_ROWS_COLUMNS, raw_rows
+from snaplake.sources.staged import ENTITY_ROWS_COLUMNS, accept, parsed_lines
 from snaplake.streaming.common import run_batches, stream_table, write_batch
 
 PARTITIONS = ("component", "snapshot_id")
@@ -49,12 +50,16 @@ class RawIngest:
         write_batch(batch.select(*ENTITY_ROWS_COLUMNS), self.landing, batch_id, PARTITIONS)
         touched = self.landed().where(F.col("batch") == batch_id).select(*PARTITIONS).distinct()
         lines = self.landed().join(F.broadcast(touched), list(PARTITIONS), "left_semi")
-        rows = raw_rows(lines).select(*PARTITIONS, "id", F.to_json("v").alias("json"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(self.raw))
-        (rejected_lines(lines).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
-         .parquet(self.quarantine))
+        parsed = parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = accept(parsed).select(*PARTITIONS, "id", F.to_json("v").alias("json"))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*PARTITIONS).parquet(self.raw))
+            (rejected_lines(parsed).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
+             .parquet(self.quarantine))
+        finally:
+            parsed.unpersist()
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         run_batches(stream, self.handle, self.checkpoint, available_now)
