@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import canonical, is_valid_json, utf8_length
+from snaplake.functions.json import canonical, utf8_length
 from snaplake.functions.names import snake_case
 from snaplake.operators.profile import path_profile
 from snaplake.operators.tables import publish
