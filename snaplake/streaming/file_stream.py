@@ -1,7 +1,8 @@
 """Staging landed component files as they arrive.
 
 Each micro-batch explodes its good files into entity lines and quarantines the
-bad ones with a reason.  A file already staged by an earlier batch is skipped
+bad ones with a reason; the batch's files are parsed once and kept while both
+are written.  A file already staged by an earlier batch is skipped
 (anti-join on the file name against the staged lines), so every file is staged
 exactly once, also when a file row arrives again or a batch is replayed after
 a restart.
@@ -9,13 +10,14 @@ a restart.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.plans.lake import quarantine_reason
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.component_files import inspect, members
+from snaplake.sources.component_files import explode_members, inspect
 from snaplake.streaming.common import run_batches, stream_table, write_batch
 
 STAGED_SCHEMA = "file_name string, component string, id bigint, json string, batch bigint"
@@ -40,14 +42,17 @@ class FileStager:
         if done is not None:
             earlier = done.where(F.col("batch") != batch_id).select("file_name").distinct()
             files = files.join(earlier, "file_name", "left_anti")
-        checked = inspect(files)
-        write_batch(checked.where(F.col("status") == "invalid")
-                    .select("file_name", "component", "snapshot_id",
-                            quarantine_reason().alias("reason")),
-                    self.quarantine, batch_id)
-        lines = members(files, keep=("file_name", "component")).select(
-            "file_name", "component", "id", F.to_json("v").alias("json"))
-        write_batch(lines, self.staged, batch_id)
+        checked = inspect(files).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(checked.where(F.col("status") == "invalid")
+                        .select("file_name", "component", "snapshot_id",
+                                quarantine_reason().alias("reason")),
+                        self.quarantine, batch_id)
+            lines = explode_members(checked, keep=("file_name", "component")).select(
+                "file_name", "component", "id", F.to_json("v").alias("json"))
+            write_batch(lines, self.staged, batch_id)
+        finally:
+            checked.unpersist()
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         run_batches(stream, self.handle, self.checkpoint, available_now)
