@@ -219,6 +219,28 @@ def _row_hash(cols) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
 
 
+def weapon_release_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per weapon in the catalog of any staged snapshot: the first and last
+    snapshot it appears in, how many snapshots that is, and its release version
+    and type at its first and latest appearance.
+
+    The catalog rows are reduced to one per (weapon, snapshot) - the release
+    comes from the item alone - and then aggregated per weapon.
+    """
+    prepare(spark)
+    catalog = (catalog_from_raw(catalog_raw(spark, base_dir))
+               .where(F.col("weapon_id").isNotNull())
+               .select("weapon_id", "snapshot_id", "version", "version_type").distinct())
+    s = F.col("snapshot_id")
+    return catalog.groupBy("weapon_id").agg(
+        F.min(s).alias("first_snapshot"), F.max(s).alias("last_snapshot"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min_by("version", s).alias("first_version"),
+        F.min_by("version_type", s).alias("first_version_type"),
+        F.max_by("version", s).alias("latest_version"),
+        F.max_by("version_type", s).alias("latest_version_type"))
+
+
 def weapon_catalog_diff(spark: SparkSession, base_dir: str, a: int = 3, b: int = 4) -> DataFrame:
     """Weapons that entered (``added``), left (``removed``) or changed between
     the catalogs of snapshots ``a`` and ``b``, with the changed columns in
@@ -377,3 +399,18 @@ SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS item_id,
        (tt IS NULL OR tt = 'ARRAY') AS traits_ok
 FROM i
 """
+
+# DuckDB SQL: per weapon, the snapshots it spans in the catalog and its release
+# at first and latest appearance.
+WEAPON_RELEASE_TIMELINE_SQL = """
+WITH per AS (SELECT DISTINCT weapon_id, snapshot_id, version, version_type
+             FROM (""" + WEAPON_CATALOG_ALL_SNAPSHOTS_SQL + """) WHERE weapon_id IS NOT NULL),
+b AS (SELECT weapon_id, min(snapshot_id) AS first_snapshot, max(snapshot_id) AS last_snapshot,
+             count(*) AS snapshots FROM per GROUP BY weapon_id)
+SELECT b.weapon_id, b.first_snapshot, b.last_snapshot, b.snapshots,
+       f.version AS first_version, f.version_type AS first_version_type,
+       l.version AS latest_version, l.version_type AS latest_version_type
+FROM b
+JOIN per f ON f.weapon_id = b.weapon_id AND f.snapshot_id = b.first_snapshot
+JOIN per l ON l.weapon_id = b.weapon_id AND l.snapshot_id = b.last_snapshot
+"""
