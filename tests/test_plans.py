@@ -3,6 +3,9 @@ small lookups are broadcast."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from snaplake.plans import damage_types, history, quality, stat_types, weapons
@@ -13,13 +16,15 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "PythonUDF")
 
 
-def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def formatted_plan(df) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
-def formatted_plan(df) -> str:
-    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return df._jdf.queryExecution().explainString(mode)
+physical_plan = formatted_plan
 
 
 @pytest.mark.parametrize("job", [
