@@ -79,21 +79,51 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
                         F.xxhash64("json").alias("_h1"), F.hash("json").alias("_h2"))
 
 
+PARTIAL_COLUMNS = ["v", "_h1_lo", "_h1_hi", "_h2_lo", "_h2_hi"]
+
+
+def partial_accept(parsed: DataFrame) -> DataFrame:
+    """Per entity key: one valid payload and the range of payload hashes
+    (``_h1_lo`` ... ``_h2_hi``).  Partials of disjoint sets of lines combine
+    exactly with ``combine_partials``, which is what lets a stream append
+    them batch by batch."""
+    valid = F.col("v").isNotNull()
+    return (parsed.where(F.col("id").isNotNull() & F.col("json").isNotNull())
+            .groupBy(*ENTITY_KEY).agg(
+                F.any_value("v", ignoreNulls=True).alias("v"),
+                F.min(F.when(valid, F.col("_h1"))).alias("_h1_lo"),
+                F.max(F.when(valid, F.col("_h1"))).alias("_h1_hi"),
+                F.min(F.when(valid, F.col("_h2"))).alias("_h2_lo"),
+                F.max(F.when(valid, F.col("_h2"))).alias("_h2_hi")))
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Fold partials of the same keys into one partial per key."""
+    return partials.groupBy(*ENTITY_KEY).agg(
+        F.any_value("v", ignoreNulls=True).alias("v"),
+        F.min("_h1_lo").alias("_h1_lo"), F.max("_h1_hi").alias("_h1_hi"),
+        F.min("_h2_lo").alias("_h2_lo"), F.max("_h2_hi").alias("_h2_hi"))
+
+
+def finish_accept(partials: DataFrame) -> DataFrame:
+    """Keys whose valid payloads all hash alike: ``(component, snapshot_id, id, v)``."""
+    return (partials.where(F.col("v").isNotNull()
+                           & (F.col("_h1_lo") == F.col("_h1_hi"))
+                           & (F.col("_h2_lo") == F.col("_h2_hi")))
+            .select(*ENTITY_KEY, "v"))
+
+
+def conflicting_keys(partials: DataFrame) -> DataFrame:
+    """Keys whose valid payloads differ."""
+    return (partials.where((F.col("_h1_lo") != F.col("_h1_hi"))
+                           | (F.col("_h2_lo") != F.col("_h2_hi")))
+            .select(*ENTITY_KEY))
+
+
 def accept(parsed: DataFrame) -> DataFrame:
     """The raw-row rule over parsed lines: ``(component, snapshot_id, id, v)``,
     one row per entity with a non-NULL id and exactly one valid payload."""
-    valid = F.col("v").isNotNull()
-    grouped = (parsed.where(F.col("id").isNotNull() & F.col("json").isNotNull())
-               .groupBy(*ENTITY_KEY).agg(
-                   F.any_value("v", ignoreNulls=True).alias("v"),
-                   F.min(F.when(valid, F.col("_h1"))).alias("_h1_lo"),
-                   F.max(F.when(valid, F.col("_h1"))).alias("_h1_hi"),
-                   F.min(F.when(valid, F.col("_h2"))).alias("_h2_lo"),
-                   F.max(F.when(valid, F.col("_h2"))).alias("_h2_hi")))
-    return (grouped.where(F.col("v").isNotNull()
-                          & (F.col("_h1_lo") == F.col("_h1_hi"))
-                          & (F.col("_h2_lo") == F.col("_h2_hi")))
-            .select(*ENTITY_KEY, "v"))
+    return finish_accept(partial_accept(parsed))
 
 
 def raw_rows(lines: DataFrame,

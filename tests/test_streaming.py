@@ -42,3 +42,19 @@ def test_late_line_stream_equals_batch_audit(spark, data_dir, workspace):
     assert spark_rows(streamed) == spark_rows(quality.late_line_audit(spark, base))
     again = late_line_stream.stream_late_line_audit(spark, base, workspace=workspace)
     assert spark_rows(again) == spark_rows(streamed)
+
+
+def test_raw_ingest_quarantine_and_compaction(spark, data_dir, workspace):
+    import collections
+    from snaplake.plans.lake import rejected_lines
+    from snaplake.sources.staged import parsed_lines, staged_lines
+    base = f"{data_dir}/odd"
+    ingest = line_stream.RawIngest(spark, workspace)
+    ingest.run(line_stream.stream_table(spark, base, "entity_rows"))
+    lines = staged_lines(spark, base, "source_file", "line_no", "component", "snapshot_id",
+                         "id", "json")
+    expected = collections.Counter(tuple(r) for r in rejected_lines(parsed_lines(lines)).collect())
+    assert collections.Counter(tuple(r) for r in ingest.quarantine().collect()) == expected
+    before = spark_rows(ingest.raw_table())
+    ingest.compact()
+    assert spark_rows(ingest.raw_table()) == before
