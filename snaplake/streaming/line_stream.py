@@ -117,6 +117,8 @@ class RawIngest:
         valid line of an id that carries two payloads."""
         rejects = self._read(self.rejects, REJECT_SCHEMA)
         lines = self._read(self.landing, LANDED_SCHEMA)
+        if lines is None:
+            return self.spark.createDataFrame([], REJECT_SCHEMA).select(*LINE_KEEP, "reason")
         conflicts = conflicting_keys(combine_partials(self.all_partials()))
         conflicted = (lines.join(conflicts, ENTITY_KEY, "left_semi")
                       .where(F.col("json").isNotNull() & F.try_parse_json("json").isNotNull())
