@@ -47,6 +47,7 @@ FIELDS = [
 ]
 COLUMNS = [f.name for f in FIELDS]
 KEY = "damage_type_id"
+SCHEMA = ", ".join(f"{f.name} {f.sql_type}" for f in FIELDS)
 
 
 def typed_rows(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

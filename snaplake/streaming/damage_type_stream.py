@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,13 @@ class DamageTypeStream:
         run_batches(stream, self.handle, self.checkpoint, available_now)
 
     def current(self) -> DataFrame:
-        newest = self.landed().agg(F.max("snapshot_id")).first()[0]
+        """damage_type after the newest landed snapshot; empty before any line."""
+        try:
+            newest = self.landed().agg(F.max("snapshot_id")).first()[0]
+        except AnalysisException:
+            newest = None
+        if newest is None:
+            return self.spark.createDataFrame([], damage_types.SCHEMA)
         return read_table(self.spark, self.state_path(newest))
 
 

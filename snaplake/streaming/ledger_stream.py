@@ -45,6 +45,10 @@ class LedgerStatus:
             writer.start()
 
     def status(self) -> DataFrame:
+        """The status table; empty until the first ledger row has arrived."""
+        if not exists(self.spark, self.table):
+            return self.spark.createDataFrame(
+                [], "url string, last_success_at timestamp, fetches bigint, failures bigint")
         return read_table(self.spark, self.table).select(*COLUMNS)
 
 
