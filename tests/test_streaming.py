@@ -58,3 +58,16 @@ def test_raw_ingest_quarantine_and_compaction(spark, data_dir, workspace):
     before = spark_rows(ingest.raw_table())
     ingest.compact()
     assert spark_rows(ingest.raw_table()) == before
+
+
+def test_streams_over_empty_tables(spark, workspace):
+    from snaplake.sources.tables import SCHEMAS
+    from snaplake.streaming import damage_type_stream
+    base = f"{workspace}/empty"
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{base}/{name}.parquet")
+    assert line_stream.stream_raw_ingest(spark, base, workspace=f"{workspace}/a").count() == 0
+    assert file_stream.stream_stage_files(spark, base, workspace=f"{workspace}/b").count() == 0
+    assert ledger_stream.stream_ledger_status(spark, base, workspace=f"{workspace}/c").count() == 0
+    assert damage_type_stream.stream_damage_type_sync(
+        spark, base, workspace=f"{workspace}/d").count() == 0
