@@ -17,8 +17,18 @@ def col_of(c: Column | str) -> Column:
 
 
 def parse(json_text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; invalid or NULL text gives NULL."""
-    return F.try_parse_json(col_of(json_text))
+    """Parse JSON text into a VARIANT; invalid or NULL text gives NULL.
+
+    Spark's parser stops after the first value and accepts whatever follows.
+    The text is therefore parsed as the first element of an array whose second
+    element is the text's own hash: both come out only if the text is exactly
+    one JSON value.
+    """
+    json_text = col_of(json_text)
+    mark = F.xxhash64(json_text)
+    pair = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark,
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_valid_json(json_text: Column | str) -> Column:

@@ -44,7 +44,6 @@ JOBS = {
     "manifest_url_changes": manifests.manifest_url_changes,
     "ledger_last_success": manifests.ledger_last_success,
     "incremental_ingest": manifests.incremental_ingest,
-    "ingest_pending": manifests.ingest_pending,
     "raw_table_names": lake.raw_table_names,
     "json_normalize": lake.json_normalize,
     "payload_path_profile": lake.payload_path_profile,

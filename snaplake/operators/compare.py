@@ -28,16 +28,13 @@ def tag_pairs(rows: DataFrame, pairs: DataFrame, keep: list[str]) -> DataFrame:
     """Each row once per snapshot pair it belongs to, as the pair's ``from``
     side (``_side`` 0) or ``to`` side (``_side`` 1).
 
-    Rows are tagged with both candidate pairs by one ``explode`` and the pairs
-    that exist are kept with one broadcast semi-join (the pair list holds
-    snapshots, not entities), so the input is read once.
+    A snapshot may be a side of several pairs, adjacent or not.  The list of
+    sides holds snapshots, not entities, so the join reads the input once.
     """
-    s = F.col("snapshot_id")
-    candidates = F.array(
-        F.struct(s.alias("from_snapshot"), (s + 1).alias("to_snapshot"), F.lit(0).alias("_side")),
-        F.struct((s - 1).alias("from_snapshot"), s.alias("to_snapshot"), F.lit(1).alias("_side")))
-    tagged = rows.select(*keep, F.inline(candidates))
-    return tagged.join(F.broadcast(pairs), ["from_snapshot", "to_snapshot"], "left_semi")
+    sides = pairs.select("from_snapshot", "to_snapshot", F.inline(F.array(
+        F.struct(F.col("from_snapshot").alias("snapshot_id"), F.lit(0).alias("_side")),
+        F.struct(F.col("to_snapshot").alias("snapshot_id"), F.lit(1).alias("_side")))))
+    return rows.join(sides, "snapshot_id").select("from_snapshot", "to_snapshot", "_side", *keep)
 
 
 def pair_states(raw: DataFrame, pairs: DataFrame) -> DataFrame:

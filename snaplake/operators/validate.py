@@ -70,7 +70,7 @@ def id_hash_problems(lines: DataFrame) -> DataFrame:
     reasons = [
         F.when(missing, F.lit(MISSING_HASH)),
         F.when(kind == "string", F.lit(QUOTED_HASH)),
-        F.when(~missing & ~value.eqNullSafe(F.col("id")), F.lit(MISMATCH)),
+        F.when(~missing & (F.col("id").isNull() | ~value.eqNullSafe(F.col("id"))), F.lit(MISMATCH)),
     ]
     return explode_reasons(parsed, keep, reasons, "problem")
 

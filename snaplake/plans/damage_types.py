@@ -32,7 +32,7 @@ from snaplake.operators.tables import (
     replace_table, tagged_versions, write_intermediate,
 )
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.component_files import load_members
+from snaplake.sources.component_files import landed_snapshot, load_members
 from snaplake.sources.staged import DAMAGE_TYPE, RAW_ROWS_SQL, load_raw
 
 FIELDS = [
@@ -163,10 +163,13 @@ def damage_type_merge_landed(spark: SparkSession, base_dir: str,
     workspace = new_workspace(spark, "damage_type_merge_landed")
     table = table or f"{workspace}/bronze/damage_type"
     current = sync_snapshots(spark, base_dir, snapshots, workspace, table)
+    landing, done = landed_snapshot(spark, base_dir), applied_snapshot(spark, table)
+    if landing is None or (done is not None and done >= landing):
+        return current  # nothing newer than the table has landed
     landed = write_intermediate(
         typed_rows(load_members(spark, base_dir, [DAMAGE_TYPE], any_names=True)),
         f"{workspace}/staging/damage_type_landed")
-    return sync(spark, table, landed, current=current)
+    return sync(spark, table, landed, current=current, tag=f"snapshot={landing}")
 
 
 def history(spark: SparkSession, table: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import canonical, utf8_length
+from snaplake.functions.json import canonical, is_valid_json, utf8_length
 from snaplake.functions.names import snake_case
 from snaplake.operators.profile import path_profile
-from snaplake.operators.tables import publish
+from snaplake.operators.tables import publish, read_if_exists
 from snaplake.operators.validate import is_json_object_text
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import explode_members, inspect, landed_files
@@ -79,14 +79,17 @@ def quarantine_reason():
     """Why an inspected file is invalid.  Telling bad JSON from a non-object
     needs a parse, done only for the (few) files already found invalid."""
     return (F.when(F.col("is_object"), F.lit("member_name_not_integer"))
-            .when(F.json_object_keys("body").isNull() & F.try_parse_json("body").isNull(),
+            .when(F.json_object_keys("body").isNull() & ~is_valid_json("body"),
                   F.lit("invalid_json"))
             .otherwise(F.lit("not_an_object")))
 
 
-def stage_files(files: DataFrame, workspace: str) -> DataFrame:
+def stage_files(files: DataFrame, workspace: str, components: list[str] | None = None) -> DataFrame:
     """Stage landed files into entity lines.
 
+    With ``components``, only the files of these are staged (bad files of others
+    are still quarantined), and what was staged before of all others stays.
+
     Publishes the staged lines (``file_name, component, id, json``) as a table,
     the staging CSV (one folder per component) and a quarantine table of bad
     files with a reason, each as a new version: a rerun replaces what readers
@@ -101,6 +104,11 @@ def stage_files(files: DataFrame, workspace: str) -> DataFrame:
                            .alias("reason")), f"{workspace}/quarantine/component_files")
         staged = explode_members(checked, keep=("file_name", "component")).select(
             "file_name", "component", "id", F.to_json("v").alias("json"))
+        before = read_if_exists(files.sparkSession, f"{workspace}/staging/entity_lines")
+        if components is not None:
+            staged = staged.where(F.col("component").isin(components))
+            if before is not None:
+                staged = staged.unionByName(before.where(~F.col("component").isin(components)))
         lines = publish(staged, f"{workspace}/staging/entity_lines")
     finally:
         checked.unpersist()
@@ -160,6 +168,7 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
     """Publish the raw lake of one snapshot for the listed components, all or
     nothing.
 
+    An empty list of components publishes nothing: the lake stays as it is.
     Fails before writing anything when a listed component has no staged lines
     in the snapshot, so the previous lake stays current.  Otherwise the raw rows
     of every listed component are written as one table partitioned by
@@ -170,6 +179,12 @@ def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: s
     mapping reversed.  Once the lake is published, the lines it rejected are
     published to the quarantine table with their reason.
     """
+    if components.isEmpty():
+        current = read_if_exists(lines.sparkSession, lake)
+        if current is not None:
+            return current
+        return accept(parsed_lines(lines.where(F.lit(False)))).select(
+            snake_case(F.col("component")).alias("table_name"), "component", "snapshot_id", "id", "v")
     scoped = lines.where(F.col("snapshot_id") == snapshot).join(
         F.broadcast(components), "component", "left_semi")
     staged = scoped.select("component").distinct()
@@ -202,7 +217,8 @@ def raw_from_lake(lake: DataFrame, components=None) -> DataFrame:
 
 def load_raw_lake(spark: SparkSession, base_dir: str, list_id: int = 1, snapshot: int = 4,
                   workspace: str | None = None) -> DataFrame:
-    """Rebuild the raw lake of one snapshot for one load list."""
+    """Rebuild the raw lake of one snapshot for one load list; a list that does
+    not exist leaves the lake as it is."""
     prepare(spark)
     workspace = workspace or new_workspace(spark, "load_raw_lake")
     lines = staged_lines(spark, base_dir, "source_file", "line_no", "component", "snapshot_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.component_files import landed_files
+from snaplake.sources.component_files import INVALID, inspect, landed_files
 from snaplake.sources.ledger import (
     LEDGER_COLUMNS, fetch_ledger, pending, record_fetches, status_aggregates,
 )
@@ -76,21 +76,6 @@ def ledger_last_success(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("bytes").cast("bigint").alias("bytes")))
 
 
-def incremental_ingest(spark: SparkSession, base_dir: str, manifest_id: int = 5,
-                       as_of=None, ttl_seconds: int = 3600, locale: str = "en") -> DataFrame:
-    """Components of a manifest still to fetch and load: those whose URL has no
-    successful fetch in the hour (``ttl_seconds``) before ``as_of`` (default:
-    the newest ingest time in the ledger)."""
-    prepare(spark)
-    ledger = fetch_ledger(spark, base_dir, "url", "ingested_at", "status_code")
-    if as_of is None:
-        as_of = ledger.agg(F.max("ingested_at")).first()[0]
-    candidates = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
-                               manifest_id, locale).select("component", "url")
-    return (pending(candidates, ledger, F.lit(as_of).cast("timestamp"), ttl_seconds)
-            .select("component", "url"))
-
-
 def known_ledger(spark: SparkSession, base_dir: str, ledger_path: str) -> DataFrame:
     """The input fetch ledger plus the rows this workspace has appended."""
     ledger = fetch_ledger(spark, base_dir, *LEDGER_COLUMNS)
@@ -101,43 +86,46 @@ def known_ledger(spark: SparkSession, base_dir: str, ledger_path: str) -> DataFr
     return ledger.unionByName(appended)
 
 
-def ingest_pending(spark: SparkSession, base_dir: str, manifest_id: int = 5,
-                   workspace: str | None = None, as_of=None,
-                   ttl_seconds: int = 3600, locale: str = "en") -> DataFrame:
-    """Stage the landed files of the components still pending, then record
-    their URLs in the ledger.
-
-    The ledger rows are appended only after the staged lines are published, so
-    a stop in between leaves those components pending and a rerun redoes them;
-    a rerun after success (within ``ttl_seconds``) finds nothing to do.
-    Returns the components loaded by this run.
+def incremental_ingest(spark: SparkSession, base_dir: str, manifest_id: int = 5,
+                       workspace: str | None = None, as_of=None,
+                       ttl_seconds: int = 3600, locale: str = "en") -> DataFrame:
+    """Load the components of a manifest that have no fresh download; return them.
+
+    A component is pending when its URL has no successful fetch in the
+    ``ttl_seconds`` before ``as_of`` (default: the newest time in the ledger).
+    The landed files of pending components are staged, and what was staged before
+    of all others stays.  A URL gets its ledger row only after its component is
+    staged from files that are all good, so components without files or with bad
+    ones stay pending, and a rerun after a stop redoes only the unfinished ones.
     """
     from snaplake.plans.lake import stage_files
 
     prepare(spark)
-    workspace = workspace or new_workspace(spark, "ingest_pending")
+    workspace = workspace or new_workspace(spark, "incremental_ingest")
     ledger_path = f"{workspace}/ledger/fetches"
     ledger = known_ledger(spark, base_dir, ledger_path)
-    now = spark.range(1).select(F.current_timestamp()).first()[0]
     if as_of is None:
-        as_of = now
+        as_of = ledger.agg(F.max("ingested_at")).first()[0]
     candidates = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
                                manifest_id, locale).select("component", "url")
-    # The pending list is bounded by the manifest (one row per component), so
-    # it is fixed once here and cannot change while the ledger grows.
-    rows = pending(candidates, ledger, F.lit(as_of).cast("timestamp"), ttl_seconds) \
-        .select("component", "url").collect()
+    # One row per component of the manifest: fixed here, so it cannot change
+    # while the ledger grows.
+    rows = (pending(candidates, ledger, F.lit(as_of).cast("timestamp"), ttl_seconds)
+            .select("component", "url").collect())
     todo = spark.createDataFrame(rows, "component string, url string")
-    files = (landed_files(spark, base_dir)
-             .where(F.col("snapshot_id") == manifest_id)
-             .join(F.broadcast(todo.select("component")), "component", "left_semi"))
-    stage_files(files, workspace)
-    loaded = (todo.join(files.groupBy("component").agg(F.sum("byte_size").alias("byte_size")),
-                        "component", "left")
-              .select("url", "component", F.lit(now).cast("timestamp").alias("ingested_at"),
-                      F.col("byte_size").cast("bigint").alias("byte_size"),
-                      F.lit(200).alias("status_code")))
-    record_fetches(loaded, ledger_path)
+    files = landed_files(spark, base_dir).where(
+        (F.col("snapshot_id") == manifest_id) & F.col("component").isin([r["component"] for r in rows]))
+    good = (inspect(files).groupBy("component")
+            .agg(F.bool_and(F.col("status") != INVALID).alias("good"), F.sum("byte_size").alias("byte_size"))
+            .collect())
+    loaded = [(r["component"], r["byte_size"]) for r in good if r["good"]]
+    if good:
+        stage_files(files, workspace, [component for component, _ in loaded])
+    if loaded:
+        sizes = spark.createDataFrame(loaded, "component string, byte_size bigint")
+        record_fetches(todo.join(sizes, "component").select(
+            "url", "component", F.lit(as_of).cast("timestamp").alias("ingested_at"),
+            "byte_size", F.lit(200).alias("status_code")), ledger_path)
     return todo
 
 

@@ -31,7 +31,7 @@ from snaplake.sources.tables import COMPONENT_FILES, read
 FILE_COLUMNS = ["file_name", "component", "snapshot_id", "landed_at", "byte_size", "body"]
 
 # A member name must be a decimal integer.
-INTEGER_NAME = r"^-?[0-9]+$"
+INTEGER_NAME = r"^-?[0-9]+\z"
 
 OK, EMPTY, INVALID = "ok", "empty", "invalid"
 
@@ -53,8 +53,16 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def member_map(body) -> F.Column:
     """Name -> VARIANT value of every member (repeats kept); NULL unless the
-    body is one valid JSON object."""
-    return F.from_json(body, "map<string,variant>")
+    body is one valid JSON object.
+
+    As in ``functions.json.parse``, the body stands in an array before a mark made
+    of its own hash, so text after the object is noticed."""
+    mark = F.xxhash64(body).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"'), mark, F.lit('":0}]')),
+                       "array<map<string,variant>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(pair) == 2) & F.map_keys(F.get(pair, F.lit(1))).eqNullSafe(F.array(mark)),
+                  F.get(pair, F.lit(0)))
 
 
 def inspect(files: DataFrame) -> DataFrame:
@@ -98,6 +106,11 @@ def explode_members(checked: DataFrame,
     return last.select(*keep, "name", F.col("name").try_cast("bigint").alias("id"), "v")
 
 
+def landed_snapshot(spark: SparkSession, base_dir: str) -> int | None:
+    """The newest snapshot that has landed files."""
+    return landed_files(spark, base_dir, "snapshot_id").agg(F.max("snapshot_id")).first()[0]
+
+
 def load_members(spark: SparkSession, base_dir: str, components: Sequence[str] | None = None,
                  any_names: bool = False) -> DataFrame:
     """Members of the landed files (optionally of some components only)."""

@@ -34,6 +34,7 @@ READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -62,10 +63,25 @@ def read_current_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_staging_csv(spark, location)
 
 
+def require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """Fail when a file under ``path`` has a quoted field that never closes.
+
+    A reader takes everything after such a quote as one field, so rows would go
+    missing without an error.  Fields double the quotes inside them: a whole file
+    has an even number of quotes."""
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
+    cut = text.groupBy("file").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1").select("file").first()
+    if cut is not None:
+        raise ValueError(f"a quoted field is not closed in {cut['file']}")
+
+
 def read_component_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat folder of ``<Component>.csv`` staging files (one file per
     component) as ``(component, id, json)``; the component is the file name up
     to its first dot."""
+    require_closed_quotes(spark, path)
     df = spark.read.schema(CSV_SCHEMA).options(**READ_OPTIONS).csv(path)
     return df.select(F.substring_index(F.col("_metadata.file_name"), ".", 1).alias("component"),
                      "id", "json")
@@ -74,6 +90,7 @@ def read_component_csvs(spark: SparkSession, path: str) -> DataFrame:
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read staging CSV back as ``(component, id, json)``; the component comes
     from the folder name."""
+    require_closed_quotes(spark, path)
     df = (spark.read.schema(CSV_SCHEMA + ", component string")
           .options(**READ_OPTIONS).csv(path))
     return df.select("component", "id", "json")

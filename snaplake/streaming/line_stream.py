@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions.json import is_valid_json
 from snaplake.operators.tables import publish, read_if_exists
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.staged import (
@@ -121,7 +122,7 @@ class RawIngest:
             return self.spark.createDataFrame([], REJECT_SCHEMA).select(*LINE_KEEP, "reason")
         conflicts = conflicting_keys(combine_partials(self.all_partials()))
         conflicted = (lines.join(conflicts, ENTITY_KEY, "left_semi")
-                      .where(F.col("json").isNotNull() & F.try_parse_json("json").isNotNull())
+                      .where(F.col("json").isNotNull() & is_valid_json("json"))
                       .select(*LINE_KEEP, F.lit("conflicting_payload").alias("reason")))
         if rejects is None:
             return conflicted

@@ -193,15 +193,21 @@ def test_stage_files_rerun_replaces_staging_csv(spark, data_dir, workspace):
     assert read_table(spark, f"{workspace}/staging/entity_lines").count() == first
 
 
-def test_ingest_pending_records_and_skips_on_rerun(spark, data_dir, workspace):
+def test_incremental_ingest_keeps_what_it_loaded_on_a_rerun(spark, data_dir, workspace):
     from snaplake.plans import manifests
+    from snaplake.sources.component_files import inspect, landed_files
     base = f"{data_dir}/sf0.01"
-    first = manifests.ingest_pending(spark, base, workspace=workspace)
-    assert first.count() > 0
+    files = inspect(landed_files(spark, base).where("snapshot_id = 5")).select("component", "status").collect()
+    bad = {r["component"] for r in files if r["status"] == "invalid"}
+    good = {r["component"] for r in files} - bad
+    first = {r["component"] for r in manifests.incremental_ingest(spark, base, workspace=workspace).collect()}
     staged = read_table(spark, f"{workspace}/staging/entity_lines")
-    assert staged.select("component").distinct().join(first, "component", "left_anti").count() == 0
-    again = manifests.ingest_pending(spark, base, workspace=workspace)
-    assert again.count() == 0
+    before = staged.count()
+    assert before > 0
+    assert {r["component"] for r in staged.select("component").distinct().collect()} <= first & good
+    again = {r["component"] for r in manifests.incremental_ingest(spark, base, workspace=workspace).collect()}
+    assert again == first - good
+    assert read_table(spark, f"{workspace}/staging/entity_lines").count() == before
 
 
 def test_weapon_catalog_from_published_lake(spark, data_dir, workspace):
