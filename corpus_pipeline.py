@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm.benchmark_overlap import benchmark_overlaps
-from snaplake.llm.corpus import in_fold, read, written
+from snaplake.llm.corpus import free_name, in_fold, read, written
 from snaplake.llm.near_copies import near_copies
-from snaplake.llm.quality_model import THRESHOLD, fit_quality, score_quality
+from snaplake.llm.quality_model import accepted, fit_quality
 from snaplake.llm.repeated_passages import remove_repeats
 from snaplake.llm.source_mix import mix_order
 
@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     """Drop the documents that the quality classifier rejects."""
     labels = read(spark, base_dir, "labels").where(~in_fold(5, 0))
     model = fit_quality(read(spark, base_dir, "documents"), labels)
-    return score_quality(docs, model, keep=docs.columns).where(F.col("score") >= THRESHOLD).drop("score")
+    return accepted(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -34,10 +34,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document left without words goes."""
-    cut = remove_repeats(docs)
-    left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    count = free_name(docs, "n_removed")
+    cut = remove_repeats(docs, count)
+    left = cut.where((F.col(count) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+        left = left.withColumn("n_chars", F.when(F.col(count) > 0, F.length("text").cast("long"))
                                .otherwise(F.col("n_chars")))
     return left.select(*docs.columns)
 

@@ -23,6 +23,14 @@ def in_fold(folds: int, fold: int, column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(text) % folds == fold, F.lit(False))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until no column of ``df`` bears it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written under the session's shared folder and read back.
 

@@ -14,7 +14,7 @@ score is 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -182,23 +182,26 @@ def _split(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(flat, np.cumsum(lists.value_lengths().to_numpy())[:-1]) if len(lists) else []
 
 
-def score_quality(documents: DataFrame, model: FactorisationMachine,
-                  keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and the ``score`` (0 to 1, higher is better) of every document.
-
-    A column named ``score`` in the input is replaced.
-    """
-    keep = [c for c in keep if c != "score"]
-
+def score_quality(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """``doc_id`` and the ``score`` (0 to 1, higher is better) of every document."""
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, column="scored"):
+            for part in chunks(batch):
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(model.score(part.column("scored")))], [*keep, "score"])
+                    [part.column("doc_id"), pa.array(model.score(part.column("text")))], ["doc_id", "score"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(scores, f"doc_id {kind}, score double")
+
+
+def accepted(documents: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents, with all their columns, that score ``threshold`` or more."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                yield part.filter(pa.array(model.score(part.column("text")) >= threshold))
 
-    rows = documents.select(*keep, F.col("text").alias("scored"))
-    kinds = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(scores, f"{kinds}, score double")
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

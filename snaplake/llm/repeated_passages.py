@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm.corpus import WORD, read, written
+from snaplake.llm.corpus import WORD, free_name, read, written
 from snaplake.llm.words import chunks, find_words, shingles
 
 WINDOW = 13
@@ -158,10 +158,11 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The confirmed passages of each piece, as texts with single spaces."""
+    """The passages of each confirmed piece (last column), as texts with single spaces."""
     for batch in batches:
         out = []
-        for doc, text, pieces in zip(*(batch.column(c) for c in ("doc_id", "text", "pieces")), strict=True):
+        columns = batch.column("doc_id"), batch.column("text"), batch.column(batch.num_columns - 1)
+        for doc, text, pieces in zip(*columns, strict=True):
             if not pieces.is_valid:
                 continue
             words = text.as_py().encode().split()
@@ -235,40 +236,39 @@ def _without(text: str, gone: np.ndarray) -> str:
     return words.data[keep].tobytes().decode()
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch):
-            lists = part.column("passages").to_pylist()
-            numbers: dict[str, int] = {}
-            for passages in lists:
-                for passage in passages or ():
-                    numbers.setdefault(passage, len(numbers))
-            texts = part.column("text").fill_null("")
-            removed = np.zeros(part.num_rows, np.int64)
-            if numbers:
-                automaton = Automaton(list(numbers))
-                texts = texts.to_pylist()
-                for row, passages in enumerate(lists):
-                    if passages:
-                        gone = automaton.covered(texts[row].encode().split(),
-                                                 {numbers[p] for p in passages})
-                        if gone.any():
-                            removed[row] = gone.sum()
-                            texts[row] = _without(texts[row], gone)
-                texts = pa.array(texts, pa.string())
-            kept = part.drop_columns(["passages"])
-            kept = kept.set_column(kept.schema.get_field_index("text"), "text", texts)
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(removed)],
-                                             [*kept.schema.names, "n_removed"])
-
-
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated passages cut from ``text``, and ``n_removed`` words.
-
-    A column ``n_removed`` of the input is replaced.
-    """
+def _remove(names: list[str]):
+    """Cut the passages in the last column from ``text``; ``names`` are those of the result."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                lists = part.column(part.num_columns - 1).to_pylist()
+                numbers: dict[str, int] = {}
+                for passages in lists:
+                    for passage in passages or ():
+                        numbers.setdefault(passage, len(numbers))
+                texts = part.column("text").fill_null("")
+                removed = np.zeros(part.num_rows, np.int64)
+                if numbers:
+                    automaton = Automaton(list(numbers))
+                    texts = texts.to_pylist()
+                    for row, passages in enumerate(lists):
+                        if passages:
+                            gone = automaton.covered(texts[row].encode().split(),
+                                                     {numbers[p] for p in passages})
+                            if gone.any():
+                                removed[row] = gone.sum()
+                                texts[row] = _without(texts[row], gone)
+                    texts = pa.array(texts, pa.string())
+                kept = part.set_column(part.schema.get_field_index("text"), "text", texts)
+                yield pa.RecordBatch.from_arrays([*kept.columns[:-1], pa.array(removed)], names)
+    return run
+
+
+def remove_repeats(documents: DataFrame, count: str = "n_removed") -> DataFrame:
+    """``documents`` with repeated passages cut from ``text``, and the number of removed
+    words as ``count``, in place of any column of that name."""
     spark = documents.sparkSession
-    documents = documents.drop("n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
+    documents = documents.drop(count).withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
@@ -279,15 +279,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     pieces = (links.where("mask <> 0").groupBy("source", "piece").agg(F.bit_or("mask").alias("mask"))
               .groupBy(F.col("source").alias("doc_id"))
               .agg(F.collect_list(F.struct("piece", "mask")).alias("pieces")))
-    # Left joins on both sides: the texts are shuffled once and read twice.
-    cut = (documents.join(pieces, "doc_id", "left").select("doc_id", "text", "pieces")
+    # Left joins of the same columns: the texts are shuffled once and read twice.
+    own = free_name(documents, "passages")
+    cut = (documents.join(pieces.withColumnRenamed("pieces", own), "doc_id", "left").select(*documents.columns, own)
            .mapInArrow(_cut_pieces, "source long, piece int, passages array<string>"))
     needed = (links.where("mask = 0").select("source", "piece", "doc_id").distinct()
               .join(cut, ["source", "piece"])
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias("passages")))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return (documents.join(needed, "doc_id", "left").select(*documents.columns, "passages")
-            .mapInArrow(_remove, f"{kinds}, n_removed long"))
+              .groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias(own)))
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.schema)
+    return (documents.join(needed, "doc_id", "left").select(*documents.columns, own)
+            .mapInArrow(_remove([*documents.columns, count]), f"{kinds}`{count}` long"))
 
 
 def repeats_removed(spark: SparkSession, base_dir: str) -> DataFrame:
