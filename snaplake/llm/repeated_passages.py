@@ -273,7 +273,7 @@ def remove_repeats(documents: DataFrame, count: str = "n_removed") -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
     links = written(texts.mapInArrow(_window_blocks(buckets), _BLOCK_SQL)
-                    .repartitionByRange(buckets, "bucket").sortWithinPartitions("bucket")
+                    .repartition(buckets, "bucket").sortWithinPartitions("bucket")
                     .mapInArrow(_confirm, _NEED_SQL), "repeated-passages")
 
     pieces = (links.where("mask <> 0").groupBy("source", "piece").agg(F.bit_or("mask").alias("mask"))
