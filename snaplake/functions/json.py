@@ -8,6 +8,8 @@ under ANSI casts.  Paths use the ``$.a.b`` form of ``variant_get``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ def child(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+def only_members(v: Column, names: Iterable[str]) -> Column:
+    """An object with only the named top-level members of ``v``.  A member that is
+    missing stays missing; a value that is not an object gives an empty object."""
+    pairs = [part for name in names for part in (F.lit(name), child(v, f"$.{name}"))]
+    found = F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
+    return F.when(v.isNotNull(), F.to_variant_object(found))
+
+
 def text(v: Column, path: str) -> Column:
     """The member at ``path`` as unquoted text.
 

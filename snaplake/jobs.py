@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from snaplake.plans import damage_types, history, lake, manifests, quality, stat_types, weapons
+from snaplake.plans import damage_types, fields, history, lake, manifests, quality, stat_types, weapons
 from snaplake.streaming import (
     damage_type_stream, file_stream, late_line_stream, ledger_stream, line_stream,
 )
@@ -13,6 +13,7 @@ JOBS = {
     "weapon_catalog_landed": weapons.weapon_catalog_landed,
     "weapon_catalog_diff": weapons.weapon_catalog_diff,
     "weapon_release_timeline": weapons.weapon_release_timeline,
+    "weapon_stats": weapons.weapon_stats,
     "dangling_item_refs": weapons.dangling_item_refs,
     "weapons_by_release": weapons.weapons_by_release,
     "damage_type_weapon_counts": weapons.damage_type_weapon_counts,
@@ -43,14 +44,19 @@ JOBS = {
     "manifest_components": manifests.manifest_components,
     "manifest_url_changes": manifests.manifest_url_changes,
     "ledger_last_success": manifests.ledger_last_success,
+    "redundant_downloads": manifests.redundant_downloads,
     "incremental_ingest": manifests.incremental_ingest,
     "raw_table_names": lake.raw_table_names,
     "json_normalize": lake.json_normalize,
-    "payload_path_profile": lake.payload_path_profile,
+    "payload_path_profile": fields.payload_path_profile,
+    "hash_reference_map": fields.hash_reference_map,
+    "payload_schema_drift": fields.payload_schema_drift,
     "file_integrity_report": lake.file_integrity_report,
     "stage_component_files": lake.stage_component_files,
     "staging_csv_roundtrip": lake.staging_csv_roundtrip,
     "load_raw_lake": lake.load_raw_lake,
+    "raw_lake_diff": lake.raw_lake_diff,
+    "raw_lake_load_report": lake.raw_lake_load_report,
     "stream_raw_ingest": line_stream.stream_raw_ingest,
     "stream_stage_files": file_stream.stream_stage_files,
     "stream_damage_type_sync": damage_type_stream.stream_damage_type_sync,

@@ -1,10 +1,10 @@
 """Comparing entity payloads across snapshots.
 
-Payloads are compared as parsed JSON: each raw payload is rendered as
-canonical JSON (members sorted, no white space, one number spelling) and
-fingerprinted with two independent hashes.  Comparisons then aggregate
-fixed-width fingerprints keyed by entity, which Spark runs as hash aggregation
-with map-side combine - no payload text is shuffled and no rows are paired.
+Payloads are compared as parsed JSON, through two independent hashes of their
+canonical text (members sorted, no white space, one number spelling).
+Comparisons aggregate these fixed-width fingerprints keyed by entity, which Spark
+runs as hash aggregation with map-side combine: no payload is shuffled and no
+rows are paired.
 """
 
 from __future__ import annotations
@@ -12,18 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.sources.staged import ENTITY_KEY
-
 ADDED, REMOVED, CHANGED, UNCHANGED = "added", "removed", "changed", "unchanged"
 
 
-def fingerprinted(raw: DataFrame) -> DataFrame:
-    """Raw rows as ``(component, snapshot_id, id, _f1, _f2)``: two hashes of the
-    canonical payload."""
-    canon = F.to_json("v")
-    return raw.select(*ENTITY_KEY, F.xxhash64(canon).alias("_f1"), F.hash(canon).alias("_f2"))
-
-
 def tag_pairs(rows: DataFrame, pairs: DataFrame, keep: list[str]) -> DataFrame:
     """Each row once per snapshot pair it belongs to, as the pair's ``from``
     side (``_side`` 0) or ``to`` side (``_side`` 1).
@@ -37,14 +28,15 @@ def tag_pairs(rows: DataFrame, pairs: DataFrame, keep: list[str]) -> DataFrame:
     return rows.join(sides, "snapshot_id").select("from_snapshot", "to_snapshot", "_side", *keep)
 
 
-def pair_states(raw: DataFrame, pairs: DataFrame) -> DataFrame:
+def pair_states(prints: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each snapshot pair and entity present in either side: its change.
 
-    ``pairs`` lists ``(from_snapshot, to_snapshot)``.  Every raw row is tagged
+    ``prints`` comes from ``raw_fingerprints`` and ``pairs`` lists
+    ``(from_snapshot, to_snapshot)``.  Every entity is tagged
     with the pairs it belongs to, then one aggregation per (component, pair,
     id) decides the state: added, removed, changed or unchanged.
     """
-    tagged = tag_pairs(fingerprinted(raw), pairs, ["component", "id", "_f1", "_f2"])
+    tagged = tag_pairs(prints, pairs, ["component", "id", "_f1", "_f2"])
     side_a, side_b = F.col("_side") == 0, F.col("_side") == 1
     per = (tagged.groupBy("component", "from_snapshot", "to_snapshot", "id")
            .agg(F.max(F.when(side_a, F.col("_f1"))).alias("_a1"),

@@ -1,22 +1,22 @@
-"""Profiling schemaless payloads: which field paths occur and with which JSON
-types.
+"""Counting facts about schemaless payloads: field paths, JSON types, references.
 
 Walking a JSON value of unknown depth is per-row logic with no built-in
-expression, so it is a small Python helper run by ``mapInPandas`` (Arrow
-batches, one call per batch, never per row); Spark then counts the emitted
-``(component, path, json_type)`` facts with an ordinary aggregation.
+expression, so it is a small Python helper run by ``mapInPandas``.  Each Arrow
+batch is reduced to counts before anything is shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FACTS_SCHEMA = "component string, line string, path string, json_type string"
+INTEGER = re.compile(r"-?[0-9]+")
 
 
 def json_type_name(value) -> str:
@@ -33,41 +33,51 @@ def json_type_name(value) -> str:
     return "object"
 
 
-def path_types(doc: dict) -> set[tuple[str, str]]:
-    """Distinct ``(path, type)`` of every member reached from the top object;
-    array elements share the step ``[]``."""
-    found: set[tuple[str, str]] = set()
-    stack = [(f"{name}", value) for name, value in doc.items()]
+def members(doc) -> Iterator[tuple[str, object]]:
+    """``(path, value)`` of every value below the top object; array elements
+    share the step ``[]``.  A document that is not an object has none."""
+    stack = list(doc.items()) if isinstance(doc, dict) else []
     while stack:
         path, value = stack.pop()
-        found.add((path, json_type_name(value)))
+        yield path, value
         if isinstance(value, dict):
             stack.extend((f"{path}.{name}", child) for name, child in value.items())
         elif isinstance(value, list):
             stack.extend((f"{path}[]", child) for child in value)
-    return found
-
-
-def _facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for component, line, text in zip(batch["component"], batch["line"], batch["json"],
-                                          strict=True):
-            try:
-                doc = json.loads(text)
-            except ValueError:
-                continue
-            if isinstance(doc, dict):
-                rows.extend((component, line, p, t) for p, t in path_types(doc))
-        yield pd.DataFrame(rows, columns=["component", "line", "path", "json_type"])
-
-
-def path_profile(lines: DataFrame) -> DataFrame:
-    """``(component, path, json_type, rows)`` over lines with object payloads.
-
-    ``lines`` has ``component``, ``line`` (a line identity) and ``json``.  Facts
-    are made distinct per line identity, so exact repeats of a line count once
-    without shuffling payload text."""
-    facts = lines.mapInPandas(_facts, FACTS_SCHEMA).distinct()
-    return (facts.groupBy("component", "path", "json_type")
-            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def path_types(doc) -> set[tuple[str, str]]:
+    """Distinct ``(path, json_type)`` of a document."""
+    return {(path, json_type_name(value)) for path, value in members(doc)}
+
+
+def references(doc) -> Iterator[tuple[str, str]]:
+    """``(path, integer)`` of every reference to an entity: the value of a member
+    named ``...Hash``, or an element of an array named ``...Hashes``."""
+    for path, value in members(doc):
+        if path.endswith(("Hash", "Hashes[]")) and not isinstance(value, (bool, float)):
+            if isinstance(value, int) or isinstance(value, str) and INTEGER.fullmatch(value):
+                yield path, str(value)
+
+
+def count_facts(docs: DataFrame, keys: Sequence[str],
+                facts: Callable[[object], Iterable[tuple[str, str]]],
+                names: Sequence[str], count: str) -> DataFrame:
+    """How often each fact occurs, per ``keys``.
+
+    ``docs`` has the key columns and ``json`` (valid JSON text).  ``facts`` gives
+    the pairs found in one document, which become the columns ``names``.
+    """
+    columns = [*keys, *names, count]
+    types = [docs.schema[k].dataType.simpleString() for k in keys] + ["string", "string", "bigint"]
+
+    def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: Counter = Counter()
+            for *key, text in batch.itertuples(index=False, name=None):
+                found.update((*key, *fact) for fact in facts(json.loads(text)))
+            yield pd.DataFrame([(*fact, n) for fact, n in found.items()], columns=columns)
+
+    partial = docs.select(*keys, "json").mapInPandas(
+        count_batches, ", ".join(f"{c} {t}" for c, t in zip(columns, types, strict=True)))
+    return partial.groupBy(*keys, *names).agg(F.sum(count).alias(count))

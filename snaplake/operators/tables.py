@@ -120,6 +120,8 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     spark = df.sparkSession
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{version}"
+    if partition_by:  # a few files for each partition value, more where it is large
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

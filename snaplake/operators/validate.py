@@ -30,6 +30,17 @@ def duplicated_keys(lines: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
             .where(F.col("count") > 1).select(*key, F.lit(True).alias("_dup")))
 
 
+def flag_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Left-join ``keys`` (one row per flagged entity key) onto lines.
+
+    A line without an id matches nothing, and its part of the join key is a hash
+    of its position, so such lines spread over all partitions."""
+    spread = F.when(F.col("id").isNull(), F.xxhash64("source_file", "line_no")).otherwise(F.lit(0))
+    return (lines.withColumn("_spread", spread)
+            .join(keys.withColumn("_spread", F.lit(0).cast("bigint")), [*KEY, "_spread"], "left")
+            .drop("_spread"))
+
+
 def explode_reasons(df: DataFrame, keep: Sequence[str], reasons: Sequence[Column],
                     name: str = "reason") -> DataFrame:
     """One row per non-NULL entry of ``reasons`` (each a label or NULL)."""
@@ -40,12 +51,13 @@ def raw_violations(lines: DataFrame) -> DataFrame:
     """Lines that break the raw rules: NULL id, a key shared with another line
     of the same component snapshot, or json that is present but not valid."""
     keep = ["source_file", "line_no", "component", "snapshot_id", "id"]
-    flagged = (lines.select(*keep, "json")
-               .join(duplicated_keys(lines.select(*KEY)), KEY, "left"))
+    malformed = F.col("json").isNotNull() & ~is_valid_json("json")
+    flagged = flag_keys(lines.select(*keep, malformed.alias("_malformed")),
+                        duplicated_keys(lines.select(*KEY)))
     reasons = [
         F.when(F.col("id").isNull(), F.lit(NULL_ID)),
         F.when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit(DUPLICATE_ID)),
-        F.when(F.col("json").isNotNull() & ~is_valid_json("json"), F.lit(MALFORMED_JSON)),
+        F.when(F.col("_malformed"), F.lit(MALFORMED_JSON)),
     ]
     return explode_reasons(flagged, keep, reasons)
 

@@ -16,7 +16,9 @@ from snaplake.operators.compare import (
     ADDED, CHANGED, REMOVED, UNCHANGED, pair_states, tag_pairs,
 )
 from snaplake.session import prepare
-from snaplake.sources.staged import RAW_ROWS_SQL, load_raw, staged_lines
+from snaplake.sources.staged import (
+    RAW_COLUMNS, RAW_ROWS_SQL, load_raw, raw_fingerprints, staged_lines,
+)
 
 
 def consecutive_pairs(lines: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def consecutive_pairs(lines: DataFrame) -> DataFrame:
 def snapshot_diff(spark: SparkSession, base_dir: str, a: int = 3, b: int = 4) -> DataFrame:
     """Entities added, removed or changed between snapshots ``a`` and ``b``."""
     prepare(spark)
-    raw = load_raw(spark, base_dir, snapshots=[a, b])
+    prints = raw_fingerprints(staged_lines(spark, base_dir, *RAW_COLUMNS), [a, b])
     pairs = spark.createDataFrame([(a, b)], "from_snapshot bigint, to_snapshot bigint")
-    return (pair_states(raw, pairs).where(F.col("change") != UNCHANGED)
+    return (pair_states(prints, pairs).where(F.col("change") != UNCHANGED)
             .select("component", "id", "change"))
 
 
@@ -41,7 +43,7 @@ def snapshot_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     changed and unchanged."""
     prepare(spark)
     pairs = consecutive_pairs(staged_lines(spark, base_dir, "snapshot_id"))
-    states = pair_states(load_raw(spark, base_dir), pairs)
+    states = pair_states(raw_fingerprints(staged_lines(spark, base_dir, *RAW_COLUMNS)), pairs)
 
     def count_of(state: str):
         return F.count(F.when(F.col("change") == state, 1)).alias(state)
@@ -86,12 +88,15 @@ def entity_history(spark: SparkSession, base_dir: str, first: int = 1, last: int
                     (F.col("valid_to") == F.lit(newest)).alias("is_current")))
 
 
-def approx_distinct_entities(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per component snapshot."""
+def approx_distinct_entities(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ids per component snapshot.  The sketch
+    counts small sets almost exactly; its relative error is about 0.8 % on large
+    ones at the default size of ``2 ** lg_k`` registers."""
     prepare(spark)
     lines = staged_lines(spark, base_dir, "component", "snapshot_id", "id")
     return (lines.groupBy("component", "snapshot_id")
-            .agg(F.approx_count_distinct("id", rsd).alias("approx_ids")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)), F.lit(0))
+                 .alias("approx_ids")))
 
 
 def approx_payload_size_quantiles(spark: SparkSession, base_dir: str,

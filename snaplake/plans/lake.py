@@ -1,18 +1,17 @@
 """Raw lake jobs: staging landed files, the staging CSV round trip, canonical
-JSON, raw table names, payload profiling and the all-or-nothing lake rebuild.
+JSON, raw table names, and the raw lake with its load report and differences.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.json import canonical, is_valid_json, utf8_length
 from snaplake.functions.names import snake_case
-from snaplake.operators.profile import path_profile
-from snaplake.operators.tables import publish, read_if_exists
-from snaplake.operators.validate import is_json_object_text
+from snaplake.operators.compare import UNCHANGED, pair_states
+from snaplake.operators.tables import publish, read_if_exists, read_table
+from snaplake.operators.validate import flag_keys
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import explode_members, inspect, landed_files
 from snaplake.sources.staged import ENTITY_KEY, accept, parsed_lines, staged_lines
@@ -20,6 +19,10 @@ from snaplake.sources.staging_csv import publish_staging_csv, read_staging_csv,
 from snaplake.sources.tables import LOAD_LISTS, read
 
 
+LOAD_COLUMNS = ["source_file", "line_no", "component", "snapshot_id", "id", "json"]
+RAW_LAKE_COLUMNS = ["component", "snapshot_id", "id", "v"]
+
+
 def raw_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each staged component name with its raw table name."""
     prepare(spark)
@@ -35,18 +38,6 @@ def json_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("json_norm").isNotNull()))
 
 
-def payload_path_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Field paths of the payloads per component, with how many lines carry
-    each JSON type at each path."""
-    prepare(spark)
-    lines = staged_lines(spark, base_dir, "component", "source_file", "line_no", "json")
-    candidates = (lines.where(F.col("json").isNotNull() & is_json_object_text(F.col("json")))
-                  .select("component",
-                          F.concat_ws("\n", "source_file", F.col("line_no").cast("string"))
-                          .alias("line"), "json"))
-    return path_profile(candidates)
-
-
 def file_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: parse status, distinct member names, repeated names and
     whether ``byte_size`` agrees with the body's UTF-8 length.
@@ -63,7 +54,8 @@ def file_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
                    .groupBy("file_name")
                    .agg(F.count(F.lit(1)).alias("_entries"),
                         F.count(F.when(F.col("count") > 1, 1)).alias("_repeated")))
-    report = files.select("file_name", "component", "status", "byte_size", "body").join(
+    size_ok = F.when(F.col("byte_size").isNotNull(), F.col("byte_size") == utf8_length("body"))
+    report = files.select("file_name", "component", "status", size_ok.alias("size_ok")).join(
         name_counts, "file_name", "left")
     return report.select(
         "file_name", "component", "status",
@@ -71,8 +63,7 @@ def file_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .cast("bigint").alias("entries"),
         F.when(F.col("status") != "invalid", F.coalesce("_repeated", F.lit(0)))
         .cast("bigint").alias("repeated_names"),
-        F.when(F.col("byte_size").isNotNull(),
-               F.col("byte_size") == utf8_length("body")).alias("size_ok"))
+        "size_ok")
 
 
 def quarantine_reason():
@@ -95,23 +86,18 @@ def stage_files(files: DataFrame, workspace: str, components: list[str] | None =
     files with a reason, each as a new version: a rerun replaces what readers
     see and never appends.  Returns the staged lines as written.
     """
-    # Both outputs come from the inspected files, kept (memory, then disk) so
-    # each body is parsed once; a lost block is recomputed from the inputs.
-    checked = inspect(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = checked.where(F.col("status") == "invalid")
-        publish(bad.select("file_name", "component", "snapshot_id", quarantine_reason()
-                           .alias("reason")), f"{workspace}/quarantine/component_files")
-        staged = explode_members(checked, keep=("file_name", "component")).select(
-            "file_name", "component", "id", F.to_json("v").alias("json"))
-        before = read_if_exists(files.sparkSession, f"{workspace}/staging/entity_lines")
-        if components is not None:
-            staged = staged.where(F.col("component").isin(components))
-            if before is not None:
-                staged = staged.unionByName(before.where(~F.col("component").isin(components)))
-        lines = publish(staged, f"{workspace}/staging/entity_lines")
-    finally:
-        checked.unpersist()
+    checked = inspect(files)
+    bad = checked.where(F.col("status") == "invalid")
+    publish(bad.select("file_name", "component", quarantine_reason().alias("reason")),
+            f"{workspace}/quarantine/component_files")
+    staged = explode_members(checked, keep=("file_name", "component")).select(
+        "file_name", "component", "id", F.to_json("v").alias("json"))
+    before = read_if_exists(files.sparkSession, f"{workspace}/staging/entity_lines")
+    if components is not None:
+        staged = staged.where(F.col("component").isin(components))
+        if before is not None:
+            staged = staged.unionByName(before.where(~F.col("component").isin(components)))
+    lines = publish(staged, f"{workspace}/staging/entity_lines")
     publish_staging_csv(lines, f"{workspace}/staging/csv")
     return lines
 
@@ -145,74 +131,98 @@ def listed_components(spark: SparkSession, base_dir: str, list_id: int) -> DataF
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Lines kept out of the raw tables, with the reason.  ``parsed`` comes from
-    ``parsed_lines``, so no payload is parsed again here."""
-    keep = ["source_file", "line_no", "component", "snapshot_id", "id"]
-    valid = F.col("v").isNotNull()
-    conflicts = (parsed.where(F.col("id").isNotNull() & valid)
-                 .groupBy(*ENTITY_KEY)
-                 .agg(F.min("_h1").alias("_l1"), F.max("_h1").alias("_u1"),
-                      F.min("_h2").alias("_l2"), F.max("_h2").alias("_u2"))
-                 .where((F.col("_l1") != F.col("_u1")) | (F.col("_l2") != F.col("_u2")))
-                 .select(*ENTITY_KEY, F.lit(True).alias("_conflict")))
-    flagged = parsed.select(*keep, "json", "v").join(conflicts, ENTITY_KEY, "left")
-    reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
-              .when(F.col("json").isNull(), F.lit("null_json"))
-              .when(~valid, F.lit("malformed_json"))
-              .when(F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("conflicting_payload")))
-    return flagged.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, lake: str,
-                 quarantine: str) -> DataFrame:
-    """Publish the raw lake of one snapshot for the listed components, all or
-    nothing.
+    """Lines kept out of the raw tables, with the reason and how many copies of the
+    line it holds for.  Of lines with one id and equal payloads one is loaded and the
+    others are ``repeated``.  Only keys, flags and hashes are shuffled."""
+    keep = ["source_file", "line_no", *ENTITY_KEY]
+    here = F.struct("source_file", "line_no")
+    problem = (F.when(F.col("id").isNull(), F.lit("null_id"))
+               .when(F.col("json").isNull(), F.lit("null_json"))
+               .when(F.col("v").isNull(), F.lit("malformed_json")))
+    slim = parsed.select(*keep, problem.alias("_problem"), "_h1", "_h2")
+    differ = (F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))
+    shared = (slim.where(F.col("_problem").isNull()).groupBy(*ENTITY_KEY)
+              .agg(F.count(F.lit(1)).alias("_n"), differ.alias("_conflict"), F.min(here).alias("_kept"))
+              .where(F.col("_n") > 1).drop("_n"))
+    lines = flag_keys(slim.groupBy(*keep, "_problem").agg(F.count(F.lit(1)).alias("_copies")), shared)
+    reason = F.coalesce("_problem", F.when(F.col("_conflict"), F.lit("conflicting_payload"))
+                        .when(F.col("_conflict").isNotNull(), F.lit("repeated")))
+    loaded = (F.col("reason") == "repeated") & here.eqNullSafe(F.col("_kept"))
+    return (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(*keep, "reason", (F.col("_copies") - loaded.cast("bigint")).alias("lines"))
+            .where(F.col("lines") > 0))
+
+
+def publish_lake(lines: DataFrame, workspace: str) -> DataFrame:
+    """Publish the raw tables of staged lines, then the lines that they leave out
+    and a report that accounts for every line.
+
+    All raw tables are one table partitioned by ``table_name``, published with one
+    version-log entry: readers see all the new raw tables at once, or none of them.
+    Payloads are stored parsed (VARIANT), so jobs on the lake don't parse again.
+    The lines are read and parsed once for the tables and once for the quarantine,
+    which is cheaper than keeping all parsed payloads on the executors.
+    """
+    parsed = parsed_lines(lines)
+    named = snake_case(F.col("component")).alias("table_name")
+    published = publish(accept(parsed).select(named, *RAW_LAKE_COLUMNS), f"{workspace}/datalake/raw",
+                        ["table_name"])
+    rejected = publish(rejected_lines(parsed), f"{workspace}/quarantine/raw")
+    publish(load_report(lines, published, rejected), f"{workspace}/reports/raw")
+    return published
+
+
+def load_report(lines: DataFrame, published: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per raw table: its staged lines, the rows loaded, and the lines left out by reason."""
+    named = snake_case(F.col("component")).alias("table_name")
+    counts = (lines.groupBy(named).agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("lines"))
+              .unionByName(published.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+                           .withColumn("kind", F.lit("loaded")))
+              .unionByName(rejected.select(named, F.col("lines").alias("n"), F.col("reason").alias("kind"))))
+
+    def total(name: str, *kinds: str):
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("n")).otherwise(0)).alias(name)
+
+    return counts.groupBy("table_name").agg(
+        total("lines", "lines"), total("loaded", "loaded"), total("null_id", "null_id"),
+        total("bad_json", "null_json", "malformed_json"), total("conflicting", "conflicting_payload"),
+        total("repeated", "repeated"))
+
+
+def rebuild_lake(lines: DataFrame, components: DataFrame, snapshot: int, workspace: str) -> DataFrame:
+    """Publish the raw lake of one snapshot for the listed components, all or nothing.
 
     An empty list of components publishes nothing: the lake stays as it is.
     Fails before writing anything when a listed component has no staged lines
-    in the snapshot, so the previous lake stays current.  Otherwise the raw rows
-    of every listed component are written as one table partitioned by
-    component (its raw table, named by ``table_name``) and published with one
-    version-log entry: readers see all the new raw tables at once, or none of
-    them.  Payloads are stored parsed (VARIANT), with the component name, so
-    jobs reading the lake neither parse documents again nor need the name
-    mapping reversed.  Once the lake is published, the lines it rejected are
-    published to the quarantine table with their reason.
+    in the snapshot, so the previous lake stays current.
     """
     if components.isEmpty():
-        current = read_if_exists(lines.sparkSession, lake)
+        current = read_if_exists(lines.sparkSession, f"{workspace}/datalake/raw")
         if current is not None:
             return current
         return accept(parsed_lines(lines.where(F.lit(False)))).select(
-            snake_case(F.col("component")).alias("table_name"), "component", "snapshot_id", "id", "v")
-    scoped = lines.where(F.col("snapshot_id") == snapshot).join(
-        F.broadcast(components), "component", "left_semi")
+            snake_case(F.col("component")).alias("table_name"), *RAW_LAKE_COLUMNS)
+    scoped = lines.where(F.col("snapshot_id") == snapshot).join(components, "component", "left_semi")
     staged = scoped.select("component").distinct()
     missing = [r["component"] for r in
                components.join(staged, "component", "left_anti").collect()]
     if missing:
         raise ValueError(f"snapshot {snapshot} has no staged lines for: {sorted(missing)}")
-    # The lake and its quarantine both come from the parsed lines, kept (memory,
-    # then disk) so each payload is parsed once; a lost block is recomputed.
-    parsed = parsed_lines(scoped).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = accept(parsed).select(snake_case(F.col("component")).alias("table_name"),
-                                       "component", "snapshot_id", "id", "v")
-        published = publish(tables, lake, ["component"])
-        publish(rejected_lines(parsed), quarantine)
-    finally:
-        parsed.unpersist()
-    return published
+    return publish_lake(scoped, workspace)
+
+
+def raw_table(lake: DataFrame, table_name: str) -> DataFrame:
+    """One raw table of a published lake; only its own files are read."""
+    return lake.where(F.col("table_name") == table_name).drop("table_name")
 
 
 def raw_from_lake(lake: DataFrame, components=None) -> DataFrame:
     """Raw rows ``(component, snapshot_id, id, v)`` from a published lake, for
-    the typed-table jobs.  Payloads are stored parsed (VARIANT), so reading a
-    few fields does not parse whole documents again; the lake is partitioned
-    by component, so each component filter prunes to that component's files."""
+    the typed-table jobs.  Only the files of the chosen components are read."""
     if components is not None:
-        lake = lake.where(F.col("component").isin(list(components)))
-    return lake.select("component", "snapshot_id", "id", "v")
+        lake = lake.where(F.col("table_name").isin([snake_case(F.lit(c)) for c in components])
+                          & F.col("component").isin(list(components)))
+    return lake.select(*RAW_LAKE_COLUMNS)
 
 
 def load_raw_lake(spark: SparkSession, base_dir: str, list_id: int = 1, snapshot: int = 4,
@@ -221,13 +231,40 @@ def load_raw_lake(spark: SparkSession, base_dir: str, list_id: int = 1, snapshot
     not exist leaves the lake as it is."""
     prepare(spark)
     workspace = workspace or new_workspace(spark, "load_raw_lake")
-    lines = staged_lines(spark, base_dir, "source_file", "line_no", "component", "snapshot_id",
-                         "id", "json")
-    published = rebuild_lake(lines, listed_components(spark, base_dir, list_id), snapshot,
-                             f"{workspace}/datalake/raw", f"{workspace}/quarantine/raw")
+    published = rebuild_lake(staged_lines(spark, base_dir, *LOAD_COLUMNS),
+                             listed_components(spark, base_dir, list_id), snapshot, workspace)
     return published.select("table_name", "id", F.to_json("v").alias("json"))
 
 
+def raw_lake_load_report(spark: SparkSession, base_dir: str, snapshot: int = 4,
+                         workspace: str | None = None) -> DataFrame:
+    """Load all staged lines of a snapshot into the raw lake and account for each of
+    them: loaded, or left out for a reason."""
+    prepare(spark)
+    workspace = workspace or new_workspace(spark, "raw_lake_load_report")
+    publish_lake(staged_lines(spark, base_dir, *LOAD_COLUMNS)
+                 .where(F.col("snapshot_id") == snapshot), workspace)
+    return read_table(spark, f"{workspace}/reports/raw")
+
+
+def raw_lake_diff(spark: SparkSession, base_dir: str, a: int = 3, b: int = 4,
+                  workspace: str | None = None) -> DataFrame:
+    """Publish the raw lake from snapshot ``a``, then from ``b``, and list the ids
+    that were added, removed or changed between the two published versions."""
+    prepare(spark)
+    workspace = workspace or new_workspace(spark, "raw_lake_diff")
+    lines = staged_lines(spark, base_dir, *LOAD_COLUMNS)
+    versions = [publish_lake(lines.where(F.col("snapshot_id") == s), workspace) for s in (a, b)]
+    payload = F.to_json("v")
+    before, after = (version.select(
+        F.col("table_name").alias("component"), F.lit(i).cast("bigint").alias("snapshot_id"), "id",
+        F.xxhash64(payload).alias("_f1"), F.hash(payload).alias("_f2"))
+        for i, version in enumerate(versions))
+    pairs = spark.createDataFrame([(0, 1)], "from_snapshot bigint, to_snapshot bigint")
+    return (pair_states(before.unionByName(after), pairs).where(F.col("change") != UNCHANGED)
+            .select(F.col("component").alias("table_name"), "id", "change"))
+
+
 # DuckDB SQL: component names and their raw table names.
 RAW_TABLE_NAMES_SQL = """
 SELECT DISTINCT component,

@@ -3,6 +3,9 @@ change, what is still to be fetched, and per-URL download status."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import INVALID, inspect, landed_files
 from snaplake.sources.ledger import (
-    LEDGER_COLUMNS, fetch_ledger, pending, record_fetches, status_aggregates,
+    LEDGER_COLUMNS, OK_STATUS, fetch_ledger, pending, record_fetches, status_aggregates,
 )
 from snaplake.sources.manifests import entries, locale_paths, manifest_docs
 
@@ -76,6 +79,45 @@ def ledger_last_success(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("bytes").cast("bigint").alias("bytes")))
 
 
+def redundant_downloads(spark: SparkSession, base_dir: str, ttl_seconds: int = 3600) -> DataFrame:
+    """Per URL: its successful downloads, and how many of them (with their bytes)
+    came while an earlier one was still fresh.
+
+    A download is needed when the last needed one is ``ttl_seconds`` old, so each
+    decision depends on the one before.  Downloads are first reduced to one row per
+    URL and moment; a pass over the sorted rows then keeps a single time as its
+    state.  A download without a time counts, but never as redundant.
+    """
+    prepare(spark)
+    moments = (fetch_ledger(spark, base_dir, *LEDGER_COLUMNS).where(F.col("status_code") == OK_STATUS)
+               .distinct().groupBy("url", F.unix_micros("ingested_at").alias("at"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("byte_size", F.lit(0))).alias("total"),
+                    F.coalesce(F.max("byte_size"), F.lit(0)).alias("largest")))
+    timed = moments.where(F.col("at").isNotNull())
+    ttl = ttl_seconds * 1_000_000
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        url, needed_at = None, None
+        for batch in batches:
+            needed = []
+            for row_url, at in zip(batch["url"], batch["at"], strict=True):
+                first = needed_at is None or row_url != url or at - needed_at >= ttl
+                if first:
+                    url, needed_at = row_url, at
+                needed.append(first)
+            yield pd.DataFrame({
+                "url": batch["url"], "downloads": batch["n"], "redundant": batch["n"] - needed,
+                "redundant_bytes": batch["total"] - batch["largest"].where(needed, 0)})
+
+    judged = (timed.repartition("url").sortWithinPartitions("url", "at").mapInPandas(
+        judge, "url string, downloads bigint, redundant bigint, redundant_bytes bigint"))
+    untimed = moments.where(F.col("at").isNull()).select(
+        "url", F.col("n").alias("downloads"), F.lit(0).cast("bigint").alias("redundant"),
+        F.lit(0).cast("bigint").alias("redundant_bytes"))
+    return judged.unionByName(untimed).groupBy("url").agg(
+        *[F.sum(c).alias(c) for c in ("downloads", "redundant", "redundant_bytes")])
+
+
 def known_ledger(spark: SparkSession, base_dir: str, ledger_path: str) -> DataFrame:
     """The input fetch ledger plus the rows this workspace has appended."""
     ledger = fetch_ledger(spark, base_dir, *LEDGER_COLUMNS)

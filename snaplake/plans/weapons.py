@@ -28,7 +28,7 @@ from snaplake.operators.tables import create_if_absent
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import load_members
 from snaplake.sources.staged import (
-    DAMAGE_TYPE, EQUIPMENT_SLOT, ITEM, RAW_ROWS_SQL, load_raw,
+    DAMAGE_TYPE, EQUIPMENT_SLOT, ITEM, RAW_ROWS_SQL, STAT, load_raw,
 )
 
 WEAPON_ITEM_TYPE = 3
@@ -36,6 +36,12 @@ WEAPON_ITEM_TYPE = 3
 # Ammo type codes and their labels.
 AMMO_LABELS = {1: "Primary", 2: "Special", 3: "Power"}
 
+# Top-level payload members that the weapon catalog reads.
+CATALOG_MEMBERS = [
+    "hash", "itemType", "displayProperties", "traitIds", "itemTypeDisplayName", "inventory",
+    "equippingBlock", "defaultDamageTypeHash", "flavorText", "screenshot", "transparentIconPath",
+]
+
 # Output columns of the weapon table, in order.  "weaopon_flavor_text" keeps the
 # spelling of the established table so existing readers keep working.
 WEAPON_COLUMNS = [
@@ -184,7 +190,8 @@ def catalog_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def catalog_raw(spark: SparkSession, base_dir: str, snapshots=None) -> DataFrame:
-    return load_raw(spark, base_dir, [ITEM, DAMAGE_TYPE, EQUIPMENT_SLOT], snapshots)
+    return load_raw(spark, base_dir, [ITEM, DAMAGE_TYPE, EQUIPMENT_SLOT], snapshots,
+                    CATALOG_MEMBERS)
 
 
 def weapon_catalog(spark: SparkSession, base_dir: str, snapshot: int = 4,
@@ -315,7 +322,8 @@ def damage_type_weapon_counts(spark: SparkSession, base_dir: str, snapshot: int
     """Every damage type of a snapshot with the number of weapons whose default
     damage type it is (0 when none); slots play no part."""
     prepare(spark)
-    raw = load_raw(spark, base_dir, [ITEM, DAMAGE_TYPE], [snapshot])
+    raw = load_raw(spark, base_dir, [ITEM, DAMAGE_TYPE], [snapshot],
+                   ["hash", "itemType", "defaultDamageTypeHash", "displayProperties"])
     v = F.col("v")
     weapons = (raw.where(F.col("component") == ITEM)
                .where(is_weapon(v))
@@ -333,7 +341,7 @@ def item_release_versions(spark: SparkSession, base_dir: str, snapshot: int = 4)
     ``traitIds`` is not an array are reported (``traits_ok`` false), not failed."""
     prepare(spark)
     v = F.col("v")
-    items = load_raw(spark, base_dir, [ITEM], [snapshot])
+    items = load_raw(spark, base_dir, [ITEM], [snapshot], ["hash", "itemType", "traitIds"])
     arr = trait_array(v)
     return items.select(
         lenient(v, "$.hash", "bigint").alias("item_id"),
@@ -344,6 +352,45 @@ def item_release_versions(spark: SparkSession, base_dir: str, snapshot: int = 4)
         traits_ok(v).alias("traits_ok"))
 
 
+def weapon_stats(spark: SparkSession, base_dir: str, snapshot: int = 4) -> DataFrame:
+    """The stat sheet of every weapon of a snapshot: one row per element of its
+    ``investmentStats``, with the stat's name (NULL for an unknown stat)."""
+    prepare(spark)
+    raw = load_raw(spark, base_dir, [ITEM, STAT], [snapshot],
+                   ["hash", "itemType", "displayProperties", "investmentStats"])
+    v, stat = F.col("v"), F.col("_stat")
+    sheets = (raw.where((F.col("component") == ITEM) & is_weapon(v))
+              .select(lenient(v, "$.hash", "bigint").alias("weapon_id"),
+                      text(v, "$.displayProperties.name").alias("weapon_name"),
+                      F.explode(F.try_variant_get(v, "$.investmentStats", "array<variant>"))
+                      .alias("_stat"))
+              .select("weapon_id", "weapon_name",
+                      lenient(stat, "$.statTypeHash", "bigint").alias("stat_type_id"),
+                      lenient(stat, "$.value", "bigint").alias("value")))
+    names = (raw.where(F.col("component") == STAT)
+             .select(lenient(v, "$.hash", "bigint").alias("_stat_id"),
+                     text(v, "$.displayProperties.name").alias("stat_type_name")))
+    return enrich(sheets, names, ["stat_type_id"], ["_stat_id"], "left").select(
+        "weapon_id", "weapon_name", "stat_type_id", "stat_type_name", "value")
+
+
+# DuckDB SQL: the stats of every weapon of snapshot 4.
+WEAPON_STATS_SQL = RAW_ROWS_SQL + """,
+w AS (SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS weapon_id,
+             json_extract_string(json, '$.displayProperties.name') AS weapon_name,
+             unnest(CASE WHEN json_type(json, '$.investmentStats') = 'ARRAY'
+                         THEN json_extract(json, '$.investmentStats[*]') END) AS e
+      FROM raw WHERE component = 'InventoryItemDefinition' AND snapshot_id = 4
+        AND TRY_CAST(json_extract_string(json, '$.itemType') AS INTEGER) = 3),
+s AS (SELECT TRY_CAST(json_extract_string(json, '$.hash') AS BIGINT) AS k,
+             json_extract_string(json, '$.displayProperties.name') AS stat_type_name
+      FROM raw WHERE component = 'StatDefinition' AND snapshot_id = 4)
+SELECT w.weapon_id, w.weapon_name,
+       TRY_CAST(json_extract_string(e, '$.statTypeHash') AS BIGINT) AS stat_type_id,
+       s.stat_type_name, TRY_CAST(json_extract_string(e, '$.value') AS BIGINT) AS value
+FROM w LEFT JOIN s ON s.k = TRY_CAST(json_extract_string(e, '$.statTypeHash') AS BIGINT)
+"""
+
 # DuckDB SQL: weapons of snapshot 4 per release version, type and damage type.
 WEAPONS_BY_RELEASE_SQL = (
     "SELECT version, version_type, damage_type_name, count(*) AS weapons FROM ("

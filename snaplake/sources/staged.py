@@ -5,7 +5,7 @@ snapshot_id, id, json)`` plus where and when it was staged.  The raw tables
 accept a line when
 
 * its id is not NULL, its json is not NULL and is valid JSON,
-* exact repeats of a line count once, and
+* repeats count once, payloads being compared as parsed JSON, and
 * its id carries one payload only: an id with two different payloads within a
   component snapshot is left out entirely (it would break the key).
 
@@ -13,11 +13,11 @@ accept a line when
 snapshot_id, id)``.  Each line is parsed once, into a VARIANT that the
 aggregation carries, so later steps read fields without parsing again and
 filters on payload fields cannot be pushed below it (which would parse again).
-Two payloads of one id are told apart by two independent hashes of the JSON
-text (96 bits in all), so the shuffle carries one payload per group and map
-task, plus four longs, never two copies of the text.  Map-side partial
-aggregation collapses exact repeats before the shuffle, so a group of copies
-costs one row per task.
+Two payloads of one id are told apart by two independent hashes of their
+canonical text (96 bits in all), so the shuffle carries one payload per group and
+map task, plus four numbers, never two copies of the text.  Jobs that read a few
+members only shuffle these.  Map-side partial aggregation collapses repeats before
+the shuffle, so a group of copies costs one row per task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import parse
+from snaplake.functions.json import only_members, parse
 from snaplake.sources.tables import ENTITY_ROWS, read
 
 ENTITY_KEY = ["component", "snapshot_id", "id"]
@@ -74,9 +74,10 @@ def select_scope(lines: DataFrame,
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with their payload parsed once: adds ``v`` (VARIANT, NULL when the
     json is NULL or invalid) and ``_h1``/``_h2``, two independent hashes of
-    the json text."""
-    return lines.select("*", parse("json").alias("v"),
-                        F.xxhash64("json").alias("_h1"), F.hash("json").alias("_h2"))
+    the canonical payload."""
+    canonical = F.to_json("v")
+    return lines.select("*", parse("json").alias("v")).select(
+        "*", F.xxhash64(canonical).alias("_h1"), F.hash(canonical).alias("_h2"))
 
 
 PARTIAL_COLUMNS = ["v", "_h1_lo", "_h1_hi", "_h2_lo", "_h2_hi"]
@@ -128,12 +129,31 @@ def accept(parsed: DataFrame) -> DataFrame:
 
 def raw_rows(lines: DataFrame,
              components: Iterable[str] | None = None,
-             snapshots: Iterable[int] | None = None) -> DataFrame:
+             snapshots: Iterable[int] | None = None,
+             members: Iterable[str] | None = None) -> DataFrame:
     """One row per accepted entity: ``(component, snapshot_id, id, v)`` where
-    ``v`` is the parsed payload (VARIANT)."""
+    ``v`` is the parsed payload (VARIANT).
+
+    With ``members``, ``v`` holds only these top-level members of the payload, so
+    the rest of it is not shuffled; what is accepted stays the same."""
     scoped = (select_scope(lines.select(*RAW_COLUMNS), components, snapshots)
               .where(F.col("id").isNotNull() & F.col("json").isNotNull()))
-    return accept(parsed_lines(scoped))
+    parsed = parsed_lines(scoped)
+    if members is not None:
+        parsed = parsed.withColumn("v", only_members(F.col("v"), members))
+    return accept(parsed)
+
+
+def raw_fingerprints(lines: DataFrame, snapshots: Iterable[int] | None = None) -> DataFrame:
+    """The accepted entities as ``(component, snapshot_id, id, _f1, _f2)``: two
+    hashes of the canonical payload.  Only keys and hashes are shuffled."""
+    parsed = parsed_lines(select_scope(lines.select(*RAW_COLUMNS), None, snapshots)
+                          .where(F.col("id").isNotNull() & F.col("json").isNotNull()))
+    return (parsed.where(F.col("v").isNotNull()).groupBy(*ENTITY_KEY).agg(
+                F.min("_h1").alias("_f1"), F.max("_h1").alias("_h1_hi"),
+                F.min("_h2").alias("_f2"), F.max("_h2").alias("_h2_hi"))
+            .where((F.col("_f1") == F.col("_h1_hi")) & (F.col("_f2") == F.col("_h2_hi")))
+            .select(*ENTITY_KEY, "_f1", "_f2"))
 
 
 def raw_json(raw: DataFrame) -> DataFrame:
@@ -143,6 +163,7 @@ def raw_json(raw: DataFrame) -> DataFrame:
 
 def load_raw(spark: SparkSession, base_dir: str,
              components: Iterable[str] | None = None,
-             snapshots: Iterable[int] | None = None) -> DataFrame:
+             snapshots: Iterable[int] | None = None,
+             members: Iterable[str] | None = None) -> DataFrame:
     """``raw_rows`` over the staged lines under ``base_dir``."""
-    return raw_rows(staged_lines(spark, base_dir, *RAW_COLUMNS), components, snapshots)
+    return raw_rows(staged_lines(spark, base_dir, *RAW_COLUMNS), components, snapshots, members)

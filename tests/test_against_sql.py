@@ -14,6 +14,7 @@ CASES = [
     (weapons.weapon_catalog_all_snapshots, weapons.WEAPON_CATALOG_ALL_SNAPSHOTS_SQL),
     (weapons.dangling_item_refs, weapons.DANGLING_ITEM_REFS_SQL),
     (weapons.weapon_release_timeline, weapons.WEAPON_RELEASE_TIMELINE_SQL),
+    (weapons.weapon_stats, weapons.WEAPON_STATS_SQL),
     (weapons.weapons_by_release, weapons.WEAPONS_BY_RELEASE_SQL),
     (weapons.damage_type_weapon_counts, weapons.DAMAGE_TYPE_WEAPON_COUNTS_SQL),
     (weapons.item_release_versions, weapons.ITEM_RELEASE_VERSIONS_SQL),

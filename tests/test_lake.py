@@ -161,28 +161,6 @@ def test_approximate_reports_within_bounds(spark, data_dir):
         assert abs(r.jaccard - len(a & b) / len(a | b)) <= 0.05
 
 
-def test_payload_path_profile_matches_brute_force(spark, data_dir):
-    base = f"{data_dir}/sf0.001"
-    seen = {}
-    for r in spark.read.parquet(f"{base}/entity_rows.parquet").collect():
-        if r.json is None:
-            continue
-        try:
-            doc = json.loads(r.json)
-        except ValueError:
-            continue
-        if isinstance(doc, dict):
-            from snaplake.operators.profile import path_types
-            seen[(r.source_file, r.line_no)] = (r.component, path_types(doc))
-    expected = collections.Counter()
-    for component, facts in seen.values():
-        for path, kind in facts:
-            expected[(component, path, kind)] += 1
-    got = {(r.component, r.path, r.json_type): r.rows
-           for r in lake.payload_path_profile(spark, base).collect()}
-    assert got == dict(expected)
-
-
 def test_stage_files_rerun_replaces_staging_csv(spark, data_dir, workspace):
     from snaplake.sources.staging_csv import read_current_staging_csv
     base = f"{data_dir}/sf0.01"
