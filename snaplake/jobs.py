@@ -46,6 +46,7 @@ JOBS = {
     "ledger_last_success": manifests.ledger_last_success,
     "redundant_downloads": manifests.redundant_downloads,
     "incremental_ingest": manifests.incremental_ingest,
+    "incremental_load": manifests.incremental_load,
     "raw_table_names": lake.raw_table_names,
     "json_normalize": lake.json_normalize,
     "payload_path_profile": fields.payload_path_profile,

@@ -3,19 +3,26 @@ change, what is still to be fetched, and per-URL download status."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaplake.operators.tables import publish, read_if_exists, read_table, write_intermediate
+from snaplake.plans.lake import quarantine_reason, stage_files
 from snaplake.session import new_workspace, prepare
-from snaplake.sources.component_files import INVALID, inspect, landed_files
+from snaplake.sources.component_files import INVALID, explode_members, inspect, landed_files
 from snaplake.sources.ledger import (
     LEDGER_COLUMNS, OK_STATUS, fetch_ledger, pending, record_fetches, status_aggregates,
 )
 from snaplake.sources.manifests import entries, locale_paths, manifest_docs
+from snaplake.sources.staged import accept, hashed, load_raw
+
+RAW_SCHEMA = "component string, snapshot_id bigint, id bigint, v variant"
 
 
 def components_of(docs: DataFrame, manifest_id: int, locale: str = "en") -> DataFrame:
@@ -128,47 +135,109 @@ def known_ledger(spark: SparkSession, base_dir: str, ledger_path: str) -> DataFr
     return ledger.unionByName(appended)
 
 
+class PendingLoad:
+    """The components of a manifest that have no fresh download, and their files.
+
+    A component is pending when its URL has no successful fetch in the
+    ``ttl_seconds`` before ``as_of`` (default: the newest time in the ledger).  It can
+    be loaded when it has landed files of the manifest's snapshot and all are good.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, manifest_id: int, workspace: str,
+                 as_of=None, ttl_seconds: int = 3600, locale: str = "en"):
+        self.ledger_path = f"{workspace}/ledger/fetches"
+        ledger = known_ledger(spark, base_dir, self.ledger_path)
+        self.as_of = F.lit(as_of or ledger.agg(F.max("ingested_at")).first()[0]).cast("timestamp")
+        candidates = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
+                                   manifest_id, locale).select("component", "url")
+        # One row per component of the manifest: fixed here, so it cannot change
+        # while the ledger grows.
+        rows = (pending(candidates, ledger, self.as_of, ttl_seconds)
+                .select("component", "url").collect())
+        self.components = spark.createDataFrame(rows, "component string, url string")
+        self.files = landed_files(spark, base_dir).where(
+            (F.col("snapshot_id") == manifest_id)
+            & F.col("component").isin([r["component"] for r in rows]))
+        self.sizes = (inspect(self.files).groupBy("component")
+                      .agg(F.bool_and(F.col("status") != INVALID).alias("good"),
+                           F.sum("byte_size").alias("byte_size")).collect())
+        self.loadable = [r["component"] for r in self.sizes if r["good"]]
+
+    def record(self) -> None:
+        """Append one ledger row per loaded URL.  Called after the load has committed,
+        so a rerun after a stop redoes only what is unfinished."""
+        if self.loadable:
+            sizes = self.components.sparkSession.createDataFrame(
+                [(r["component"], r["byte_size"]) for r in self.sizes if r["good"]],
+                "component string, byte_size bigint")
+            record_fetches(self.components.join(sizes, "component").select(
+                "url", "component", self.as_of.alias("ingested_at"), "byte_size",
+                F.lit(OK_STATUS).alias("status_code")), self.ledger_path)
+
+
 def incremental_ingest(spark: SparkSession, base_dir: str, manifest_id: int = 5,
                        workspace: str | None = None, as_of=None,
                        ttl_seconds: int = 3600, locale: str = "en") -> DataFrame:
-    """Load the components of a manifest that have no fresh download; return them.
+    """Stage the pending components of a manifest (see ``PendingLoad``); return them.
 
-    A component is pending when its URL has no successful fetch in the
-    ``ttl_seconds`` before ``as_of`` (default: the newest time in the ledger).
-    The landed files of pending components are staged, and what was staged before
-    of all others stays.  A URL gets its ledger row only after its component is
-    staged from files that are all good, so components without files or with bad
-    ones stay pending, and a rerun after a stop redoes only the unfinished ones.
+    What was staged before of all others stays.  Components without files or with
+    bad ones stay pending.
     """
-    from snaplake.plans.lake import stage_files
-
     prepare(spark)
     workspace = workspace or new_workspace(spark, "incremental_ingest")
-    ledger_path = f"{workspace}/ledger/fetches"
-    ledger = known_ledger(spark, base_dir, ledger_path)
-    if as_of is None:
-        as_of = ledger.agg(F.max("ingested_at")).first()[0]
-    candidates = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
-                               manifest_id, locale).select("component", "url")
-    # One row per component of the manifest: fixed here, so it cannot change
-    # while the ledger grows.
-    rows = (pending(candidates, ledger, F.lit(as_of).cast("timestamp"), ttl_seconds)
-            .select("component", "url").collect())
-    todo = spark.createDataFrame(rows, "component string, url string")
-    files = landed_files(spark, base_dir).where(
-        (F.col("snapshot_id") == manifest_id) & F.col("component").isin([r["component"] for r in rows]))
-    good = (inspect(files).groupBy("component")
-            .agg(F.bool_and(F.col("status") != INVALID).alias("good"), F.sum("byte_size").alias("byte_size"))
-            .collect())
-    loaded = [(r["component"], r["byte_size"]) for r in good if r["good"]]
-    if good:
-        stage_files(files, workspace, [component for component, _ in loaded])
-    if loaded:
-        sizes = spark.createDataFrame(loaded, "component string, byte_size bigint")
-        record_fetches(todo.join(sizes, "component").select(
-            "url", "component", F.lit(as_of).cast("timestamp").alias("ingested_at"),
-            "byte_size", F.lit(200).alias("status_code")), ledger_path)
-    return todo
+    load = PendingLoad(spark, base_dir, manifest_id, workspace, as_of, ttl_seconds, locale)
+    if load.sizes:
+        stage_files(load.files, workspace, load.loadable)
+    load.record()
+    return load.components
+
+
+def incremental_load(spark: SparkSession, base_dir: str, manifest_id: int = 5,
+                     workspace: str | None = None, as_of=None,
+                     ttl_seconds: int = 3600, locale: str = "en") -> DataFrame:
+    """Bring the raw lake up to a manifest: replace its pending components by their
+    landed files and keep all others.  Returns the lake's rows.
+
+    A new workspace starts from the staged lines of the snapshot before the
+    manifest's.  Each load writes only the components it replaces; a small published
+    table then names the folder that holds each component, so readers see all of a
+    load or nothing.
+    """
+    prepare(spark)
+    workspace = workspace or new_workspace(spark, "incremental_load")
+    load = PendingLoad(spark, base_dir, manifest_id, workspace, as_of, ttl_seconds, locale)
+    homes = f"{workspace}/datalake/components"
+    if read_if_exists(spark, homes) is None:
+        _settle(load_raw(spark, base_dir, snapshots=[manifest_id - 1]), workspace)
+    if load.sizes:
+        checked = inspect(load.files)
+        publish(checked.where(F.col("status") == INVALID)
+                .select("file_name", "component", quarantine_reason().alias("reason")),
+                f"{workspace}/quarantine/component_files")
+    if load.loadable:
+        members = explode_members(checked.where(F.col("component").isin(load.loadable)))
+        _settle(accept(hashed(members)), workspace, load.loadable)
+    load.record()
+    rows = [spark.read.schema(RAW_SCHEMA).parquet(home).where(F.col("component").isin(components))
+            for home, components in read_table(spark, homes).groupBy("home")
+            .agg(F.collect_list("component")).collect()]
+    rows = rows or [load_raw(spark, base_dir, snapshots=[])]
+    return reduce(DataFrame.unionByName, rows).select(
+        "component", "id", "snapshot_id", F.to_json("v").alias("json"))
+
+
+def _settle(raw: DataFrame, workspace: str, components: list[str] | None = None) -> None:
+    """Write raw rows to a new folder and make it the home of their components."""
+    spark, homes = raw.sparkSession, f"{workspace}/datalake/components"
+    home = f"{workspace}/datalake/loads/{uuid.uuid4().hex}"
+    written = write_intermediate(raw.hint("rebalance", "component"), home, ["component"])
+    moved = (written.select("component").distinct() if components is None
+             else spark.createDataFrame([(c,) for c in components], "component string"))
+    moved = moved.select("component", F.lit(home).alias("home"))
+    before = read_if_exists(spark, homes)
+    if before is not None:
+        moved = before.join(moved, "component", "left_anti").unionByName(moved)
+    publish(moved, homes)
 
 
 # DuckDB SQL: per-URL download status from the fetch ledger.

@@ -75,9 +75,13 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with their payload parsed once: adds ``v`` (VARIANT, NULL when the
     json is NULL or invalid) and ``_h1``/``_h2``, two independent hashes of
     the canonical payload."""
+    return hashed(lines.select("*", parse("json").alias("v")))
+
+
+def hashed(parsed: DataFrame) -> DataFrame:
+    """Add the two payload hashes to rows that have their payload as ``v``."""
     canonical = F.to_json("v")
-    return lines.select("*", parse("json").alias("v")).select(
-        "*", F.xxhash64(canonical).alias("_h1"), F.hash(canonical).alias("_h2"))
+    return parsed.select("*", F.xxhash64(canonical).alias("_h1"), F.hash(canonical).alias("_h2"))
 
 
 PARTIAL_COLUMNS = ["v", "_h1_lo", "_h1_hi", "_h2_lo", "_h2_hi"]
@@ -89,7 +93,7 @@ def partial_accept(parsed: DataFrame) -> DataFrame:
     exactly with ``combine_partials``, which is what lets a stream append
     them batch by batch."""
     valid = F.col("v").isNotNull()
-    return (parsed.where(F.col("id").isNotNull() & F.col("json").isNotNull())
+    return (parsed.where(F.col("id").isNotNull() & valid)
             .groupBy(*ENTITY_KEY).agg(
                 F.any_value("v", ignoreNulls=True).alias("v"),
                 F.min(F.when(valid, F.col("_h1"))).alias("_h1_lo"),

@@ -47,6 +47,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
                 partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows to ``root/batch=<id>``, replacing a
     previous attempt of the same batch."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -21,7 +21,6 @@ version when reads start to pay for many small ones.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +63,14 @@ class RawIngest:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*ENTITY_ROWS_COLUMNS), self.landing, batch_id, PARTITIONS)
-        lines = self._read(self.landing, LANDED_SCHEMA).where(F.col("batch") == batch_id)
-        parsed = parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(partial_accept(parsed), self.partials, batch_id, PARTITIONS)
-            reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
-                      .when(F.col("json").isNull(), F.lit("null_json"))
-                      .when(F.col("v").isNull(), F.lit("malformed_json")))
-            write_batch(parsed.select(*LINE_KEEP, reason.alias("reason"))
-                        .where(F.col("reason").isNotNull()), self.rejects, batch_id, PARTITIONS)
-        finally:
-            parsed.unpersist()
+        parsed = parsed_lines(self.spark.read.schema(LANDED_SCHEMA).option("basePath", self.landing)
+                              .parquet(f"{self.landing}/batch={batch_id}"))
+        write_batch(partial_accept(parsed), self.partials, batch_id, PARTITIONS)
+        reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
+                  .when(F.col("json").isNull(), F.lit("null_json"))
+                  .when(F.col("v").isNull(), F.lit("malformed_json")))
+        write_batch(parsed.select(*LINE_KEEP, reason.alias("reason"))
+                    .where(F.col("reason").isNotNull()), self.rejects, batch_id, PARTITIONS)
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         run_batches(stream, self.handle, self.checkpoint, available_now)

@@ -17,9 +17,15 @@ from snaplake.session import prepare
 FOLDERS = ["sf0.001", "odd"]
 
 
+def number(text: str):
+    """1.0 and 1 are one JSON number."""
+    value = float(text)
+    return int(value) if value.is_integer() else value
+
+
 def parsed(text):
     try:
-        return json.loads(text) if text is not None else ValueError
+        return json.loads(text, parse_float=number) if text is not None else ValueError
     except ValueError:
         return ValueError
 
@@ -189,3 +195,32 @@ def test_weapon_jobs_shuffle_only_the_members_they_read(spark, data_dir):
     rows = weapons.catalog_raw(spark, f"{data_dir}/sf0.001", [4])
     names = {name for r in rows.select("v").collect() for name in json.loads(r.v.toJson())}
     assert names <= set(weapons.CATALOG_MEMBERS)
+
+
+def test_incremental_load(spark, base, rows, workspace):
+    """Components without a fresh download and with good files are replaced."""
+    ledger = spark.read.parquet(f"{base}/fetch_ledger.parquet").where("status_code = 200").collect()
+    newest = max(r.ingested_at for r in spark.read.parquet(f"{base}/fetch_ledger.parquet")
+                 .where("ingested_at is not null").collect())
+    fresh = {r.url for r in ledger if r.ingested_at and newest - r.ingested_at < datetime.timedelta(hours=1)}
+    listed = {r.component: r.url for r in manifests.manifest_components(spark, base).collect()}
+    files = collections.defaultdict(list)
+    for r in spark.read.parquet(f"{base}/component_files.parquet").where("snapshot_id = 5").collect():
+        files[r.component].append(parsed(r.body))
+    replaced = {c for c, docs in files.items() if c in listed and listed[c] not in fresh and all(
+        isinstance(d, dict) and all(re.fullmatch(r"-?\d+", name) for name in d) for d in docs)}
+    assert replaced
+    expected = {(c, i): (s, same(doc)) for (c, s, i), doc in raw(rows).items() if s == 4 and c not in replaced}
+    for component in replaced:
+        found = collections.defaultdict(set)
+        for name, value in (item for doc in files[component] for item in doc.items()):
+            found[int(name)].add(same(value))
+        expected |= {(component, i): (5, v.pop()) for i, v in found.items() if len(v) == 1}
+
+    def lake_rows():
+        loaded = manifests.incremental_load(spark, base, workspace=workspace).collect()
+        assert len({r[:2] for r in loaded}) == len(loaded)
+        return {(r.component, r.id): (r.snapshot_id, same(parsed(r.json))) for r in loaded}
+
+    assert lake_rows() == expected
+    assert lake_rows() == expected  # a rerun neither empties nor repeats what is loaded

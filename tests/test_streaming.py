@@ -53,7 +53,9 @@ def test_raw_ingest_quarantine_and_compaction(spark, data_dir, workspace):
     ingest.run(line_stream.stream_table(spark, base, "entity_rows"))
     lines = staged_lines(spark, base, "source_file", "line_no", "component", "snapshot_id",
                          "id", "json")
-    expected = collections.Counter(tuple(r) for r in rejected_lines(parsed_lines(lines)).collect())
+    expected = collections.Counter()
+    for *line, copies in rejected_lines(parsed_lines(lines)).where("reason <> 'repeated'").collect():
+        expected[tuple(line)] += copies
     assert collections.Counter(tuple(r) for r in ingest.quarantine().collect()) == expected
     before = spark_rows(ingest.raw_table())
     ingest.compact()
