@@ -74,7 +74,7 @@ def _window_blocks(buckets: int):
                 dealt = ((least[spots] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32))
                          * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(windows, kind="stable")
-                order = order[np.argsort(dealt[order].astype(np.uint16), kind="stable")]
+                order = order[np.argsort(dealt[order].astype(np.min_scalar_type(buckets)), kind="stable")]
                 cuts = np.searchsorted(dealt[order], np.arange(buckets + 1))
                 ids = part.column("doc_id").to_numpy()
                 rows = []

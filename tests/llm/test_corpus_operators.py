@@ -134,6 +134,21 @@ def test_repeated_passages(spark, documents, texts, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_windows_reach_their_bucket_however_many_there_are():
+    rng = random.Random(5)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(20), "text": [" ".join(prose(rng, 300)) for _ in range(20)]})
+
+    def dealt(part: pa.RecordBatch, buckets: int) -> dict[int, int]:
+        return {h: row["bucket"] for out in repeated_passages._window_blocks(buckets)(iter([part]))
+                for row in out.to_pylist()
+                for h in np.cumsum(repeated_passages._unpack(row["hashes"], row["windows"])).tolist()}
+
+    many = dealt(batch, 1 << 18)
+    assert many.keys() == dealt(batch, 1).keys()
+    assert max(many.values()) >= 1 << 16
+    assert dealt(batch.slice(7, 1), 1 << 18).items() <= many.items()
+
+
 def test_benchmark_overlaps(spark, documents, texts, empty):
     rng = random.Random(4)
     items = {k: prose(rng, n) for k, n in enumerate([15, 40, 9, 25])}
