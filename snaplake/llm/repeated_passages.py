@@ -9,7 +9,9 @@ windows are judged on the texts as they come in.
    passage mostly meet in one bucket.
 2. Each bucket confirms the windows that recur, with the first document that
    has each.  Passages are kept in pieces of 64 windows; what leaves a bucket is
-   which piece of which first document another document needs.
+   which piece of which first document another document needs.  A bucket that a
+   common passage fills is compared in parts.  The first documents of each part
+   are then compared with those of the others, dealt anew by window.
 3. The first documents cut the confirmed pieces out of their texts.
 4. Each task compiles the pieces that its documents need into Aho-Corasick
    automata and streams these documents through them.  A hit is extended word
@@ -34,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm.corpus import WORD, free_name, read, written
-from snaplake.llm.words import chunks, find_words, shingles
+from snaplake.llm.words import chunks, find_words, mix, shingles
 
 WINDOW = 13
 PIECE = 64
@@ -42,6 +44,8 @@ _CUT = (WINDOW + 1) // 2
 _LEAD = 4
 #: Text that one bucket stands for, in bytes; a bucket is compared in memory.
 BUCKET_BYTES = 24 << 20
+#: Windows that are compared at once; a bucket with more is split.
+PART_WINDOWS = BUCKET_BYTES // 4
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -56,51 +60,97 @@ def _unpack(data: bytes, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
-def _window_blocks(buckets: int):
+def _deal(part: pa.RecordBatch, buckets: int):
+    """A batch's words, its windows, the word each starts with, and the bucket of each."""
+    words = find_words(part.column("text"))
+    hashes = words.hashes()
+    windows, bounds = shingles(hashes, words.first, WINDOW)
+    if not len(windows):
+        return words, windows, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    spots = np.arange(len(windows)) + np.repeat(words.first[:-1] - bounds[:-1], np.diff(bounds))
+    lead, _ = shingles(hashes, np.array([0, len(hashes)]), _LEAD)
+    least = lead[:len(hashes) - WINDOW + 1].copy()
+    for k in range(1, WINDOW - _LEAD + 1):
+        np.minimum(least, lead[k:k + len(least)], out=least)
+    return words, windows, spots, _spread(least[spots] * np.uint64(0x9E3779B97F4A7C15), buckets)
+
+
+def _spread(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Numbers under ``count``, in the order of the hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+
+
+def _count_windows(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
         for batch in batches:
             for part in chunks(batch):
-                words = find_words(part.column("text"))
-                hashes = words.hashes()
-                windows, bounds = shingles(hashes, words.first, WINDOW)
+                counts += np.bincount(_deal(part, buckets)[-1], minlength=buckets)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "windows"])
+    return run
+
+
+def split_buckets(texts: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
+    """The parts of each bucket, and to how many groups the first documents of split buckets go."""
+    counted = (texts.mapInArrow(_count_windows(buckets), "bucket long, windows long")
+               .groupBy("bucket").agg(F.sum("windows").alias("windows")).toArrow())
+    sizes = np.zeros(buckets, np.int64)
+    sizes[counted["bucket"].to_numpy()] = counted["windows"].to_numpy()
+    most = min(PART_WINDOWS, 2 * int(sizes.sum()) // buckets + 1)
+    parts = np.maximum(-(-sizes // most), 1)
+    return parts, -(-int(sizes[parts > 1].sum()) // most)
+
+
+def window_blocks(parts: np.ndarray):
+    """Pack windows for each part of each bucket; ``parts`` is how many a bucket has."""
+    buckets, begin = len(parts), np.cumsum(parts) - parts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                words, windows, spots, dealt = _deal(part, buckets)
                 if not len(windows):
                     continue
-                counts = np.diff(bounds)
-                spots = np.arange(len(windows)) + np.repeat(words.first[:-1] - bounds[:-1], counts)
-                lead, _ = shingles(hashes, np.array([0, len(hashes)]), _LEAD)
-                least = lead[:len(hashes) - WINDOW + 1].copy()
-                for k in range(1, WINDOW - _LEAD + 1):
-                    np.minimum(least, lead[k:k + len(least)], out=least)
-                dealt = ((least[spots] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32))
-                         * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(windows, kind="stable")
                 order = order[np.argsort(dealt[order].astype(np.min_scalar_type(buckets)), kind="stable")]
                 cuts = np.searchsorted(dealt[order], np.arange(buckets + 1))
                 ids = part.column("doc_id").to_numpy()
+                # Any part will do for a batch; its windows choose, so a repeated task chooses alike.
+                groups = begin + (int(mix(windows[:1])[0]) >> 16) % parts
                 rows = []
                 for bucket in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[bucket]:cuts[bucket + 1]]
                     spot = spots[own]
                     text = np.searchsorted(words.first, spot, "right") - 1
-                    used, text = np.unique(text, return_inverse=True)
-                    rows.append((int(bucket), len(own), _pack(np.diff(windows[own], prepend=np.uint64(0))),
-                                 _pack(spot.astype(np.uint64)), ids[used].tobytes(),
-                                 words.first[used].astype(np.int64).tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _BLOCK.types, strict=True)],
-                    schema=_BLOCK)
+                    used = np.unique(text)
+                    rows.append(_block(groups[bucket], windows[own], spot, ids[used], words.first[used]))
+                yield _table(rows, _BLOCK)
     return run
 
 
+def _block(bucket: int, hashes: np.ndarray, spots: np.ndarray, ids: np.ndarray, firsts: np.ndarray) -> tuple:
+    """Sorted windows as one row; text ``ids[k]`` begins at spot ``firsts[k]``."""
+    return (int(bucket), len(hashes), _pack(np.diff(hashes, prepend=np.uint64(0))), _pack(spots.astype(np.uint64)),
+            ids.tobytes(), firsts.astype(np.int64).tobytes())
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+
+
 _BLOCK = pa.schema([("bucket", pa.int32()), ("windows", pa.int64()), ("hashes", pa.binary()),
                     ("spots", pa.binary()), ("ids", pa.binary()), ("firsts", pa.binary())])
 _BLOCK_SQL = "bucket int, windows long, hashes binary, spots binary, ids binary, firsts binary"
 _NEED_SQL = "source long, piece int, mask long, doc_id long"
+_LINK = pa.schema([("source", pa.int64()), ("piece", pa.int32()), ("mask", pa.int64()), ("doc_id", pa.int64()), *_BLOCK])
 
 
-def _needs(rows: list[dict]) -> pa.RecordBatch:
+def _needs(rows: list[dict]) -> tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """What one bucket confirms: the recurring windows of first documents, as bits of
-    their pieces, and the pieces that other documents need (mask 0)."""
+    their pieces, and the pieces that other documents need (mask 0).  Also all its
+    distinct windows, with the first document of each and the spot there."""
     hashes, docs, spots = [], [], []
     for row in rows:
         count = row["windows"]
@@ -130,12 +180,13 @@ def _needs(rows: list[dict]) -> pa.RecordBatch:
     begin = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(keys) else []
     masks = np.bitwise_or.reduceat(bits, begin).view(np.int64) if len(keys) else np.zeros(0, np.int64)
     keys = keys[begin] if len(keys) else keys
-    return pa.RecordBatch.from_arrays(
+    found = pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate([keys[:, 0], needs[:, 0]])),
          pa.array(np.concatenate([keys[:, 1], needs[:, 1]]).astype(np.int32)),
          pa.array(np.concatenate([masks, np.zeros(len(needs), np.int64)])),
          pa.array(np.concatenate([keys[:, 0], needs[:, 2]]))],
         ["source", "piece", "mask", "doc_id"])
+    return found, (hashes[start], docs[first], spots[first])
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
@@ -145,16 +196,60 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])]
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if rows and rows[0]["bucket"] != row["bucket"]:
-                yield _needs(rows)
-                rows = []
-            rows.append(row)
-    if rows:
-        yield _needs(rows)
+def _first_blocks(hashes: np.ndarray, docs: np.ndarray, spots: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Pack sorted distinct windows for ``groups`` groups, by the window alone."""
+    cuts = np.searchsorted(_spread(hashes, groups), np.arange(groups + 1))
+    rows = []
+    for group in np.flatnonzero(np.diff(cuts)):
+        own = slice(cuts[group], cuts[group + 1])
+        ids, text = np.unique(docs[own], return_inverse=True)
+        length = np.zeros(len(ids), np.int64)
+        np.maximum.at(length, text, spots[own] + 1)
+        firsts = np.cumsum(length) - length
+        rows.append(_block(group, hashes[own], firsts[text] + spots[own], ids, firsts))
+    return _table(rows, _BLOCK)
+
+
+def _confirm(split: np.ndarray, groups: int):
+    """Compare each bucket; for the buckets in ``split``, also pass on their first documents."""
+    def widened(batch: pa.RecordBatch) -> pa.RecordBatch:
+        have = dict(zip(batch.schema.names, batch.columns, strict=True))
+        return pa.RecordBatch.from_arrays(
+            [have.get(f.name, pa.nulls(batch.num_rows, f.type)) for f in _LINK], schema=_LINK)
+
+    def compared(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        found, firsts = _needs(rows)
+        yield widened(found)
+        if split[rows[0]["bucket"]]:
+            yield widened(_first_blocks(*firsts, groups))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if rows and rows[0]["bucket"] != row["bucket"]:
+                    yield from compared(rows)
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield from compared(rows)
+    return run
+
+
+def _compare(blocks: DataFrame, split: np.ndarray, groups: int) -> DataFrame:
+    return written(blocks.repartition(len(split), "bucket").sortWithinPartitions("bucket")
+                   .mapInArrow(_confirm(split, groups), f"{_NEED_SQL}, {_BLOCK_SQL}"), "repeated-passages")
+
+
+def find_links(texts: DataFrame, buckets: int) -> DataFrame:
+    """Which pieces of first documents recur, and which documents need them."""
+    parts, groups = split_buckets(texts, buckets)
+    found = _compare(texts.mapInArrow(window_blocks(parts), _BLOCK_SQL), np.repeat(parts > 1, parts), groups)
+    links = found.where("source is not null")
+    if groups:
+        firsts = found.where("bucket is not null").select(*_BLOCK.names)
+        links = links.union(_compare(firsts, np.zeros(groups, bool), 0))
+    return links.select("source", "piece", "mask", "doc_id")
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,9 +367,7 @@ def remove_repeats(documents: DataFrame, count: str = "n_removed") -> DataFrame:
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
-    links = written(texts.mapInArrow(_window_blocks(buckets), _BLOCK_SQL)
-                    .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-                    .mapInArrow(_confirm, _NEED_SQL), "repeated-passages")
+    links = find_links(texts, buckets)
 
     pieces = (links.where("mask <> 0").groupBy("source", "piece").agg(F.bit_or("mask").alias("mask"))
               .groupBy(F.col("source").alias("doc_id"))

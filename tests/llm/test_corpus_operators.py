@@ -139,7 +139,7 @@ def test_windows_reach_their_bucket_however_many_there_are():
     batch = pa.RecordBatch.from_pydict({"doc_id": range(20), "text": [" ".join(prose(rng, 300)) for _ in range(20)]})
 
     def dealt(part: pa.RecordBatch, buckets: int) -> dict[int, int]:
-        return {h: row["bucket"] for out in repeated_passages._window_blocks(buckets)(iter([part]))
+        return {h: row["bucket"] for out in repeated_passages.window_blocks(np.ones(buckets, int))(iter([part]))
                 for row in out.to_pylist()
                 for h in np.cumsum(repeated_passages._unpack(row["hashes"], row["windows"])).tolist()}
 
@@ -149,6 +149,19 @@ def test_windows_reach_their_bucket_however_many_there_are():
     assert dealt(batch.slice(7, 1), 1 << 18).items() <= many.items()
 
 
+def test_a_passage_in_every_text_does_not_fill_one_bucket(spark):
+    rng = random.Random(6)
+    passage = " ".join(prose(rng, 40))
+    docs = spark.createDataFrame([(i, f"{' '.join(prose(rng, 10))} own{i} {passage}") for i in range(4000)],
+                                 "doc_id long, text string").repartition(40)
+    parts, groups = repeated_passages.split_buckets(docs, 16)
+    blocks = docs.mapInArrow(repeated_passages.window_blocks(parts), repeated_passages._BLOCK_SQL)
+    sizes = [r["n"] for r in blocks.groupBy("bucket").agg(F.sum("windows").alias("n")).collect()]
+    assert groups and max(sizes) <= 0.2 * sum(sizes)
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeats(docs).collect()}
+    assert removed.pop(0) == 0 and set(removed.values()) == {40}
+
+
 def test_benchmark_overlaps(spark, documents, texts, empty):
     rng = random.Random(4)
     items = {k: prose(rng, n) for k, n in enumerate([15, 40, 9, 25])}
