@@ -7,7 +7,8 @@ canonical links form a graph, and a connected component with an allowed page is
 allowed, else one with a blocked page is blocked, else it is allowed.
 
 Addresses that differ only in scheme, a leading ``www.`` or ``m.``, a closing
-slash, the fragment or tracking parameters are one node of that graph.
+slash, the fragment or tracking parameters are one node of that graph.  Links
+relative to their page, or to the base that it names, are resolved first.
 
 A null address, or one without ``://``, has an empty host and path, fits no rule
 and is allowed.  Repeated pages each keep their row.
@@ -28,6 +29,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _TRACKING = r"(?i)(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*(&|$)"
 _CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 
 
@@ -50,6 +52,24 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"/+$", ""), query))
 
 
+def resolve(base: Column, target: Column) -> Column:
+    """The full address of a link that stands on the page ``base``."""
+    site = r"^[^/?#]*://[^/?#]*"
+    host, folder = F.regexp_extract(base, site, 0), F.regexp_extract(path_of(base), r"(?s)^.*/", 0)
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("/"), F.concat(host, target))
+            .when(target.startswith("?"), F.concat(host, path_of(base), target))
+            .when(target.startswith("#") | (target == ""), F.concat(F.regexp_extract(base, r"^[^#]*", 0), target))
+            .otherwise(F.concat(host, F.when(folder == "", "/").otherwise(folder), target)))
+    steps = F.split(F.regexp_replace(path_of(full), r"/\.\.?$", "$0/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda kept, step: F.when(step == ".", kept)
+                         .when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+                         .otherwise(F.concat(kept, F.array(step))))
+    return F.when(path_of(full).contains("/."), F.concat(
+        F.regexp_extract(full, site, 0), F.array_join(walked, "/"), F.regexp_extract(full, r"(?s)[?#].*$", 0))).otherwise(full)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``from_url`` and ``to_url`` of the canonical links and refresh redirects in ``html``."""
     canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0),
@@ -58,12 +78,10 @@ def page_links(pages: DataFrame) -> DataFrame:
                                r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     marked = F.col("html").rlike(r"(?i)\b(canonical|refresh)\b")
     target = F.col("target")
-    site = F.regexp_extract("url", r"^[^/?#]*://[^/?#]*", 0)
-    return (pages.where(marked).select("url", F.explode(F.array(canonical, refresh)).alias("target"))
+    base = resolve(F.col("url"), F.regexp_extract("html", _BASE, 1))
+    return (pages.where(marked).select("url", base.alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
             .where(target != "")
-            .select(F.col("url").alias("from_url"),
-                    F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-                    .when(target.startswith("/"), F.concat(site, target)).otherwise(target).alias("to_url")))
+            .select(F.col("url").alias("from_url"), resolve(F.col("base"), target).alias("to_url")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

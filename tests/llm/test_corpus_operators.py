@@ -238,6 +238,25 @@ def test_page_links_and_components(spark):
     assert got == {(i, 0) for i in range(1, 41)} | {(55, 50), (60, 50)}
 
 
+def test_relative_links_pass_a_block_on(spark):
+    page = "http://x.org/a/b/c.html?k=1#top"
+    targets = ["index.html", "../en/", "?id=2", "./d", "../../../e", "..", "#f", "/g/../h?u=/../", "//y.org/i",
+               "go?to=http://z.org/", "https://y.org/j", "mailto:me"]
+    html = [f'<link rel="canonical" href="{t}">' for t in targets]
+    rows = [(page, h) for h in [*html, f'<base href="/base/">{html[0]}']] + [("http://x.org", html[0])]
+    found = [r["to_url"] for r in url_filter.page_links(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()]
+    assert found == [
+        "http://x.org/a/b/index.html", "http://x.org/a/en/", "http://x.org/a/b/c.html?id=2", "http://x.org/a/b/d",
+        "http://x.org/e", "http://x.org/a/", "http://x.org/a/b/c.html?k=1#f", "http://x.org/h?u=/../", "http://y.org/i",
+        "http://x.org/a/b/go?to=http://z.org/", "https://y.org/j", "mailto:me", "http://x.org/base/index.html",
+        "http://x.org/index.html"]
+    pages = spark.createDataFrame([(0, "http://x.org/bad/p", None), (1, "http://x.org/q/r", html[0].replace("index.html", "../bad/p"))],
+                                  "page_id long, url string, html string")
+    rules = spark.createDataFrame([("x.org", "/bad/", "block")], "host string, path string, verdict string")
+    judged = url_filter.judge_urls(pages, rules, url_filter.page_links(pages)).collect()
+    assert {r["verdict"] for r in judged} == {"block"}
+
+
 def labelled(spark, mark, clean=150, marked=150):
     """Made-up texts; ``mark`` changes the words of those labelled 1."""
     rng = random.Random(9)
