@@ -9,17 +9,22 @@ one), at least ``SIMILARITY`` percent stand in the document at the same distance
 from each other.  The two masks find every such stretch with up to two changed
 words.
 
+Items shorter than a stretch are cut into one run of words more than may change,
+so one run always stays whole and leads to the item.  Items with fewer words than
+a mask spans are found as exact copies only.
+
 Everything stays in DataFrame operations.  Documents are read once, in one
 stage without a shuffle of texts: the benchmark's seeds are broadcast in blocks
 of at most ``SEEDS`` rows, and a larger benchmark takes one reading for each block.
 
-Words are runs without white space, A-Z lower-cased.  Null or empty texts, and
-items with fewer words than a mask spans, overlap with nothing.  Rows without an
-id have no row in the result; repeated rows of one id count as one.
+Words are runs without white space, A-Z lower-cased.  Null or empty texts overlap
+with nothing.  Rows without an id have no row in the result; repeated rows of one
+id count as one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,13 +47,35 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, words: str, at: str) -> DataFrame:
-    """One row for each stretch and mask, with its hash as ``seed``."""
-    stretches = rows.where(F.size(words) >= SPAN).withColumn(
-        at, F.explode(F.sequence(F.lit(0), F.size(words) - SPAN)))
+def _run_hash(words: str, at: Column, width: int) -> Column:
+    return F.xxhash64(F.lit(-width), *(F.get(words, at + k) for k in range(width)))
+
+
+def _seeds(rows: DataFrame, words: str, at: str, widths: Sequence[int] = ()) -> DataFrame:
+    """One row for each stretch and mask, and for each run of so many words, with its hash as ``seed``."""
+    least = min([SPAN, *widths])
+    stretches = rows.where(F.size(words) >= least).withColumn(
+        at, F.explode(F.sequence(F.lit(0), F.size(words) - least)))
     hashed = [F.xxhash64(F.lit(k), *(F.get(words, F.col(at) + p) for p in mask))
               for k, mask in enumerate(MASKS)]
-    return stretches.withColumn("seed", F.explode(F.array(*hashed)))
+    return stretches.withColumn("seed", F.explode(F.array(*hashed, *(_run_hash(words, F.col(at), w) for w in widths))))
+
+
+def short_runs(length: int) -> list[tuple[int, int]]:
+    """Start and width of the runs that lead to an item of so many words."""
+    count = 1 + (length * (100 - SIMILARITY) // 100 if length >= SPAN else 0)
+    cuts = [length * k // count for k in range(count + 1)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
+def _short_seeds(items: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The seeds of the items that have one of these numbers of words."""
+    runs = F.lit(None)
+    for length in lengths:
+        runs = F.when(F.size("item_words") == length, F.array(*(
+            F.struct(F.lit(a).alias("item_at"), _run_hash("item_words", F.lit(a), width).alias("seed"))
+            for a, width in short_runs(length)))).otherwise(runs)
+    return items.withColumn("run", F.explode(runs)).select("item_id", "item_words", "run.item_at", "run.seed")
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -59,15 +86,21 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (benchmark.where("item_id is not null and text is not null")
              .select("item_id", _word_hashes(F.col("text")).alias("item_words")))
-    seeds = _seeds(items, "item_words", "item_at").distinct()
+    size = F.size("item_words")
+    lengths = sorted(r[0] for r in items.where((size > 0) & (size < STRETCH)).select(size).distinct().collect())
+    seeds = _seeds(items.where(size >= STRETCH), "item_words", "item_at")
+    if lengths:
+        seeds = seeds.union(_short_seeds(items, lengths))
+    seeds = seeds.distinct()
     blocks = max(1, -(-seeds.count() // SEEDS))
     texts = _seeds(documents.where("doc_id is not null and text is not null")
-                   .select("doc_id", _word_hashes(F.col("text")).alias("words")), "words", "at")
+                   .select("doc_id", _word_hashes(F.col("text")).alias("words")), "words", "at",
+                   sorted({width for n in lengths for _, width in short_runs(n)}))
 
-    length = F.least(F.lit(STRETCH), F.size("item_words"))
+    length = F.least(F.lit(STRETCH), size)
     # Every stretch of the item that holds the whole hit.
-    begins = F.sequence(F.greatest(F.lit(0), F.col("item_at") + SPAN - F.col("length")),
-                        F.least(F.col("item_at"), F.size("item_words") - F.col("length")))
+    last = F.least(F.col("item_at"), size - F.col("length"))
+    begins = F.sequence(F.least(last, F.greatest(F.lit(0), F.col("item_at") + SPAN - F.col("length"))), last)
     place = F.col("at") - F.col("item_at") + F.col("begin")
     equal = F.aggregate(
         F.zip_with(F.slice("words", F.col("place") + 1, F.col("length")),

@@ -6,6 +6,7 @@ whose names clash with those of the results.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -179,6 +180,22 @@ def test_benchmark_overlaps(spark, documents, texts, empty):
     assert benchmark_overlap.benchmark_overlaps(both, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
+    rows, expected, items = [], set(), []
+    for length in (1, 5, 7, 8, 9, 10, 11, 12):
+        words = [f"w{length}x{k}" for k in range(length)]
+        items.append((length, " ".join(words)))
+        most = length // 5 if length >= 8 else 0
+        for changed in itertools.combinations(range(length), most):
+            expected.add((len(rows), length))
+            rows.append((len(rows), " ".join(["a"] * (len(rows) % 3) + ["-" if k in changed else w for k, w in enumerate(words)])))
+        for changed in itertools.combinations(range(length), most + 1):
+            rows.append((len(rows), " ".join("-" if k in changed else w for k, w in enumerate(words))))
+    found = benchmark_overlap.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                 spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_mix_meets_every_target(spark, documents, texts, empty):
     rows = source_mix.mix_order(documents).collect()
     sizes, taken, targets = Counter(), Counter(), {}
