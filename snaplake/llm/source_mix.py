@@ -98,8 +98,9 @@ def mix_order(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
               .withColumn("words", F.when(F.col("play").isNull(), 0).otherwise(F.greatest(
                   F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - start))))
               .withColumn("finish", (start + F.col("words")) / F.col("target")))
-    timed = _running(played.withColumnRenamed("before", "queue")
-                     .withColumn("slot", F.floor(F.col("finish") * (SLOTS * 16))),
+    # Documents that are never played add no words; slots of their own, below 0, spread them.
+    slot = F.coalesce(F.floor(F.col("finish") * (SLOTS * 16)), -1 - F.pmod(F.xxhash64("row"), F.lit(SLOTS * 16)))
+    timed = _running(played.withColumnRenamed("before", "queue").withColumn("slot", slot),
                      [], "slot", ["finish", "source", "queue", "play", "row"], "words")
     left = F.greatest(F.lit(0), F.lit(budget) - F.col("before"))
     return (timed.withColumn("words", F.least("words", left))

@@ -219,6 +219,20 @@ def test_mix_meets_every_target(spark, documents, texts, empty):
     assert source_mix.mix_order(empty).count() == 0
 
 
+def test_documents_never_played_are_spread_over_slots(spark, monkeypatch):
+    largest, running = [], source_mix._running
+
+    def watched(rows, keys, slot, order, value):
+        largest.append(rows.groupBy(*keys, slot).count().agg(F.max("count")).first()[0])
+        return running(rows, keys, slot, order, value)
+
+    monkeypatch.setattr(source_mix, "_running", watched)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("s").alias("source"))
+    rows = source_mix.mix_order(docs, share=0.25).collect()
+    assert sum(r["words"] for r in rows) == 1500 and sum(r["at"] is None for r in rows) == 2250
+    assert largest[1] <= 30
+
+
 def test_token_counts_equal_the_library(spark, documents, texts, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
