@@ -50,8 +50,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The training mix: each play of a document with its words and its place in the mix."""
-    return mix_order(docs).where("words > 0").drop("row")
+    """The training mix: each play of a document with its text, its words and its place in the mix."""
+    # Documents may share an id or have none, so the text's digest finds the right one.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("key")
+    texts = (docs.select(key, F.xxhash64("doc_id", "text").alias("digest"), "text")
+             .dropDuplicates(["key", "digest"]))
+    return (mix_order(docs).where("words > 0").drop("row").select("*", key)
+            .join(texts, ["key", "digest"]).drop("key", "digest"))
 
 
 STAGES = [

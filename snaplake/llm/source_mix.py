@@ -75,11 +75,11 @@ def mix_order(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
               most: float = MOST_REPEATS, seed: int = 42) -> DataFrame:
     """The mix: a row for each time that a document is played, with its place ``at`` in words.
 
-    ``words`` is what the mix takes of that copy.  A document that is never
+    ``words`` is what the mix takes of that copy, ``digest`` a hash of id and text.  A document that is never
     played has one row with 0 words and no place.
     """
     sized = written(documents.select(
-        "doc_id", F.col("source").cast("string").alias("source"),
+        "doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("doc_id", "text").alias("digest"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("row", F.monotonically_increasing_id()), "source-mix")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -93,7 +93,7 @@ def mix_order(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     start = F.col("before") + F.col("play") * F.col("source_size")
     plays = F.when((F.col("size") > 0) & (F.col("target") > F.col("before")),
                    F.sequence(F.lit(0), F.floor((F.col("target") - F.col("before")) / F.col("source_size")).cast("int")))
-    played = (queued.select("row", "doc_id", "source", "size", "source_size", "target", "before",
+    played = (queued.select("row", "doc_id", "digest", "source", "size", "source_size", "target", "before",
                             F.explode_outer(plays).alias("play"))
               .withColumn("words", F.when(F.col("play").isNull(), 0).otherwise(F.greatest(
                   F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - start))))
@@ -105,7 +105,7 @@ def mix_order(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     left = F.greatest(F.lit(0), F.lit(budget) - F.col("before"))
     return (timed.withColumn("words", F.least("words", left))
             .withColumn("at", F.when(F.col("words") > 0, F.col("before")))
-            .select("row", "doc_id", "source", "size", "source_size", "target", "play", "words", "at"))
+            .select("row", "doc_id", "digest", "source", "size", "source_size", "target", "play", "words", "at"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
