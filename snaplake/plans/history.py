@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import utf8_length
+from snaplake.functions.json import to_text, utf8_length
 from snaplake.operators.compare import (
     ADDED, CHANGED, REMOVED, UNCHANGED, pair_states, tag_pairs,
 )
@@ -58,7 +58,7 @@ def entity_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = load_raw(spark, base_dir)
     return (raw.groupBy("component", "id")
             .agg(F.max("snapshot_id").alias("snapshot_id"),
-                 F.max_by(F.to_json("v"), F.col("snapshot_id")).alias("json")))
+                 F.max_by(to_text("v"), F.col("snapshot_id")).alias("json")))
 
 
 def entity_history(spark: SparkSession, base_dir: str, first: int = 1, last: int = 4) -> DataFrame:
@@ -73,7 +73,7 @@ def entity_history(spark: SparkSession, base_dir: str, first: int = 1, last: int
     lines = staged_lines(spark, base_dir, "snapshot_id")
     newest = lines.agg(F.max("snapshot_id")).first()[0]
     raw = load_raw(spark, base_dir, snapshots=range(first, last + 1))
-    canonical = raw.select("component", "snapshot_id", "id", F.to_json("v").alias("json"))
+    canonical = raw.select("component", "snapshot_id", "id", to_text("v").alias("json"))
     fp = canonical.select("*", F.xxhash64("json").alias("_f1"), F.hash("json").alias("_f2"))
     w = Window.partitionBy("component", "id").orderBy("snapshot_id")
     starts = ((F.lag("snapshot_id").over(w) != F.col("snapshot_id") - 1)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import canonical, is_valid_json, utf8_length
+from snaplake.functions.json import canonical, is_valid_json, to_text, utf8_length
 from snaplake.functions.names import snake_case
 from snaplake.operators.compare import UNCHANGED, pair_states
 from snaplake.operators.tables import publish, read_if_exists, read_table
@@ -91,7 +91,7 @@ def stage_files(files: DataFrame, workspace: str, components: list[str] | None =
     publish(bad.select("file_name", "component", quarantine_reason().alias("reason")),
             f"{workspace}/quarantine/component_files")
     staged = explode_members(checked, keep=("file_name", "component")).select(
-        "file_name", "component", "id", F.to_json("v").alias("json"))
+        "file_name", "component", "id", to_text("v").alias("json"))
     before = read_if_exists(files.sparkSession, f"{workspace}/staging/entity_lines")
     if components is not None:
         staged = staged.where(F.col("component").isin(components))
@@ -233,7 +233,7 @@ def load_raw_lake(spark: SparkSession, base_dir: str, list_id: int = 1, snapshot
     workspace = workspace or new_workspace(spark, "load_raw_lake")
     published = rebuild_lake(staged_lines(spark, base_dir, *LOAD_COLUMNS),
                              listed_components(spark, base_dir, list_id), snapshot, workspace)
-    return published.select("table_name", "id", F.to_json("v").alias("json"))
+    return published.select("table_name", "id", to_text("v").alias("json"))
 
 
 def raw_lake_load_report(spark: SparkSession, base_dir: str, snapshot: int = 4,
@@ -255,7 +255,7 @@ def raw_lake_diff(spark: SparkSession, base_dir: str, a: int = 3, b: int = 4,
     workspace = workspace or new_workspace(spark, "raw_lake_diff")
     lines = staged_lines(spark, base_dir, *LOAD_COLUMNS)
     versions = [publish_lake(lines.where(F.col("snapshot_id") == s), workspace) for s in (a, b)]
-    payload = F.to_json("v")
+    payload = to_text("v")
     before, after = (version.select(
         F.col("table_name").alias("component"), F.lit(i).cast("bigint").alias("snapshot_id"), "id",
         F.xxhash64(payload).alias("_f1"), F.hash(payload).alias("_f2"))

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaplake.functions.json import to_text
 from snaplake.operators.tables import publish, read_if_exists, read_table, write_intermediate
 from snaplake.plans.lake import quarantine_reason, stage_files
 from snaplake.session import new_workspace, prepare
@@ -223,7 +224,7 @@ def incremental_load(spark: SparkSession, base_dir: str, manifest_id: int = 5,
             .agg(F.collect_list("component")).collect()]
     rows = rows or [load_raw(spark, base_dir, snapshots=[])]
     return reduce(DataFrame.unionByName, rows).select(
-        "component", "id", "snapshot_id", F.to_json("v").alias("json"))
+        "component", "id", "snapshot_id", to_text("v").alias("json"))
 
 
 def _settle(raw: DataFrame, workspace: str, components: list[str] | None = None) -> None:

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions.json import exact_numbers
 from snaplake.sources.tables import COMPONENT_FILES, read
 
 FILE_COLUMNS = ["file_name", "component", "snapshot_id", "landed_at", "byte_size", "body"]
@@ -58,7 +59,7 @@ def member_map(body) -> F.Column:
     As in ``functions.json.parse``, the body stands in an array before a mark made
     of its own hash, so text after the object is noticed."""
     mark = F.xxhash64(body).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"'), mark, F.lit('":0}]')),
+    pair = F.from_json(F.concat(F.lit("["), exact_numbers(body), F.lit(',{"'), mark, F.lit('":0}]')),
                        "array<map<string,variant>>",
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.when((F.size(pair) == 2) & F.map_keys(F.get(pair, F.lit(1))).eqNullSafe(F.array(mark)),

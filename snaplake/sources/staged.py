@@ -27,7 +27,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import only_members, parse
+from snaplake.functions.json import only_members, parse, to_text
 from snaplake.sources.tables import ENTITY_ROWS, read
 
 ENTITY_KEY = ["component", "snapshot_id", "id"]
@@ -80,7 +80,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def hashed(parsed: DataFrame) -> DataFrame:
     """Add the two payload hashes to rows that have their payload as ``v``."""
-    canonical = F.to_json("v")
+    canonical = to_text("v")
     return parsed.select("*", F.xxhash64(canonical).alias("_h1"), F.hash(canonical).alias("_h2"))
 
 
@@ -162,7 +162,7 @@ def raw_fingerprints(lines: DataFrame, snapshots: Iterable[int] | None = None) -
 
 def raw_json(raw: DataFrame) -> DataFrame:
     """Raw rows with the payload as compact JSON text (members sorted by name)."""
-    return raw.select(*ENTITY_KEY, F.to_json("v").alias("json"))
+    return raw.select(*ENTITY_KEY, to_text("v").alias("json"))
 
 
 def load_raw(spark: SparkSession, base_dir: str,

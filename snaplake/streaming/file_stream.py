@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions.json import to_text
 from snaplake.plans.lake import quarantine_reason
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.component_files import explode_members, inspect
@@ -49,7 +50,7 @@ class FileStager:
                                 quarantine_reason().alias("reason")),
                         self.quarantine, batch_id)
             lines = explode_members(checked, keep=("file_name", "component")).select(
-                "file_name", "component", "id", F.to_json("v").alias("json"))
+                "file_name", "component", "id", to_text("v").alias("json"))
             write_batch(lines, self.staged, batch_id)
         finally:
             checked.unpersist()

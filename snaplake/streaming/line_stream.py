@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.json import is_valid_json
+from snaplake.functions.json import is_valid_json, to_text
 from snaplake.operators.tables import publish, read_if_exists
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.staged import (
@@ -107,7 +107,7 @@ class RawIngest:
     def raw_table(self) -> DataFrame:
         """The raw rows over everything landed so far."""
         raw = finish_accept(combine_partials(self.all_partials()))
-        return raw.select("component", "snapshot_id", "id", F.to_json("v").alias("json"))
+        return raw.select("component", "snapshot_id", "id", to_text("v").alias("json"))
 
     def quarantine(self) -> DataFrame:
         """Rejected lines with their reason: the per-line rejects plus every
