@@ -42,10 +42,12 @@ WINDOW = 13
 PIECE = 64
 _CUT = (WINDOW + 1) // 2
 _LEAD = 4
-#: Text that one bucket stands for, in bytes; a bucket is compared in memory.
-BUCKET_BYTES = 24 << 20
-#: Windows that are compared at once; a bucket with more is split.
+#: Text that one bucket stands for, in bytes; a bucket is held packed in memory.
+BUCKET_BYTES = 16 << 20
+#: Windows that one task holds; a bucket with more is split.
 PART_WINDOWS = BUCKET_BYTES // 4
+#: Windows that are unpacked and compared at once.
+OPEN_WINDOWS = 1 << 19
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -82,12 +84,10 @@ def _spread(hashes: np.ndarray, count: int) -> np.ndarray:
 
 def _count_windows(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
         for batch in batches:
             for part in chunks(batch):
-                counts += np.bincount(_deal(part, buckets)[-1], minlength=buckets)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "windows"])
+                found, counts = np.unique(_deal(part, buckets)[-1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["bucket", "windows"])
     return run
 
 
@@ -114,17 +114,18 @@ def window_blocks(parts: np.ndarray):
                     continue
                 order = np.argsort(windows, kind="stable")
                 order = order[np.argsort(dealt[order].astype(np.min_scalar_type(buckets)), kind="stable")]
-                cuts = np.searchsorted(dealt[order], np.arange(buckets + 1))
+                dealt = dealt[order]
+                cuts = np.flatnonzero(np.concatenate([[True], dealt[1:] != dealt[:-1]]))
+                found = dealt[cuts]
                 ids = part.column("doc_id").to_numpy()
                 # Any part will do for a batch; its windows choose, so a repeated task chooses alike.
-                groups = begin + (int(mix(windows[:1])[0]) >> 16) % parts
+                groups = begin[found] + (int(mix(windows[:1])[0]) >> 16) % parts[found]
                 rows = []
-                for bucket in np.flatnonzero(np.diff(cuts)):
-                    own = order[cuts[bucket]:cuts[bucket + 1]]
+                for group, own in zip(groups, np.split(order, cuts[1:]), strict=True):
                     spot = spots[own]
                     text = np.searchsorted(words.first, spot, "right") - 1
                     used = np.unique(text)
-                    rows.append(_block(groups[bucket], windows[own], spot, ids[used], words.first[used]))
+                    rows.append(_block(group, windows[own], spot, ids[used], words.first[used]))
                 yield _table(rows, _BLOCK)
     return run
 
@@ -147,46 +148,63 @@ _NEED_SQL = "source long, piece int, mask long, doc_id long"
 _LINK = pa.schema([("source", pa.int64()), ("piece", pa.int32()), ("mask", pa.int64()), ("doc_id", pa.int64()), *_BLOCK])
 
 
-def _needs(rows: list[dict]) -> tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """What one bucket confirms: the recurring windows of first documents, as bits of
-    their pieces, and the pieces that other documents need (mask 0).  Also all its
-    distinct windows, with the first document of each and the spot there."""
-    hashes, docs, spots = [], [], []
-    for row in rows:
-        count = row["windows"]
-        spot = _unpack(row["spots"], count).astype(np.int64)
-        first = np.frombuffer(row["firsts"], np.int64)
-        text = np.searchsorted(first, spot, "right") - 1
-        hashes.append(np.cumsum(_unpack(row["hashes"], count)))
-        docs.append(np.frombuffer(row["ids"], np.int64)[text])
-        spots.append(spot - first[text])
-    hashes, docs, spots = (np.concatenate(x) for x in (hashes, docs, spots))
+def _ranges(rows: list[dict], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The windows of a bucket with the document and spot of each, in ranges of their
+    hashes with about ``most`` windows, so that equal windows come together."""
+    hashes = [np.cumsum(_unpack(row["hashes"], row["windows"])) for row in rows]
+    count = -(-sum(map(len, hashes)) // most)
+    limits = np.arange(1, count, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // count)
+    cuts = [[0, *np.searchsorted(h, limits), len(h)] for h in hashes]
+    for k in range(count):
+        found = []
+        for row, all_hashes, cut in zip(rows, hashes, cuts, strict=True):
+            begin, end = int(cut[k]), int(cut[k + 1])
+            if begin < end:
+                width = len(row["spots"]) // row["windows"]
+                spot = _unpack(row["spots"][begin * width:end * width], end - begin).astype(np.int64)
+                first = np.frombuffer(row["firsts"], np.int64)
+                text = np.searchsorted(first, spot, "right") - 1
+                found.append((all_hashes[begin:end], np.frombuffer(row["ids"], np.int64)[text], spot - first[text]))
+        if found:
+            yield tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _recurring(hashes: np.ndarray, docs: np.ndarray, spots: np.ndarray):
+    """Recurring windows as rows of first document, piece and bit; the rows of first document,
+    piece and document that needs it; and all distinct windows with the first document of
+    each and the spot there."""
     order = np.argsort(hashes, kind="stable")
     hashes, docs, spots = hashes[order], docs[order], spots[order]
     start = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     counts = np.diff(np.append(start, len(hashes)))
     least = np.minimum.reduceat(docs, start)
     recurs = np.maximum.reduceat(docs, start) > least
-    first = np.flatnonzero(docs == np.repeat(least, counts))
+    least = np.repeat(least, counts)
+    first = np.flatnonzero(docs == least)
     first = first[np.searchsorted(first, start)]
-    later = np.flatnonzero((docs > np.repeat(least, counts)))
+    later = np.flatnonzero(docs > least)
     origin = np.repeat(first, counts)[later]
-    needs = np.stack([docs[origin], spots[origin] // PIECE, docs[later]], 1)
-    needs = _distinct(needs)
+    needs = _distinct(np.stack([docs[origin], spots[origin] // PIECE, docs[later]], 1))
     origin = first[recurs]
-    keys = np.stack([docs[origin], spots[origin] // PIECE], 1)
-    order = np.lexsort((keys[:, 1], keys[:, 0]))
-    keys, bits = keys[order], np.uint64(1) << (spots[origin][order] % PIECE).astype(np.uint64)
-    begin = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(keys) else []
-    masks = np.bitwise_or.reduceat(bits, begin).view(np.int64) if len(keys) else np.zeros(0, np.int64)
-    keys = keys[begin] if len(keys) else keys
-    found = pa.RecordBatch.from_arrays(
+    bits = np.stack([docs[origin], spots[origin] // PIECE, spots[origin] % PIECE], 1)
+    return bits, needs, (hashes[start], docs[first], spots[first])
+
+
+def _links(bits: np.ndarray, needs: np.ndarray) -> pa.RecordBatch:
+    """The recurring windows of first documents as bits of their pieces, and the pieces
+    that other documents need (mask 0)."""
+    bits, needs = _distinct(bits), _distinct(needs)
+    keys, masks = bits[:0], np.zeros(0, np.int64)
+    if len(bits):
+        begin = np.flatnonzero(np.concatenate([[True], (bits[1:, :2] != bits[:-1, :2]).any(1)]))
+        keys = bits[begin]
+        masks = np.bitwise_or.reduceat(np.uint64(1) << bits[:, 2].astype(np.uint64), begin).view(np.int64)
+    return pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate([keys[:, 0], needs[:, 0]])),
          pa.array(np.concatenate([keys[:, 1], needs[:, 1]]).astype(np.int32)),
          pa.array(np.concatenate([masks, np.zeros(len(needs), np.int64)])),
          pa.array(np.concatenate([keys[:, 0], needs[:, 2]]))],
         ["source", "piece", "mask", "doc_id"])
-    return found, (hashes[start], docs[first], spots[first])
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
@@ -198,10 +216,11 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
 
 def _first_blocks(hashes: np.ndarray, docs: np.ndarray, spots: np.ndarray, groups: int) -> pa.RecordBatch:
     """Pack sorted distinct windows for ``groups`` groups, by the window alone."""
-    cuts = np.searchsorted(_spread(hashes, groups), np.arange(groups + 1))
+    group_of = _spread(hashes, groups)
+    cuts = np.flatnonzero(np.concatenate([[True], group_of[1:] != group_of[:-1], [True]]))
     rows = []
-    for group in np.flatnonzero(np.diff(cuts)):
-        own = slice(cuts[group], cuts[group + 1])
+    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+        group, own = group_of[begin], slice(begin, end)
         ids, text = np.unique(docs[own], return_inverse=True)
         length = np.zeros(len(ids), np.int64)
         np.maximum.at(length, text, spots[own] + 1)
@@ -218,15 +237,20 @@ def _confirm(split: np.ndarray, groups: int):
             [have.get(f.name, pa.nulls(batch.num_rows, f.type)) for f in _LINK], schema=_LINK)
 
     def compared(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        found, firsts = _needs(rows)
-        yield widened(found)
-        if split[rows[0]["bucket"]]:
-            yield widened(_first_blocks(*firsts, groups))
+        bits, needs = [], []
+        for windows in _ranges(rows, OPEN_WINDOWS):
+            recurring, needed, firsts = _recurring(*windows)
+            bits.append(recurring)
+            needs.append(needed)
+            if split[rows[0]["bucket"]]:
+                yield widened(_first_blocks(*firsts, groups))
+        yield widened(_links(np.concatenate(bits), np.concatenate(needs)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row, = batch.slice(at, 1).to_pylist()
                 if rows and rows[0]["bucket"] != row["bucket"]:
                     yield from compared(rows)
                     rows = []
@@ -237,7 +261,7 @@ def _confirm(split: np.ndarray, groups: int):
 
 
 def _compare(blocks: DataFrame, split: np.ndarray, groups: int) -> DataFrame:
-    return written(blocks.repartition(len(split), "bucket").sortWithinPartitions("bucket")
+    return written(blocks.repartitionById(len(split), F.col("bucket")).sortWithinPartitions("bucket")
                    .mapInArrow(_confirm(split, groups), f"{_NEED_SQL}, {_BLOCK_SQL}"), "repeated-passages")
 
 

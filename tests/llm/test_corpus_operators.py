@@ -150,6 +150,23 @@ def test_windows_reach_their_bucket_however_many_there_are():
     assert dealt(batch.slice(7, 1), 1 << 18).items() <= many.items()
 
 
+def test_a_bucket_confirms_the_same_in_any_number_of_ranges():
+    rng = random.Random(8)
+    passages = [" ".join(prose(rng, 30)) for _ in range(5)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(60), "text": [
+        f"{' '.join(prose(rng, 50))} own{i} {rng.choice(passages)} own{i}" for i in range(60)]})
+    rows = [row for i in (0, 30) for out in repeated_passages.window_blocks(np.ones(1, int))(iter([batch.slice(i, 30)]))
+            for row in out.to_pylist()]
+
+    def links(most: int) -> tuple[int, list]:
+        parts = [repeated_passages._recurring(*w) for w in repeated_passages._ranges(rows, most)]
+        found = repeated_passages._links(*(np.concatenate([p[k] for p in parts]) for k in (0, 1)))
+        return len(parts), found.to_pylist()
+
+    (one, whole), (many, parted) = links(1 << 30), links(100)
+    assert one == 1 and many > 20 and whole == parted and len(whole) > 50
+
+
 def test_a_passage_in_every_text_does_not_fill_one_bucket(spark):
     rng = random.Random(6)
     passage = " ".join(prose(rng, 40))
