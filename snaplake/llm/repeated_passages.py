@@ -48,6 +48,8 @@ BUCKET_BYTES = 16 << 20
 PART_WINDOWS = BUCKET_BYTES // 4
 #: Windows that are unpacked and compared at once.
 OPEN_WINDOWS = 1 << 19
+#: Text whose passages share one automaton; it takes many times their size.
+AUTOMATON_BYTES = 1 << 20
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -359,7 +361,7 @@ def _remove(names: list[str]):
     """Cut the passages in the last column from ``text``; ``names`` are those of the result."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=AUTOMATON_BYTES):
                 lists = part.column(part.num_columns - 1).to_pylist()
                 numbers: dict[str, int] = {}
                 for passages in lists:
