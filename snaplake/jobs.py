@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from snaplake.plans import damage_types, fields, history, lake, manifests, quality, stat_types, weapons
+from snaplake.plans import (
+    catalog, damage_types, fields, history, lake, manifests, quality, references, stat_types, weapons,
+)
 from snaplake.streaming import (
     damage_type_stream, file_stream, late_line_stream, ledger_stream, line_stream,
 )
@@ -18,6 +20,9 @@ JOBS = {
     "weapons_by_release": weapons.weapons_by_release,
     "damage_type_weapon_counts": weapons.damage_type_weapon_counts,
     "item_release_versions": weapons.item_release_versions,
+    "weapon_dependencies": references.weapon_dependencies,
+    "weapon_documents": references.weapon_documents,
+    "component_load_order": references.component_load_order,
     "damage_type_build": damage_types.damage_type_build,
     "damage_type_merge": damage_types.damage_type_merge,
     "damage_type_sync": damage_types.damage_type_sync,
@@ -56,6 +61,7 @@ JOBS = {
     "stage_component_files": lake.stage_component_files,
     "staging_csv_roundtrip": lake.staging_csv_roundtrip,
     "load_raw_lake": lake.load_raw_lake,
+    "catalog_refresh": catalog.catalog_refresh,
     "raw_lake_diff": lake.raw_lake_diff,
     "raw_lake_load_report": lake.raw_lake_load_report,
     "stream_raw_ingest": line_stream.stream_raw_ingest,

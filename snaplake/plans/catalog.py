@@ -17,8 +17,8 @@ from snaplake.functions.names import snake_case
 from snaplake.operators.tables import publish, read_table
 from snaplake.plans import damage_types, stat_types, weapons
 from snaplake.plans.lake import publish_lake, raw_from_lake, raw_table, stage_files
-from snaplake.session import prepare
-from snaplake.sources.component_files import INVALID, inspect, scan_documents
+from snaplake.session import new_workspace, prepare
+from snaplake.sources.component_files import INVALID, inspect, landed_files, scan_documents, write_documents
 from snaplake.sources.staged import DAMAGE_TYPE, EQUIPMENT_SLOT, ITEM, STAT
 
 
@@ -55,6 +55,14 @@ def refresh_catalog(spark: SparkSession, folder: str, workspace: str) -> DataFra
     return publish(raw_entries.unionByName(entries), f"{workspace}/catalog").select("table_name", "rows")
 
 
+def catalog_refresh(spark: SparkSession, base_dir: str, workspace: str | None = None) -> DataFrame:
+    """Write the landed files of ``base_dir`` out as one folder, and rebuild the catalog from it."""
+    workspace = workspace or new_workspace(spark, "catalog_refresh")
+    folder = f"{workspace}/files/{uuid.uuid4().hex}"
+    write_documents(landed_files(spark, base_dir, "file_name", "body"), folder)
+    return refresh_catalog(spark, folder, workspace)
+
+
 def catalog_table(spark: SparkSession, workspace: str, table_name: str) -> DataFrame:
     """A table of the newest complete refresh, by name."""
     entry = read_table(spark, f"{workspace}/catalog").where(F.col("table_name") == table_name).first()

@@ -149,8 +149,10 @@ class PendingLoad:
         self.ledger_path = f"{workspace}/ledger/fetches"
         ledger = known_ledger(spark, base_dir, self.ledger_path)
         self.as_of = F.lit(as_of or ledger.agg(F.max("ingested_at")).first()[0]).cast("timestamp")
-        candidates = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
-                                   manifest_id, locale).select("component", "url")
+        listed = components_of(manifest_docs(spark, base_dir, "manifest_id", "body"),
+                               manifest_id, locale).select("component", "url").collect()
+        self.is_listed = bool(listed)
+        candidates = spark.createDataFrame(listed, "component string, url string")
         # One row per component of the manifest: fixed here, so it cannot change
         # while the ledger grows.
         rows = (pending(candidates, ledger, self.as_of, ttl_seconds)
@@ -202,11 +204,14 @@ def incremental_load(spark: SparkSession, base_dir: str, manifest_id: int = 5,
     A new workspace starts from the staged lines of the snapshot before the
     manifest's.  Each load writes only the components it replaces; a small published
     table then names the folder that holds each component, so readers see all of a
-    load or nothing.
+    load or nothing.  A manifest that does not exist or lists no component fails the
+    job before anything is written.
     """
     prepare(spark)
     workspace = workspace or new_workspace(spark, "incremental_load")
     load = PendingLoad(spark, base_dir, manifest_id, workspace, as_of, ttl_seconds, locale)
+    if not load.is_listed:
+        raise ValueError(f"manifest {manifest_id} lists no component for locale {locale}")
     homes = f"{workspace}/datalake/components"
     if read_if_exists(spark, homes) is None:
         _settle(load_raw(spark, base_dir, snapshots=[manifest_id - 1]), workspace)

@@ -21,9 +21,10 @@ many tasks for the steps after it; each body is parsed once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.json import exact_numbers
@@ -52,6 +53,19 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
                        "body")
 
 
+def write_documents(files: DataFrame, folder: str) -> None:
+    """Write each ``body`` as the file ``file_name`` of ``folder``, a path or URI that all
+    executors share.  A repeated task writes the same files again."""
+    def write(rows: Iterator[Row]) -> None:
+        system, root = fs.FileSystem.from_uri(folder)
+        system.create_dir(root)
+        for row in rows:
+            with system.open_output_stream(f"{root}/{row['file_name']}", compression=None) as out:
+                out.write((row["body"] or "").encode())
+
+    files.select("file_name", "body").foreachPartition(write)
+
+
 def member_map(body) -> F.Column:
     """Name -> VARIANT value of every member (repeats kept); NULL unless the
     body is one valid JSON object.

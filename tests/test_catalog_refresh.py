@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 import collections
+import glob
 import json
-import os
 import re
 
 import pytest
-from pyspark.sql import SparkSession
 
-from _checks.plans.catalog import catalog_refresh
+from snaplake.operators.tables import read_table
+from snaplake.plans.catalog import catalog_refresh, catalog_table, refresh_catalog
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_catalog_refresh(folder):
-    import tempfile
-    spark = (SparkSession.builder.master("local[*]").config("spark.ui.enabled", "false")
-             .config("spark.sql.shuffle.partitions", "8").getOrCreate())
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    base = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+def test_catalog_refresh(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
     payloads = collections.defaultdict(lambda: collections.defaultdict(dict))
     for r in spark.read.parquet(f"{base}/component_files.parquet").collect():
         try:
@@ -49,3 +44,31 @@ def test_catalog_refresh(folder):
         for e in raw.get("InventoryItemDefinition", []) if str(e.get("itemType")) == "3")
     got = {r["table_name"]: r["rows"] for r in catalog_refresh(spark, base).collect()}
     assert got == expected
+
+
+def test_steps_of_a_refresh(spark, workspace, tmp_path):
+    # Made-up files: a cut one, an array, a name that is no integer, and an id with two payloads.
+    files = {"StatDefinition.0.json": '{"1":{"hash":1,"displayProperties":{"name":"Range"}},"2":{"a":1},"02":{"a":2}}',
+             "StatDefinition.1.json": '{"3":{"hash":3', "SlotTable.json": "[1]", "NodeA.json": '{"x":{}}', "Empty.json": "{}"}
+    for name, body in files.items():
+        (tmp_path / name).write_text(body)
+    counts = {"stat_definition": 1, "empty": 0, "damage_type": 0, "stat_type": 1, "weapon": 0}
+    assert {r["table_name"]: r["rows"] for r in refresh_catalog(spark, str(tmp_path), workspace).collect()} == counts
+    run, = glob.glob(f"{workspace}/refreshes/*")
+    assert {tuple(r) for r in read_table(spark, f"{run}/quarantine/component_files").select("file_name", "reason").collect()} == {
+        ("StatDefinition.1.json", "invalid_json"), ("SlotTable.json", "not_an_object"), ("NodeA.json", "member_name_not_integer")}
+    assert {tuple(r) for r in read_table(spark, f"{run}/quarantine/raw").select("id", "reason").collect()} == {(2, "conflicting_payload")}
+
+    def names():
+        return [r["stat_type_name"] for r in catalog_table(spark, workspace, "stat_type").collect()]
+
+    assert names() == ["Range"] and len(catalog_table(spark, workspace, "stat_type").columns) == 13
+    assert [r["id"] for r in catalog_table(spark, workspace, "stat_definition").collect()] == [1]
+    before = catalog_table(spark, workspace, "stat_type")
+    (tmp_path / "StatDefinition.0.json").write_text('{"1":{"hash":1,"index":"high","displayProperties":{"name":"New"}}}')
+    with pytest.raises(Exception, match="high"):
+        refresh_catalog(spark, str(tmp_path), workspace)
+    assert names() == ["Range"]
+    (tmp_path / "StatDefinition.0.json").write_text('{"1":{"hash":1,"displayProperties":{"name":"New"}}}')
+    refresh_catalog(spark, str(tmp_path), workspace)
+    assert names() == ["New"] and before.first()["stat_type_name"] == "Range"

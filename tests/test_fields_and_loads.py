@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime
 import json
+import os
 import re
 
 import pytest
@@ -224,3 +225,12 @@ def test_incremental_load(spark, base, rows, workspace):
 
     assert lake_rows() == expected
     assert lake_rows() == expected  # a rerun neither empties nor repeats what is loaded
+
+
+def test_load_of_an_unknown_manifest_changes_nothing(spark, data_dir, workspace):
+    base = f"{data_dir}/sf0.001"
+    with pytest.raises(ValueError, match="manifest 99"):
+        manifests.incremental_load(spark, base, 99, workspace)
+    assert not os.listdir(workspace)
+    loaded = manifests.incremental_load(spark, base, 5, workspace)
+    assert loaded.where("snapshot_id = 4").count() and loaded.where("snapshot_id = 5").count()
