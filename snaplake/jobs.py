@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from snaplake.plans import (
-    catalog, damage_types, fields, history, lake, manifests, quality, references, stat_types, weapons,
+    as_of, catalog, damage_types, fields, history, lake, manifests, patches, quality, references, stat_types,
+    weapons,
 )
 from snaplake.streaming import (
     damage_type_stream, file_stream, late_line_stream, ledger_stream, line_stream,
@@ -20,6 +21,7 @@ JOBS = {
     "weapons_by_release": weapons.weapons_by_release,
     "damage_type_weapon_counts": weapons.damage_type_weapon_counts,
     "item_release_versions": weapons.item_release_versions,
+    "weapon_catalog_as_of": as_of.weapon_catalog_as_of,
     "weapon_dependencies": references.weapon_dependencies,
     "weapon_documents": references.weapon_documents,
     "component_load_order": references.component_load_order,
@@ -40,6 +42,7 @@ JOBS = {
     "late_line_audit": quality.late_line_audit,
     "staging_coverage": quality.staging_coverage,
     "snapshot_diff": history.snapshot_diff,
+    "snapshot_patch": patches.snapshot_patch,
     "snapshot_churn": history.snapshot_churn,
     "entity_latest": history.entity_latest,
     "entity_history": history.entity_history,
@@ -49,6 +52,7 @@ JOBS = {
     "manifest_components": manifests.manifest_components,
     "manifest_url_changes": manifests.manifest_url_changes,
     "ledger_last_success": manifests.ledger_last_success,
+    "outdated_downloads": manifests.outdated_downloads,
     "redundant_downloads": manifests.redundant_downloads,
     "incremental_ingest": manifests.incremental_ingest,
     "incremental_load": manifests.incremental_load,

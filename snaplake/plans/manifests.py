@@ -126,6 +126,32 @@ def redundant_downloads(spark: SparkSession, base_dir: str, ttl_seconds: int = 3
         *[F.sum(c).alias(c) for c in ("downloads", "redundant", "redundant_bytes")])
 
 
+def outdated_downloads(spark: SparkSession, base_dir: str, locale: str = "en") -> DataFrame:
+    """Successful downloads of a URL that the manifest in force had replaced by another,
+    with their bytes, per URL and manifest.
+
+    A usable manifest is in force until the next one is fetched.  Manifests are few and
+    do not grow with the ledger, so they go to every task and the ledger stays where it
+    is until its rows are counted.
+    """
+    prepare(spark)
+    docs = (manifest_docs(spark, base_dir, "manifest_id", "fetched_at", "body")
+            .where(locale_paths(F.col("body"), locale).isNotNull()))
+    latest = docs.groupBy("fetched_at").agg(F.max_by("body", "manifest_id").alias("body"),
+                                            F.max("manifest_id").alias("manifest_id"))
+    periods = latest.select("manifest_id", "fetched_at", F.lead("fetched_at").over(
+        Window.orderBy("fetched_at")).alias("replaced_at"))
+    listed = entries(latest, locale).withColumnsRenamed({"url": "current_url", "component": "listed"})
+    fetches = fetch_ledger(spark, base_dir, *LEDGER_COLUMNS).where(F.col("status_code") == OK_STATUS).distinct()
+    at = F.col("ingested_at")
+    return (fetches.join(F.broadcast(listed.join(periods, "manifest_id")),
+                         (F.col("component") == F.col("listed")) & (F.col("url") != F.col("current_url"))
+                         & (at >= F.col("fetched_at"))
+                         & (F.col("replaced_at").isNull() | (at < F.col("replaced_at"))))
+            .groupBy("component", "url", "manifest_id", "current_url")
+            .agg(F.count(F.lit(1)).alias("downloads"), F.sum(F.coalesce("byte_size", F.lit(0))).alias("bytes")))
+
+
 def known_ledger(spark: SparkSession, base_dir: str, ledger_path: str) -> DataFrame:
     """The input fetch ledger plus the rows this workspace has appended."""
     ledger = fetch_ledger(spark, base_dir, *LEDGER_COLUMNS)
@@ -305,3 +331,16 @@ WHERE e.manifest_id = 5 AND NOT EXISTS (
   WHERE l.url = e.url AND l.status_code = 200
     AND l.ingested_at > cutoff.t - INTERVAL 3600 SECOND AND l.ingested_at <= cutoff.t)
 """
+
+# DuckDB SQL: successful downloads of URLs that the manifest in force had replaced.
+OUTDATED_DOWNLOADS_SQL = _ENTRIES_SQL + """,
+period AS (
+  SELECT manifest_id, fetched_at, lead(fetched_at) OVER (ORDER BY fetched_at) AS replaced_at
+  FROM (SELECT max(manifest_id) AS manifest_id, fetched_at FROM usable GROUP BY fetched_at))
+SELECT l.component, l.url, p.manifest_id, e.url AS current_url, count(*) AS downloads,
+       CAST(sum(coalesce(l.byte_size, 0)) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT * FROM fetch_ledger WHERE status_code = 200) l
+JOIN period p ON l.ingested_at >= p.fetched_at AND (p.replaced_at IS NULL OR l.ingested_at < p.replaced_at)
+JOIN entries e ON e.manifest_id = p.manifest_id AND e.component = l.component AND e.url <> l.url
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck_rows, spark_rows
-from snaplake.plans import damage_types, history, lake, manifests, quality, stat_types, weapons
+from snaplake.plans import as_of, damage_types, history, lake, manifests, quality, stat_types, weapons
 from snaplake.streaming import damage_type_stream
 
 CASES = [
@@ -37,6 +37,8 @@ CASES = [
     (manifests.manifest_components, manifests.MANIFEST_COMPONENTS_SQL),
     (manifests.manifest_url_changes, manifests.MANIFEST_URL_CHANGES_SQL),
     (manifests.incremental_ingest, manifests.INCREMENTAL_INGEST_SQL),
+    (manifests.outdated_downloads, manifests.OUTDATED_DOWNLOADS_SQL),
+    (as_of.weapon_catalog_as_of, as_of.WEAPON_CATALOG_AS_OF_SQL),
     (quality.staging_coverage, quality.STAGING_COVERAGE_SQL),
     (manifests.ledger_last_success, manifests.LEDGER_LAST_SUCCESS_SQL),
     (lake.raw_table_names, lake.RAW_TABLE_NAMES_SQL),
