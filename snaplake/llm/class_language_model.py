@@ -1,19 +1,20 @@
 """Score texts with a class-based word model (Brown classes).
 
-The chance of a word is the chance of its class after the class of the word
-before it, times the chance of the word in its class.  A text ends with an end
-token, which is also what stands before its first word.  Words are runs without
-white space, A-Z lower-cased.
-
-* The ``CLUSTERED`` most frequent words get their classes by exchange
-  clustering: each word in turn moves to the class that raises the likelihood of
-  all word pairs most.  The pairs are counted over the whole training text; their
-  table is bounded by the number of clustered words, squared.
-* All other words belong to the class of their form (last sign, script, digits,
-  length).  Inside it, absolute discounting sets aside the share of words never
-  seen, which one unseen word gets.
-* Frequent words are scored where the text is read.  The others meet their exact
-  counts in a join, so the vocabulary may grow without bound.
+The chance of a word is the chance of its class after the word before it, times the
+chance of the word in its class.  A text ends with an end token, which is also what
+stands before its first word.  Words are runs without white space, A-Z lower-cased.
+
+* Exchange clustering gives the ``SEEDS`` most frequent words their classes: each word
+  in turn moves to the class that raises the likelihood of all word pairs most.
+* All other words that occur ``LEAST_COUNT`` times or more move in parallel, each to the
+  class that makes its neighbours likeliest: first the ``FREQUENT`` words that every task
+  knows, then all others, whose neighbours meet in a shuffle.  So the clustered vocabulary
+  grows with the corpus; what goes to every task does not.
+* Words seen less often belong to the class of their form (last sign, script, digits,
+  length).  Inside it, absolute discounting sets aside the share of words never seen,
+  which one unseen word gets.
+* What a word tells about the next one is its class if it is among the ``FREQUENT``
+  words, else its form.
 
 Null and empty texts are scored as an end token alone.  Rows that share an id are
 scored one by one; rows without an id belong to the training text.  Without
@@ -33,13 +34,16 @@ from pyspark.sql import functions as F
 from snaplake.llm.corpus import in_fold, read, written
 from snaplake.llm.words import Words, chunks, find_words, mix
 
-#: Words that exchange clustering places, and the classes it has for them.
-CLUSTERED, CLASSES = 2048, 48
-#: Words whose counts every task holds.
+#: Words that are clustered one by one, and the classes of all words.
+SEEDS, CLASSES = 2048, 48
+#: Words whose counts and classes every task holds.
 FREQUENT = 1 << 17
+#: Words seen less often have too few neighbours to show their class.
+LEAST_COUNT = 3
 SWEEPS = 4
 _FORMS = 24
 _END = CLASSES + _FORMS
+_KINDS = _END + 1
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
@@ -74,11 +78,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Frequent:
-    """The most frequent words: sorted hashes, counts, and ranks by count."""
+    """The most frequent words: sorted hashes, counts, ranks by count, and kinds.
+
+    A kind is a class, or ``CLASSES`` + a form for a word without one."""
 
     words: np.ndarray
     counts: np.ndarray
     ranks: np.ndarray
+    kinds: np.ndarray
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Where each key stands in ``words``, -1 if nowhere."""
@@ -87,12 +94,20 @@ class Frequent:
         spot = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         return np.where(self.words[spot] == keys, spot, -1)
 
+    def read(self, part: pa.RecordBatch):
+        """A batch's words, its distinct hashes, which one every word is, and the place in
+        ``words`` and the kind of each distinct word."""
+        words, keys, where, which = _distinct(part)
+        spot = self.find(keys)
+        return words, keys, which, spot, np.where(
+            spot >= 0, np.append(self.kinds, 0)[spot], CLASSES + word_forms(words, where))
+
 
 def _symbols(words: Words, keys: np.ndarray, where: np.ndarray, frequent: Frequent) -> np.ndarray:
-    """Each distinct word as its rank if it is clustered, else as ``CLUSTERED`` + its form."""
+    """Each distinct word as its rank if it is clustered, else as ``SEEDS`` + its form."""
     spot = frequent.find(keys)
-    rank = np.append(frequent.ranks, CLUSTERED)[spot]
-    return np.where(rank < CLUSTERED, rank, CLUSTERED + word_forms(words, where))
+    rank = np.append(frequent.ranks, SEEDS)[spot]
+    return np.where(rank < SEEDS, rank, SEEDS + word_forms(words, where))
 
 
 def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
@@ -103,7 +118,7 @@ def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
 
 
 def _count_pairs(frequent: Frequent):
-    size = CLUSTERED + _FORMS + 1
+    size = SEEDS + _FORMS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +126,7 @@ def _count_pairs(frequent: Frequent):
                 words, keys, where, which = _distinct(part)
                 row = _with_ends(_symbols(words, keys, where, frequent)[which], words.first, size - 1)
                 pairs, n = np.unique(np.append(size - 1, row[:-1]) * size + row, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["cell", "n"])
     return run
 
 
@@ -167,101 +182,208 @@ def exchange(pairs: np.ndarray, movable: int, classes: int, sweeps: int = SWEEPS
     return assigned
 
 
+def _count_neighbours(frequent: Frequent):
+    """How often each frequent word that still needs a class has each kind before (codes
+    under ``_KINDS``) and after it."""
+    movable = np.append((frequent.ranks >= SEEDS) & (frequent.counts >= LEAST_COUNT), False)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(frequent.words), 2 * _KINDS), np.int32)
+        for batch in batches:
+            for part in chunks(batch):
+                words, _, which, spot, kinds = frequent.read(part)
+                row = _with_ends(kinds[which], words.first, _END)
+                place = _with_ends(spot[which], words.first, -1)
+                own = np.flatnonzero(movable[place])
+                np.add.at(counts, (place[own], np.where(own, row[own - 1], _END)), 1)
+                np.add.at(counts, (place[own], _KINDS + row[own + 1]), 1)
+        for at in range(0, len(counts), 1 << 12):
+            word, code = np.nonzero(counts[at:at + (1 << 12)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word + at), pa.array(code.astype(np.int32)), pa.array(counts[word + at, code].astype(np.int64))],
+                ["word", "code", "n"])
+    return run
+
+
+def _count_rare(frequent: Frequent):
+    """How often each kind stands before each other word.  Frequent words are counted by
+    kind alone: ``form`` is -1, and ``word`` a number for both kinds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(_KINDS * _KINDS, np.int64)
+        names = ["word", "form", "code", "n"]
+        for batch in batches:
+            for part in chunks(batch):
+                words, keys, which, spot, kinds = frequent.read(part)
+                row = _with_ends(kinds[which], words.first, _END)
+                before = np.append(_END, row[:-1])
+                place = _with_ends(np.where(spot < 0, np.arange(len(spot)), -1)[which], words.first, -1)
+                rare = place >= 0
+                pairs += np.bincount(before[~rare] * _KINDS + row[~rare], minlength=len(pairs))
+                cells, n = np.unique(place[rare] * _KINDS + before[rare], return_counts=True)
+                word, code = np.divmod(cells, _KINDS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[word].view(np.int64)), pa.array((kinds[word] - CLASSES).astype(np.int32)),
+                     pa.array(code.astype(np.int32)), pa.array(n)], names)
+        found = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found), pa.array(np.full(len(found), -1, np.int32)),
+             pa.array((found // _KINDS).astype(np.int32)), pa.array(pairs[found])], names)
+    return run
+
+
+def class_weights(between: np.ndarray) -> np.ndarray:
+    """What a neighbour of each code says for each class; ``between[a, b]`` counts kind b after kind a.
+
+    The class of most weight is the one in which the word and its neighbours are likeliest."""
+    single = between.sum(0) + 1.0
+    smooth = between + 0.5 * single / single.sum()
+    chance = np.log(smooth / smooth.sum(1, keepdims=True))
+    return np.concatenate([(chance - np.log(single))[:, :CLASSES], chance[:CLASSES].T])
+
+
+def _place(weights: np.ndarray):
+    """Add the ``kind`` of words, given the codes of their neighbours."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("neighbours")
+            code, n = (lists.flatten().field(i).to_numpy() for i in (0, 1))
+            counts = np.zeros((batch.num_rows, len(weights)))
+            np.add.at(counts, (np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy()), code), n)
+            form, word = batch.column("form").to_numpy(), batch.column("word").to_numpy()
+            kind = np.where(batch.column("n").to_numpy() >= LEAST_COUNT, (counts @ weights).argmax(1), CLASSES + form)
+            kind = np.where(form < 0, word % _KINDS, kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kind.astype(np.int32))], [*batch.schema.names, "kind"])
+    return run
+
+
+def place_words(neighbours: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The ``kind`` of each ``word``, from rows of ``word``, ``form``, neighbour's ``code`` and count ``n``.
+
+    The rows of a word meet once; they are few, as frequent words are counted by task."""
+    listed = (neighbours.repartition("word").groupBy("word", "form", "code").agg(F.sum("n").alias("n"))
+              .groupBy("word", "form").agg(F.sum("n").alias("n"), F.collect_list(F.struct("code", "n")).alias("neighbours")))
+    return listed.mapInArrow(
+        _place(weights), "word long, form int, n long, neighbours array<struct<code: int, n: bigint>>, kind int")
+
+
 @dataclass
 class ClassModel:
-    """All that scoring a text takes, but for the counts of rare words."""
+    """All that scoring a text takes, but for the words beyond the frequent ones."""
 
     frequent: Frequent
-    classes: np.ndarray       # of each symbol
-    transitions: np.ndarray   # log10 of the chance of a class after a class
-    emissions: np.ndarray     # log10 of the chance of a frequent word in its class
+    transitions: np.ndarray   # log10 of the chance of a kind after a kind
+    emissions: np.ndarray     # log10 of the chance of a frequent word in its kind
+    tokens: np.ndarray        # of each kind
     discounts: np.ndarray     # of each form: what its words give to unseen ones
-    tokens: np.ndarray        # of each form
     unseen: np.ndarray        # of each form: log10 of the chance of an unseen word
     ends: int                 # training texts
     words: int                # distinct training words
     total: int                # training tokens
 
 
-def fit_classes(texts: DataFrame, vocabulary: DataFrame) -> ClassModel:
-    """Cluster the frequent words of ``texts``; ``vocabulary`` has their ``word``, ``form`` and count ``n``."""
+def _matrix(rows: DataFrame, size: int) -> np.ndarray:
+    """Sums of ``n`` by ``cell``, for under ``size ** 2`` cells."""
+    counted = rows.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.zeros(size * size)
+    cells[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    return cells.reshape(size, size)
+
+
+def seed_classes(texts: DataFrame, frequent: Frequent) -> np.ndarray:
+    """Give the seeds their classes; returns how often each kind follows each."""
+    size = SEEDS + _FORMS + 1
+    pairs = _matrix(texts.mapInArrow(_count_pairs(frequent), "cell long, n long"), size)
+    kinds = exchange(pairs, SEEDS, CLASSES)
+    seeds = frequent.ranks < SEEDS
+    frequent.kinds[seeds] = kinds[frequent.ranks[seeds]]
+    member = np.zeros((size, _KINDS))
+    member[np.arange(size), kinds] = 1
+    return member.T @ pairs @ member
+
+
+def fit_classes(texts: DataFrame, vocabulary: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Cluster the words of ``texts``; ``vocabulary`` has their ``word``, ``form`` and count ``n``.
+
+    Returns the model and, for the words beyond the frequent ones, ``word``, ``n`` and ``kind``."""
     top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     keys, counts, forms = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), top["form"].to_numpy()
     order = np.argsort(keys)
-    frequent = Frequent(keys[order], counts[order], order)
-
-    size = CLUSTERED + _FORMS + 1
-    counted = (texts.mapInArrow(_count_pairs(frequent), "pair long, n long")
-               .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    pairs = np.zeros(size * size)
-    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
-    classes = exchange(pairs, CLUSTERED, CLASSES)
-    member = np.zeros((size, _END + 1))
-    member[np.arange(size), classes] = 1
-    between = member.T @ pairs @ member
-    single = between.sum(0) + 0.5
+    frequent = Frequent(keys[order], counts[order], order, CLASSES + forms[order].astype(np.int64))
+    weights = class_weights(seed_classes(texts, frequent))
+
+    neighbours = texts.mapInArrow(_count_neighbours(frequent), "word long, code int, n long")
+    placed = place_words(neighbours.withColumn("form", F.lit(0)), weights).select("word", "kind").toArrow()
+    frequent.kinds[placed["word"].to_numpy()] = placed["kind"].to_numpy()
+    rare = written(place_words(texts.mapInArrow(_count_rare(frequent), "word long, form int, code int, n long"), weights),
+                   "class-model")
+    between = _matrix(rare.select("kind", F.inline("neighbours")).select(
+        (F.col("code") * _KINDS + F.col("kind")).alias("cell"), "n"), _KINDS)
+    tokens = between.sum(0)
     kinds = (between > 0).sum(1, keepdims=True) + 1.0
-    transitions = (between + kinds * single / single.sum()) / (between.sum(1, keepdims=True) + kinds)
-
-    # What each form's words are without the clustered ones.
-    rows = vocabulary.groupBy("form").agg(
-        F.count("*").alias("words"), F.sum("n").alias("tokens"),
-        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
-    words, tokens, once, twice = stats = np.zeros((4, _FORMS))
-    for row in rows:
-        stats[:, row["form"]] = row["words"], row["tokens"], row["once"], row["twice"]
-    distinct, total = int(words.sum()), int(tokens.sum())
-    head, head_forms = counts[:CLUSTERED], forms[:CLUSTERED]
-    for row, weight in zip(stats, (np.ones(len(head)), head, head == 1, head == 2), strict=True):
+    transitions = (between + kinds * (tokens + 0.5) / (tokens + 0.5).sum()) / (between.sum(1, keepdims=True) + kinds)
+
+    # Words without a class, by form.
+    distinct = vocabulary.count()
+    words, once, twice = stats = np.zeros((3, _FORMS))
+    for row in vocabulary.where(F.col("n") < LEAST_COUNT).groupBy("form").agg(
+            F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
+            F.count_if(F.col("n") == 2).alias("twice")).collect():
+        stats[:, row["form"]] = row["words"], row["once"], row["twice"]
+    head, head_forms = counts[:SEEDS], forms[:SEEDS]
+    for row, weight in zip(stats, (head < LEAST_COUNT, head == 1, head == 2), strict=True):
         row -= np.bincount(head_forms, weight, _FORMS)
     discounts = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-    unseen = np.where(words > 0, discounts * words / np.maximum(tokens, 1), 1.0)
-
-    in_class = np.bincount(classes[:len(head)], head, CLASSES)
-    chances = np.empty(len(keys))
-    chances[:CLUSTERED] = head / in_class[classes[:len(head)]]
-    tail = forms[CLUSTERED:]
-    chances[CLUSTERED:] = (counts[CLUSTERED:] - discounts[tail]) / tokens[tail]
-    ends = int(pairs[:, -1].sum())
-    return ClassModel(frequent, classes, np.log10(transitions), np.log10(chances)[order], discounts,
-                      tokens, np.log10(unseen), ends, distinct, total + ends)
+    in_form = tokens[CLASSES:_END]
+    unseen = np.where(words > 0, discounts * words / np.maximum(in_form, 1), 1.0)
+    given = np.append(np.zeros(CLASSES), discounts)[frequent.kinds]
+    emissions = np.log10((frequent.counts - given) / tokens[frequent.kinds])
+    model = ClassModel(frequent, np.log10(transitions), emissions, tokens, discounts, np.log10(unseen),
+                       int(tokens[_END]), distinct, int(tokens.sum()))
+    return model, rare.where("form >= 0").select("word", "n", "kind")
 
 
 def _score(model: ClassModel):
-    """A row for each text with what its frequent words give, and one for each rare word."""
-    per_word = np.stack([np.append(np.log10(model.frequent.counts + 1), 0), np.append(model.emissions, 0),
+    """A row for each text with what its frequent words give, and one for each other word."""
+    frequent = model.frequent
+    per_word = np.stack([np.append(np.log10(frequent.counts + 1), 0), np.append(model.emissions, 0),
                          np.append(np.ones(len(model.emissions)), 0)], 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                words, keys, where, which = _distinct(part)
-                spot = model.frequent.find(keys)
-                classes = model.classes[_symbols(words, keys, where, model.frequent)]
-                row = _with_ends(classes[which], words.first, _END)
-                steps = model.transitions[np.append(_END, row[:-1]), row]
+                words, keys, which, spot, kinds = frequent.read(part)
+                row = _with_ends(kinds[which], words.first, _END)
+                before = np.append(_END, row[:-1])
+                known_here = _with_ends(spot[which] >= 0, words.first, 1).astype(bool)
+                steps = np.where(known_here, model.transitions[before, row], 0)
                 chance = np.add.reduceat(steps, words.first[:-1] + np.arange(part.num_rows))
                 sums = np.concatenate([np.zeros((1, 3)), np.cumsum(per_word[spot][which], 0)])
                 base, emitted, known = (sums[words.first[1:]] - sums[words.first[:-1]]).T
-                rare = np.flatnonzero(spot[which] < 0)
+                rare, places = np.flatnonzero(spot[which] < 0), np.flatnonzero(~known_here)
                 gap, none = np.zeros(len(rare)), pa.nulls(len(rare), pa.int64())
                 # A text's own row has a key of its own, so that no key is frequent in the join.
                 rows = part.column("row").to_numpy()
                 own = mix(rows.astype(np.uint64) + np.uint64(1 << 63))
+                ends = np.full(len(rows), -1)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([rows[words.text_of[rare]], rows])),
                     pa.concat_arrays([none, part.column("doc_id")]),
                     pa.array(np.concatenate([keys[which[rare]], own]).view(np.int64)),
-                    pa.array(np.concatenate([classes[which[rare]] - CLASSES, np.full(len(rows), -1)]).astype(np.int32)),
+                    pa.array(np.concatenate([row[places] - CLASSES, ends]).astype(np.int32)),
+                    pa.array(np.concatenate([before[places], ends]).astype(np.int32)),
                     pa.array(np.concatenate([gap, words.counts + 1]).astype(np.int64)),
                     pa.array(np.concatenate([gap, np.round(known) + (model.ends > 0)]).astype(np.int64)),
                     pa.array(np.concatenate([gap, base + np.log10(model.ends + 1)])),
                     pa.array(np.concatenate([gap, chance + emitted]))],
-                    ["row", "doc_id", "word", "form", "tokens", "known", "base", "score"])
+                    ["row", "doc_id", "word", "form", "before", "tokens", "known", "base", "score"])
     return run
 
 
+def _looked_up(values: np.ndarray, at: Column) -> Column:
+    """The value at a place of a constant array."""
+    return F.get(F.split(F.lit(",".join(map(repr, values.reshape(-1).tolist()))), ",").cast("array<double>"), at)
+
+
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Learn from the rows where ``training`` holds; score all rows.
 
@@ -272,20 +394,22 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     texts = documents.where(training).select("text")
     vocabulary = written(texts.mapInArrow(_count_words, "word long, form int, n long")
                          .groupBy("word").agg(F.min("form").alias("form"), F.sum("n").alias("n")), "class-model")
-    model = fit_classes(texts, vocabulary)
-
-    def of_form(values: np.ndarray) -> Column:
-        return F.get(F.array(*(F.lit(float(v)) for v in values)), F.col("form"))
+    model, others = fit_classes(texts, vocabulary)
 
     parts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        _score(model), "row long, doc_id long, word long, form int, tokens long, known long, base double, score double")
-    seen, rare = F.col("n").isNotNull(), F.col("form") >= 0
-    inside = F.log10((F.col("n") - of_form(model.discounts)) / of_form(model.tokens))
-    scored = (parts.join(vocabulary.select("word", "n"), "word", "left").groupBy("row").agg(
+        _score(model), "row long, doc_id long, word long, form int, before int, tokens long, known long, "
+                       "base double, score double")
+    seen, rare, form = F.col("n").isNotNull(), F.col("form") >= 0, F.col("form")
+    kind = F.coalesce("kind", form + CLASSES)
+    given = F.when(kind < CLASSES, 0.0).otherwise(_looked_up(model.discounts, form))
+    word = (F.when(seen, F.log10((F.col("n") - given) / _looked_up(model.tokens, kind)))
+            .otherwise(_looked_up(model.unseen, form)))
+    step = _looked_up(model.transitions, F.col("before") * _KINDS + kind)
+    scored = (parts.join(others, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
         F.sum(F.col("known") + (rare & seen).cast("int")).alias("n_known"),
         F.sum(F.col("base") + F.when(rare & seen, F.log10(F.col("n") + 1)).otherwise(0.0)).alias("base"),
-        F.sum(F.col("score") + F.when(~rare, 0.0).when(seen, inside).otherwise(of_form(model.unseen))).alias("score")))
+        F.sum(F.col("score") + F.when(rare, step + word).otherwise(0.0)).alias("score")))
     space = model.total + model.words + (model.ends > 0) + 1
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
                          (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(space)))).alias("base_score"),

@@ -364,3 +364,48 @@ def test_class_model_scores(spark, documents, texts, empty):
     assert sum(rows[i]["score"] for i in held) > sum(rows[i]["base_score"] for i in held)
     assert class_language_model.score_texts(empty, F.lit(True)).count() == 0
     assert {r["score"] for r in class_language_model.score_texts(documents, F.lit(False)).collect()} == {0.0}
+
+
+def pair_likelihood(pairs: np.ndarray, classes: np.ndarray) -> float:
+    member = np.eye(classes.max() + 1)[classes]
+    between = member.T @ pairs @ member
+    total = between[between > 0] @ np.log(between[between > 0])
+    return total - sum(x[x > 0] @ np.log(x[x > 0]) for x in (between.sum(0), between.sum(1)))
+
+
+def test_no_single_move_betters_the_exchange():
+    pairs = np.random.default_rng(3).poisson(0.7, (22, 22)).astype(float)
+    classes = class_language_model.exchange(pairs, 20, 4, sweeps=200)
+    assert classes[20:].tolist() == [4, 5]
+    best = pair_likelihood(pairs, classes)
+    for word in range(20):
+        for other in range(4):
+            moved = classes.copy()
+            moved[word] = other
+            assert pair_likelihood(pairs, moved) <= best + 1e-9
+
+
+def test_every_repeated_word_gets_the_class_of_its_language(spark):
+    """Made-up languages: texts of one have nothing in common with those of the other."""
+    rng = random.Random(9)
+    words = [[f"{mark}{k}" for k in range(3000)] for mark in "xy"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words[i % 2], k=300))) for i in range(400)],
+                                 "doc_id long, text string")
+    rows = class_language_model.score_texts(docs, F.col("doc_id") < 300).where("doc_id >= 300").collect()
+    # A word is one of 3,000 if its language is known, and one of 6,000 if not.
+    assert sum(r["score"] for r in rows) / sum(r["n_tokens"] for r in rows) > -math.log10(6000) + 0.2
+
+
+def test_chances_after_a_word_sum_to_one(spark, documents):
+    texts = documents.select("text")
+    vocabulary = (texts.mapInArrow(class_language_model._count_words, "word long, form int, n long")
+                  .groupBy("word").agg(F.min("form").alias("form"), F.sum("n").alias("n")))
+    model, others = class_language_model.fit_classes(texts, vocabulary)
+    assert others.count() == 0  # so few words are all among the frequent ones
+    inside = np.bincount(model.frequent.kinds, 10 ** model.emissions, len(model.tokens))
+    forms = slice(class_language_model.CLASSES, class_language_model._END)
+    inside[forms] += 10 ** model.unseen
+    inside[-1] = 1
+    used = model.tokens > 0
+    assert inside[used] == pytest.approx(1)
+    assert (10 ** model.transitions).sum(1) == pytest.approx(1)
