@@ -102,7 +102,9 @@ class FactorisationMachine:
     def score(self, texts: pa.Array) -> np.ndarray:
         if not len(texts):
             return np.zeros(0)
-        return 1 / (1 + np.exp(-self.logits(*features(texts)).astype(float)))
+        index, value, owner = merged(*features(texts))
+        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+        return 1 / (1 + np.exp(-self.logits(index, value, bounds).astype(float)))
 
 
 def merged(index: np.ndarray, value: np.ndarray, bounds: np.ndarray):
