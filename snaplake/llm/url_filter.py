@@ -25,6 +25,8 @@ from snaplake.llm.corpus import read, written
 #: Host, start of the path, decision.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+#: Parts that the pages of one host are dealt to.
+HOST_PARTS = 32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _TRACKING = r"(?i)(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*(&|$)"
@@ -100,9 +102,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         (F.length("host") + F.length("path")).alias("length"), F.concat("host", "path").alias("rule"),
         "verdict", F.col("path").alias("start")).alias("found"))
     of_host = (split.select("host").distinct().withColumn("parent", F.explode(parents))
-               .join(named, "parent").groupBy("host").agg(F.collect_set("found").alias("rules")))
+               .join(named, "parent").groupBy("host").agg(F.collect_set("found").alias("rules"))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
     fitting = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])))
-    ruled = written(split.join(of_host, "host", "left").withColumn("found", fitting)
+    dealt = split.withColumn("part", F.pmod(F.xxhash64("page_id", "path"), F.lit(HOST_PARTS)).cast("int"))
+    ruled = written(dealt.join(of_host, ["host", "part"], "left").withColumn("found", fitting)
                     .select("page_id", "host", "path", "node", F.col("found.rule").alias("rule"),
                             F.col("found.verdict").alias("ruled")), "url-filter")
 
