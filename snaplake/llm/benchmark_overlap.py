@@ -15,7 +15,8 @@ a mask spans are found as exact copies only.
 
 Everything stays in DataFrame operations.  Documents are read once, in one
 stage without a shuffle of texts: the benchmark's seeds are broadcast in blocks
-of at most ``SEEDS`` rows, and a larger benchmark takes one reading for each block.
+of at most ``SEEDS`` rows, each with the few words around it, and a larger benchmark takes
+one reading for each block.
 
 Words are runs without white space, A-Z lower-cased.  Null or empty texts overlap
 with nothing.  Rows without an id have no row in the result; repeated rows of one
@@ -78,6 +79,14 @@ def _short_seeds(items: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return items.withColumn("run", F.explode(runs)).select("item_id", "item_words", "run.item_at", "run.seed")
 
 
+def _near_hit(seeds: DataFrame) -> DataFrame:
+    """Keep of each item only the words of the stretches that can hold the hit."""
+    first = F.greatest(F.lit(0), F.col("item_at") + SPAN - STRETCH)
+    return seeds.select("item_id", F.slice("item_words", first + 1, F.least(
+        F.col("item_at") + STRETCH, F.size("item_words")) - first).alias("item_words"),
+        (F.col("item_at") - first).alias("item_at"), "seed")
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and item that overlap.
 
@@ -88,7 +97,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select("item_id", _word_hashes(F.col("text")).alias("item_words")))
     size = F.size("item_words")
     lengths = sorted(r[0] for r in items.where((size > 0) & (size < STRETCH)).select(size).distinct().collect())
-    seeds = _seeds(items.where(size >= STRETCH), "item_words", "item_at")
+    seeds = _near_hit(_seeds(items.where(size >= STRETCH), "item_words", "item_at"))
     if lengths:
         seeds = seeds.union(_short_seeds(items, lengths))
     seeds = seeds.distinct()
