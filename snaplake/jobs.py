@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from snaplake.plans import (
-    as_of, catalog, damage_types, fields, history, lake, manifests, patches, quality, references, stat_types,
-    weapons,
+    as_of, catalog, damage_types, fields, history, lake, manifests, patches, quality, references, search,
+    stat_types, typed, weapons,
 )
 from snaplake.streaming import (
     damage_type_stream, file_stream, late_line_stream, ledger_stream, line_stream,
@@ -59,6 +59,7 @@ JOBS = {
     "raw_table_names": lake.raw_table_names,
     "json_normalize": lake.json_normalize,
     "payload_path_profile": fields.payload_path_profile,
+    "catalog_search": search.catalog_search,
     "hash_reference_map": fields.hash_reference_map,
     "payload_schema_drift": fields.payload_schema_drift,
     "file_integrity_report": lake.file_integrity_report,
@@ -66,6 +67,7 @@ JOBS = {
     "staging_csv_roundtrip": lake.staging_csv_roundtrip,
     "load_raw_lake": lake.load_raw_lake,
     "catalog_refresh": catalog.catalog_refresh,
+    "typed_lake": typed.typed_lake,
     "raw_lake_diff": lake.raw_lake_diff,
     "raw_lake_load_report": lake.raw_lake_load_report,
     "stream_raw_ingest": line_stream.stream_raw_ingest,

@@ -8,7 +8,6 @@ given the newer one.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.json import canonical, to_text
+from snaplake.functions.values import dump, load
 from snaplake.operators.tables import publish, write_intermediate
 from snaplake.plans.history import snapshot_diff
 from snaplake.session import new_workspace, prepare
@@ -27,25 +27,6 @@ EDITS = "component string, id bigint, path string, op string, value string"
 _MISSING = object()
 
 
-class Number(str):
-    """A JSON number as it is written, so that no digit is lost."""
-
-
-def load(text: str):
-    return json.loads(text, parse_int=Number, parse_float=Number)
-
-
-def dump(value) -> str:
-    """Compact JSON text with members in order of name."""
-    if isinstance(value, Number):
-        return str(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{dump(v)}" for k, v in sorted(value.items())) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(dump, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
-
-
 def edits_between(before, after, path: str = "") -> Iterator[tuple[str, str, str | None]]:
     """``(path, op, value)`` of each edit that turns ``before`` into ``after``."""
     if before is _MISSING:

@@ -160,6 +160,15 @@ def raw_fingerprints(lines: DataFrame, snapshots: Iterable[int] | None = None) -
             .select(*ENTITY_KEY, "_f1", "_f2"))
 
 
+def raw_texts(lines: DataFrame) -> DataFrame:
+    """The accepted entities as ``(component, snapshot_id, id, json)``, each with its payload as
+    it was staged."""
+    parsed = parsed_lines(lines.select(*RAW_COLUMNS).where(F.col("id").isNotNull() & F.col("json").isNotNull()))
+    same = (F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))
+    return (parsed.where(F.col("v").isNotNull()).groupBy(*ENTITY_KEY)
+            .agg(F.min("json").alias("json"), same.alias("_same")).where(F.col("_same")).drop("_same"))
+
+
 def raw_json(raw: DataFrame) -> DataFrame:
     """Raw rows with the payload as compact JSON text (members sorted by name)."""
     return raw.select(*ENTITY_KEY, to_text("v").alias("json"))

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from snaplake.functions import values
 from snaplake.operators.tables import read_if_exists, read_table
 from snaplake.plans import patches
 from test_fields_and_loads import raw, same
@@ -57,6 +58,6 @@ def test_edits_replay_on_random_documents():
         return [None, True, 1, 1.5, '"x"\n', [1, {"a": None}]][kind]
 
     for _ in range(3000):
-        before, after = (patches.load(json.dumps(value(3))) for _ in range(2))
-        wanted = patches.dump(after)
+        before, after = (values.load(json.dumps(value(3))) for _ in range(2))
+        wanted = values.dump(after)
         assert patches.edited(before, list(patches.edits_between(before, after)) or [("", "replace", wanted)]) == wanted
