@@ -7,7 +7,7 @@ from snaplake.plans import (
     stat_types, typed, weapons,
 )
 from snaplake.streaming import (
-    damage_type_stream, file_stream, late_line_stream, ledger_stream, line_stream,
+    damage_type_stream, file_stream, freshness_stream, late_line_stream, ledger_stream, line_stream,
 )
 
 JOBS = {
@@ -73,6 +73,7 @@ JOBS = {
     "stream_raw_ingest": line_stream.stream_raw_ingest,
     "stream_stage_files": file_stream.stream_stage_files,
     "stream_damage_type_sync": damage_type_stream.stream_damage_type_sync,
+    "stream_freshness_alerts": freshness_stream.stream_freshness_alerts,
     "stream_ledger_status": ledger_stream.stream_ledger_status,
     "stream_late_line_audit": late_line_stream.stream_late_line_audit,
 }

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck_rows, spark_rows
 from snaplake.plans import as_of, damage_types, history, lake, manifests, quality, stat_types, weapons
-from snaplake.streaming import damage_type_stream
+from snaplake.streaming import damage_type_stream, freshness_stream
 
 CASES = [
     (weapons.weapon_catalog, weapons.WEAPON_CATALOG_SQL),
@@ -43,6 +43,7 @@ CASES = [
     (manifests.ledger_last_success, manifests.LEDGER_LAST_SUCCESS_SQL),
     (lake.raw_table_names, lake.RAW_TABLE_NAMES_SQL),
     (lake.file_integrity_report, lake.FILE_INTEGRITY_REPORT_SQL),
+    (freshness_stream.stream_freshness_alerts, freshness_stream.STREAM_FRESHNESS_ALERTS_SQL),
     (damage_type_stream.stream_damage_type_sync, damage_type_stream.STREAM_DAMAGE_TYPE_SYNC_SQL),
 ]
 

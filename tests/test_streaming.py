@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from conftest import spark_rows
 from snaplake.plans import lake, manifests
 from snaplake.sources.staged import load_raw, raw_json
@@ -73,3 +75,25 @@ def test_streams_over_empty_tables(spark, workspace):
     assert ledger_stream.stream_ledger_status(spark, base, workspace=f"{workspace}/c").count() == 0
     assert damage_type_stream.stream_damage_type_sync(
         spark, base, workspace=f"{workspace}/d").count() == 0
+
+
+def test_freshness_alerts_in_shuffled_batches_with_a_restart(spark, data_dir, workspace):
+    """Rows in any order and many batches give the alerts of the whole ledger; a late success
+    withdraws the alert that it disproves."""
+    from snaplake.streaming import freshness_stream
+    base = f"{data_dir}/odd"
+    expected = spark_rows(freshness_stream.stream_freshness_alerts(spark, base))
+    ledger = spark.read.parquet(f"{base}/fetch_ledger.parquet")
+    folder = f"{workspace}/in/fetch_ledger.parquet"
+    halves = ledger.randomSplit([0.5, 0.5], 3)
+    for half in halves:
+        half.repartition(5).write.mode("append").parquet(folder)
+        rows = spark_rows(freshness_stream.stream_freshness_alerts(spark, f"{workspace}/in", workspace, 1))
+    assert rows == expected and expected
+    assert spark_rows(freshness_stream.stream_freshness_alerts(spark, f"{workspace}/in", workspace, 1)) == expected
+    alert = expected[0]
+    late = spark.createDataFrame([(alert[0], "C", alert[1], 1, 200)], ledger.schema).withColumn(
+        "ingested_at", F.col("ingested_at") + F.expr("interval 30 minutes"))
+    late.write.mode("append").parquet(folder)
+    after = spark_rows(freshness_stream.stream_freshness_alerts(spark, f"{workspace}/in", workspace, 1))
+    assert alert not in after and len(set(expected) - set(after)) == 1
