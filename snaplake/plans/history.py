@@ -55,7 +55,7 @@ def snapshot_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest raw payload of every entity, with the snapshot it comes from."""
     prepare(spark)
-    raw = load_raw(spark, base_dir)
+    raw = load_raw(spark, base_dir, by_entity=True)
     return (raw.groupBy("component", "id")
             .agg(F.max("snapshot_id").alias("snapshot_id"),
                  F.max_by(to_text("v"), F.col("snapshot_id")).alias("json")))
@@ -72,7 +72,7 @@ def entity_history(spark: SparkSession, base_dir: str, first: int = 1, last: int
     prepare(spark)
     lines = staged_lines(spark, base_dir, "snapshot_id")
     newest = lines.agg(F.max("snapshot_id")).first()[0]
-    raw = load_raw(spark, base_dir, snapshots=range(first, last + 1))
+    raw = load_raw(spark, base_dir, snapshots=range(first, last + 1), by_entity=True)
     canonical = raw.select("component", "snapshot_id", "id", to_text("v").alias("json"))
     fp = canonical.select("*", F.xxhash64("json").alias("_f1"), F.hash("json").alias("_f2"))
     w = Window.partitionBy("component", "id").orderBy("snapshot_id")

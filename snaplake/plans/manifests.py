@@ -87,14 +87,29 @@ def ledger_last_success(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("bytes").cast("bigint").alias("bytes")))
 
 
+def download_spells(moments: DataFrame, ttl: int) -> DataFrame:
+    """Add ``spell`` to the downloads of a URL: a new one begins after a gap of ``ttl`` or more.
+
+    The first download of a spell is needed whatever came before, so spells can be judged
+    apart.  Such a gap never lies within a span of ``ttl``, so only the first and last
+    download of each span decide."""
+    spanned = moments.withColumn("span", F.floor(F.col("at") / ttl))
+    spans = spanned.groupBy("url", "span").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    order = Window.partitionBy("url").orderBy("span")
+    fresh = F.coalesce(F.col("first") - F.lag("last").over(order) >= ttl, F.lit(True))
+    spells = (spans.withColumn("fresh", fresh.cast("int")).withColumn("spell", F.sum("fresh").over(order))
+              .select("url", "span", "spell"))
+    return spanned.join(spells, ["url", "span"]).drop("span")
+
+
 def redundant_downloads(spark: SparkSession, base_dir: str, ttl_seconds: int = 3600) -> DataFrame:
     """Per URL: its successful downloads, and how many of them (with their bytes)
     came while an earlier one was still fresh.
 
     A download is needed when the last needed one is ``ttl_seconds`` old, so each
     decision depends on the one before.  Downloads are first reduced to one row per
-    URL and moment; a pass over the sorted rows then keeps a single time as its
-    state.  A download without a time counts, but never as redundant.
+    URL and moment; a pass over the sorted rows of each spell then keeps a single time as
+    its state.  A download without a time counts, but never as redundant.
     """
     prepare(spark)
     moments = (fetch_ledger(spark, base_dir, *LEDGER_COLUMNS).where(F.col("status_code") == OK_STATUS)
@@ -105,19 +120,19 @@ def redundant_downloads(spark: SparkSession, base_dir: str, ttl_seconds: int = 3
     ttl = ttl_seconds * 1_000_000
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        url, needed_at = None, None
+        spell, needed_at = None, None
         for batch in batches:
             needed = []
-            for row_url, at in zip(batch["url"], batch["at"], strict=True):
-                first = needed_at is None or row_url != url or at - needed_at >= ttl
+            for *row_spell, at in zip(batch["url"], batch["spell"], batch["at"], strict=True):
+                first = row_spell != spell or at - needed_at >= ttl
                 if first:
-                    url, needed_at = row_url, at
+                    spell, needed_at = row_spell, at
                 needed.append(first)
             yield pd.DataFrame({
                 "url": batch["url"], "downloads": batch["n"], "redundant": batch["n"] - needed,
                 "redundant_bytes": batch["total"] - batch["largest"].where(needed, 0)})
 
-    judged = (timed.repartition("url").sortWithinPartitions("url", "at").mapInPandas(
+    judged = (download_spells(timed, ttl).repartition("url", "spell").sortWithinPartitions("url", "spell", "at").mapInPandas(
         judge, "url string, downloads bigint, redundant bigint, redundant_bytes bigint"))
     untimed = moments.where(F.col("at").isNull()).select(
         "url", F.col("n").alias("downloads"), F.lit(0).cast("bigint").alias("redundant"),

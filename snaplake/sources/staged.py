@@ -134,14 +134,19 @@ def accept(parsed: DataFrame) -> DataFrame:
 def raw_rows(lines: DataFrame,
              components: Iterable[str] | None = None,
              snapshots: Iterable[int] | None = None,
-             members: Iterable[str] | None = None) -> DataFrame:
+             members: Iterable[str] | None = None, by_entity: bool = False) -> DataFrame:
     """One row per accepted entity: ``(component, snapshot_id, id, v)`` where
     ``v`` is the parsed payload (VARIANT).
 
+    With ``by_entity``, all snapshots of an entity stay in one partition, so jobs that
+    bring them together shuffle payloads once.
+
     With ``members``, ``v`` holds only these top-level members of the payload, so
     the rest of it is not shuffled; what is accepted stays the same."""
     scoped = (select_scope(lines.select(*RAW_COLUMNS), components, snapshots)
               .where(F.col("id").isNotNull() & F.col("json").isNotNull()))
+    if by_entity:
+        scoped = scoped.repartition("component", "id")
     parsed = parsed_lines(scoped)
     if members is not None:
         parsed = parsed.withColumn("v", only_members(F.col("v"), members))
@@ -177,6 +182,6 @@ def raw_json(raw: DataFrame) -> DataFrame:
 def load_raw(spark: SparkSession, base_dir: str,
              components: Iterable[str] | None = None,
              snapshots: Iterable[int] | None = None,
-             members: Iterable[str] | None = None) -> DataFrame:
+             members: Iterable[str] | None = None, by_entity: bool = False) -> DataFrame:
     """``raw_rows`` over the staged lines under ``base_dir``."""
-    return raw_rows(staged_lines(spark, base_dir, *RAW_COLUMNS), components, snapshots, members)
+    return raw_rows(staged_lines(spark, base_dir, *RAW_COLUMNS), components, snapshots, members, by_entity)

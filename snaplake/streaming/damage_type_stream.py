@@ -1,6 +1,6 @@
 """Keeping damage_type current from staged lines read as a stream.
 
-Damage type lines land per micro-batch.  The table's state after each
+Damage type lines land per micro-batch, in a folder for each snapshot.  The table's state after each
 snapshot is kept as its own versioned table (``.../snapshot=<s>``).  When a
 batch brings lines of snapshot ``s``, every snapshot from ``s`` up to the
 newest landed one is (re)applied in order: the first landed snapshot builds
@@ -46,7 +46,7 @@ class DamageTypeStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("component") == DAMAGE_TYPE).select(*ENTITY_ROWS_COLUMNS)
-        write_batch(lines, self.landing, batch_id)
+        write_batch(lines, self.landing, batch_id, ("snapshot_id",))
         landed = self.landed()
         touched = [r[0] for r in landed.where(F.col("batch") == batch_id)
                    .select("snapshot_id").distinct().collect()]

@@ -3,22 +3,23 @@
 A streaming aggregation keyed by URL keeps last success, fetch and failure
 counts in the query's state store (checkpointed, so it survives restarts).
 Order does not matter: a row that arrives after a later-timed one still
-counts, because the aggregates are order-free.  Each micro-batch upserts the
-URLs it changed into the status table; the rows carry totals, not
-increments, so replaying a batch is harmless.
+counts, because the aggregates are order-free.  Each micro-batch appends the
+totals of the URLs it changed, and readers take the newest row of each URL, so a
+batch costs what it brings and replaying one is harmless.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snaplake.operators.merge import upsert
-from snaplake.operators.tables import exists, publish, read_table
 from snaplake.session import new_workspace, prepare
 from snaplake.sources.ledger import status_aggregates
-from snaplake.streaming.common import stream_table
+from snaplake.streaming.common import stream_table, write_batch
 
 COLUMNS = ["url", "last_success_at", "fetches", "failures"]
+TOTALS_SCHEMA = "url string, last_success_at timestamp, fetches bigint, failures bigint, batch bigint"
 
 
 class LedgerStatus:
@@ -28,12 +29,7 @@ class LedgerStatus:
         self.checkpoint = f"{workspace}/checkpoints/ledger_status"
 
     def handle(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*COLUMNS)
-        if exists(self.spark, self.table):
-            publish(upsert(read_table(self.spark, self.table), changed, "url", COLUMNS),
-                    self.table)
-        else:
-            publish(changed, self.table)
+        write_batch(changed.select(*COLUMNS), self.table, batch_id)
 
     def run(self, ledger: DataFrame, available_now: bool = True) -> None:
         totals = ledger.groupBy("url").agg(*status_aggregates())
@@ -45,11 +41,13 @@ class LedgerStatus:
             writer.start()
 
     def status(self) -> DataFrame:
-        """The status table; empty until the first ledger row has arrived."""
-        if not exists(self.spark, self.table):
-            return self.spark.createDataFrame(
-                [], "url string, last_success_at timestamp, fetches bigint, failures bigint")
-        return read_table(self.spark, self.table).select(*COLUMNS)
+        """The newest totals of every URL; empty until the first ledger row has arrived."""
+        try:
+            totals = self.spark.read.schema(TOTALS_SCHEMA).parquet(self.table)
+        except AnalysisException:
+            totals = self.spark.createDataFrame([], TOTALS_SCHEMA)
+        newest = F.max_by(F.struct(*COLUMNS[1:]), "batch").alias("newest")
+        return totals.groupBy("url").agg(newest).select("url", "newest.*")
 
 
 def stream_ledger_status(spark: SparkSession, base_dir: str, workspace: str | None = None,

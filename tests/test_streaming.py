@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from snaplake.plans import lake, manifests
 from snaplake.sources.staged import load_raw, raw_json
-from snaplake.streaming import file_stream, ledger_stream, line_stream
+from snaplake.streaming import damage_type_stream, file_stream, ledger_stream, line_stream
 
 
 def test_raw_ingest_equals_batch_raw_rows_and_resumes(spark, data_dir, workspace):
@@ -97,3 +98,16 @@ def test_freshness_alerts_in_shuffled_batches_with_a_restart(spark, data_dir, wo
     late.write.mode("append").parquet(folder)
     after = spark_rows(freshness_stream.stream_freshness_alerts(spark, f"{workspace}/in", workspace, 1))
     assert alert not in after and len(set(expected) - set(after)) == 1
+
+
+@pytest.mark.parametrize("table,job", [
+    ("entity_rows", line_stream.stream_raw_ingest), ("component_files", file_stream.stream_stage_files),
+    ("fetch_ledger", ledger_stream.stream_ledger_status), ("entity_rows", damage_type_stream.stream_damage_type_sync)])
+def test_shuffled_batches_with_a_restart_give_the_same_table(spark, data_dir, workspace, table, job):
+    base = f"{data_dir}/sf0.001"
+    expected = spark_rows(job(spark, base))
+    for half in spark.read.parquet(f"{base}/{table}.parquet").randomSplit([0.5, 0.5], 5):
+        half.repartition(3).write.mode("append").parquet(f"{workspace}/in/{table}.parquet")
+        result = job(spark, f"{workspace}/in", f"{workspace}/out", 1)
+    assert expected and spark_rows(result) == expected
+    assert spark_rows(job(spark, f"{workspace}/in", f"{workspace}/out", 1)) == expected
