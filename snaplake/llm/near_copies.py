@@ -9,10 +9,13 @@ are linked when their sets' Jaccard similarity reaches ``similarity`` percent.
    the whole set) become one, so exact copies cost one row, however many.
 2. Bands of the sketch put similar sets into buckets; buckets with the same
    members are compared once.
-3. Each bucket compares the full sets of its members, in blocks of at most
-   ``BLOCK`` documents, and passes on one link for each document it connects,
-   never all pairs.
-4. Connected components give every document the smallest id it reaches.
+3. Each bucket compares the full sets of its members and passes on one link for
+   each document it connects, never all pairs.  A bucket of more than ``BLOCK``
+   documents or ``BLOCK_SHINGLES`` shingles is compared in blocks, each together with
+   one document that all blocks of the bucket share.
+4. Connected components give every document the smallest id it reaches.  Look-alikes
+   are one component by now.  Where the members of a bucket are still in several, all
+   outside the largest one are compared with all others too, so no link is lost.
 
 With 40 bands of 6, two sets at similarity 0.8 meet in no bucket with a chance
 of 5 in a million, and closer ones less.  Rows that share an id count as one
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm.components import components
@@ -34,8 +37,8 @@ from snaplake.llm.sketches import band_keys, sketch
 from snaplake.llm.words import chunks, find_words, mix, shingles
 
 BANDS, ROWS = 40, 6
-#: Documents of one bucket that one comparison holds from each of two blocks.
-BLOCK = 500
+#: Documents of one bucket, and their shingles, that one comparison holds at once.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 22
 #: Documents in one numpy step: their number leads the 52-bit shingle hashes.
 _TEXTS = 4096
 
@@ -151,6 +154,39 @@ def _links(similarity: int):
     return run
 
 
+def _compared(documents: DataFrame, groups: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Links found by comparing the documents of each ``group``."""
+    listed = groups.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
+    return (documents.join(listed, "doc_id").select("doc_id", "text", "groups")
+            .mapInArrow(_set_rows(width), "group long, doc_id long, shingles binary")
+            .repartition("group").sortWithinPartitions("group", "doc_id")
+            .mapInArrow(_links(similarity), "u long, v long"))
+
+
+def _block(count: str, salt: int) -> Column:
+    """A block under ``count`` for each document."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col(count))
+
+
+def _still_apart(large: DataFrame, reached: DataFrame) -> DataFrame:
+    """Groups that bring the members of large buckets together that no link connects yet:
+    all outside a bucket's largest component with all of the bucket.
+
+    ``large`` has ``band``, ``doc_id`` and the bucket's number of ``blocks``."""
+    placed = (large.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    most = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                     (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+    mixed = placed.join(most, "band").withColumn("parts", F.ceil(F.col("apart") / F.lit(BLOCK)))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    whole = mixed.withColumn("own", _block("blocks", 5)).withColumn("part", F.explode(every))
+    apart = (mixed.where("component <> largest").withColumn("part", _block("parts", 7))
+             .withColumn("own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return whole.select("doc_id", "band", "own", "part").union(apart.select("doc_id", "band", "own", "part")).select(
+        "doc_id", F.xxhash64("band", "own", "part").alias("group"))
+
+
 def near_copies(documents: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -168,24 +204,23 @@ def near_copies(documents: DataFrame, width: int = 5, similarity: int = 80) -> D
 
     # Buckets with the same members, told by two sums over their ids, count once.
     members = (sketched.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-               .select("doc_id", F.explode("bands").alias("band")).distinct())
+               .select("doc_id", "n_shingles", F.explode("bands").alias("band")).distinct())
+    blocks = F.ceil(F.greatest(F.col("size") / F.lit(BLOCK), F.col("shingles") / F.lit(BLOCK_SHINGLES)))
     buckets = (members.groupBy("band")
-               .agg(F.count("*").alias("size"), F.min("doc_id").alias("least"),
+               .agg(F.count("*").alias("size"), F.min("doc_id").alias("least"), F.sum("n_shingles").alias("shingles"),
                     F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("sum"))
-               .where("size > 1").groupBy("size", "least", "sum").agg(F.min("band").alias("band")))
-    # A bucket beyond BLOCK members is compared block by block, each with each.
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.xxhash64("band", F.least(k, "block"), F.greatest(k, "block")))
-    groups = (members.join(buckets.select("band", blocks.alias("blocks")), "band")
-              .withColumn("block", block)
-              .groupBy("doc_id").agg(F.flatten(F.collect_list(pairs)).alias("groups")))
-    links = (documents.join(groups, "doc_id").select("doc_id", "text", "groups")
-             .mapInArrow(_set_rows(width), "group long, doc_id long, shingles binary")
-             .repartition("group").sortWithinPartitions("group", "doc_id")
-             .mapInArrow(_links(similarity), "u long, v long"))
-    reached = components(links.union(copies), "near-copies")
+               .where("size > 1").groupBy("size", "least", "sum")
+               .agg(F.min("band").alias("band"), F.max(blocks).alias("blocks")))
+    placed = written(members.select("doc_id", "band").join(buckets.select("band", "least", "blocks"), "band"), "near-copies")
+    # The least member of a bucket stands in all its blocks.
+    own = F.when(F.col("doc_id") == F.col("least"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(
+        F.array(_block("blocks", 5)))
+    groups = placed.withColumn("own", F.explode(own)).select("doc_id", F.xxhash64("band", "own").alias("group"))
+    reached = components(_compared(documents, groups, width, similarity).union(copies), "near-copies")
+
+    apart = written(_still_apart(placed.where("blocks > 1"), reached), "near-copies")
+    if not apart.isEmpty():
+        reached = components(_compared(documents, apart, width, similarity).union(reached), "near-copies")
     return (sketched.select("doc_id", "n_shingles")
             .join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component_id", F.coalesce("component", "doc_id"))
