@@ -155,9 +155,11 @@ def _links(similarity: int):
 
 
 def _compared(documents: DataFrame, groups: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Links found by comparing the documents of each ``group``."""
+    """Links found by comparing the documents of each ``group``.
+
+    The groups grow with the documents, so both are shuffled, however small they look."""
     listed = groups.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
-    return (documents.join(listed, "doc_id").select("doc_id", "text", "groups")
+    return (documents.join(listed.hint("merge"), "doc_id").select("doc_id", "text", "groups")
             .mapInArrow(_set_rows(width), "group long, doc_id long, shingles binary")
             .repartition("group").sortWithinPartitions("group", "doc_id")
             .mapInArrow(_links(similarity), "u long, v long"))
