@@ -38,7 +38,7 @@ from snaplake.llm.words import chunks, find_words, mix, shingles
 
 BANDS, ROWS = 40, 6
 #: Documents of one bucket, and their shingles, that one comparison holds at once.
-BLOCK, BLOCK_SHINGLES = 1000, 1 << 22
+BLOCK, BLOCK_SHINGLES = 500, 1 << 21
 #: Documents in one numpy step: their number leads the 52-bit shingle hashes.
 _TEXTS = 4096
 
