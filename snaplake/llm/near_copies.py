@@ -64,7 +64,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _small_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, size=1 << 20):
             for at in range(0, part.num_rows, _TEXTS - 1):
                 yield part.slice(at, _TEXTS - 1)
 

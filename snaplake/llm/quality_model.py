@@ -29,6 +29,8 @@ from snaplake.llm.words import Words, chunks, find_words, mix
 TRAIN_ROWS = 4000
 FACTORS = 8
 WORD_BITS = 15
+#: Texts whose features are held at once, in bytes; features take many times their size.
+TEXT_BYTES = 1 << 20
 THRESHOLD = 0.3
 _STEPS = 16
 _STATS = 8
@@ -152,7 +154,7 @@ def train(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, size=TEXT_BYTES):
             index, value, owner = merged(*features(part.column("text")))
             cuts = np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -188,7 +190,7 @@ def score_quality(documents: DataFrame, model: FactorisationMachine) -> DataFram
     """``doc_id`` and the ``score`` (0 to 1, higher is better) of every document."""
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=TEXT_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(model.score(part.column("text")))], ["doc_id", "score"])
 
@@ -200,7 +202,7 @@ def accepted(documents: DataFrame, model: FactorisationMachine, threshold: float
     """The documents, with all their columns, that score ``threshold`` or more."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=TEXT_BYTES):
                 yield part.filter(pa.array(model.score(part.column("text")) >= threshold))
 
     return documents.mapInArrow(keep, documents.schema)
