@@ -52,6 +52,16 @@ def test_search_for_given_words(spark, base):
     assert search.catalog_search(spark, base, queries=["", "?!", "no such words"]).count() == 0
 
 
+def test_a_frequent_word_leads_to_no_entities_beside_a_rarer_one(spark):
+    held = [("ii", "A", i, 1.0 + i / 1000) for i in range(300)] + [("arc", "A", i, 5.0) for i in range(20)]
+    parts = spark.createDataFrame(held, "word string, component string, id bigint, part double")
+    wanted = spark.createDataFrame([("Arc II", "arc"), ("Arc II", "ii"), ("II", "ii")], "query string, word string")
+    leading = {(r.query, r.word): r for r in search.leading_words(wanted, parts, 10).collect()}
+    assert set(leading) == {("Arc II", "arc"), ("II", "ii")}
+    assert sorted(leading["Arc II", "arc"].words) == ["arc", "ii"]
+    assert sum(part >= leading["II", "ii"].needed for word, *_, part in held if word == "ii") == 10
+
+
 class Text(str):
     """A number as it is written."""
 
