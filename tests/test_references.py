@@ -6,6 +6,7 @@ import collections
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
 from snaplake.operators.tables import current_location
@@ -57,6 +58,16 @@ def test_weapon_dependencies(spark, base, entities, links):
     assert {tuple(r)[:3]: r.distance for r in rows} == expected
 
 
+def test_references_are_given_out_a_few_payloads_at_a_time():
+    count = 4 * references.PAYLOADS
+    texts = [json.dumps({"aHash": i, "perkHashes": list(range(50))}) for i in range(count)]
+    batch = pa.RecordBatch.from_pydict({"component": [ITEM] * count, "id": list(range(count)), "json": texts})
+    found = list(references.find_references(iter([batch])))
+    assert max(part.num_rows for part in found) <= 51 * references.PAYLOADS
+    rows = [tuple(r.values()) for part in found for r in part.to_pylist()]
+    assert sorted(rows) == sorted((ITEM, i, str(value)) for i in range(count) for value in {i, *range(50)})
+
+
 def test_component_load_order(spark, base, links):
     needs = collections.defaultdict(set)
     for (component, _), targets in links.items():
