@@ -333,6 +333,11 @@ def test_classifiers_on_texts_they_have_not_seen(spark, documents, empty, fit, s
     assert [r["score"] for r in neutral] == [0.5] * 3
 
 
+def test_no_two_bytes_share_a_symbol():
+    data = np.arange(256, dtype=np.uint8)
+    assert len(np.unique(perplexity_filter.runs(data, np.arange(257)))) == 256
+
+
 def test_quality_rules(spark, documents, texts, empty):
     rng = random.Random(2)
     junk = [(500 + k, " ".join(w + "%%#" for w in prose(rng, 80)), "en", None, 0, 0.0, 0) for k in range(3)]
