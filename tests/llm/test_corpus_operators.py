@@ -213,6 +213,24 @@ def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
 
 
+def test_a_large_benchmark_is_not_broadcast_with_its_words(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [(k, " ".join(prose(rng, n))) for k, n in enumerate([30, 14, 9, 5])]
+    rows = [(k, " ".join([*prose(rng, 20 * k), text, *prose(rng, 3)])) for k, text in items]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(benchmark_overlap.benchmark_overlaps(docs, bench).collect())
+    assert [(r["doc_id"], r["item_id"]) for r in expected] == [(k, k) for k in range(4)]
+    monkeypatch.setattr(benchmark_overlap, "SEEDS", 10)
+    monkeypatch.setattr(benchmark_overlap, "written", lambda df, label: df)
+    for hashes in (1000, 40):
+        monkeypatch.setattr(benchmark_overlap, "HASHES", hashes)
+        found = benchmark_overlap.benchmark_overlaps(docs, bench)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=broadcast" in plan and "Join LeftSemi" in plan and "strategy=merge" in plan
+        assert sorted(found.collect()) == expected
+
+
 def test_mix_meets_every_target(spark, documents, texts, empty):
     rows = source_mix.mix_order(documents).collect()
     sizes, taken, targets = Counter(), Counter(), {}
