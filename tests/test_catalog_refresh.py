@@ -11,6 +11,7 @@ import pytest
 
 from snaplake.operators.tables import read_table
 from snaplake.plans.catalog import catalog_refresh, catalog_table, refresh_catalog
+from snaplake.sources import component_files
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -72,3 +73,13 @@ def test_steps_of_a_refresh(spark, workspace, tmp_path):
     (tmp_path / "StatDefinition.0.json").write_text('{"1":{"hash":1,"displayProperties":{"name":"New"}}}')
     refresh_catalog(spark, str(tmp_path), workspace)
     assert names() == ["New"] and before.first()["stat_type_name"] == "Range"
+
+
+def test_a_refresh_does_not_parse_files_again_to_name_its_tables(spark, workspace, tmp_path, monkeypatch):
+    parses, member_map = [], component_files.member_map
+    monkeypatch.setattr(component_files, "member_map", lambda body: parses.append(body) or member_map(body))
+    # Made-up files: one without members, one that is cut.
+    (tmp_path / "Empty.json").write_text("{}")
+    (tmp_path / "Cut.json").write_text('{"3":{"hash":3')
+    found = {r["table_name"] for r in refresh_catalog(spark, str(tmp_path), workspace).collect()}
+    assert found == {"empty", "damage_type", "stat_type", "weapon"} and len(parses) == 1
