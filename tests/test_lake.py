@@ -217,3 +217,32 @@ def test_scan_documents_and_flat_csv_layout(spark, workspace):
         f.write('id,json\r\n1,"{""hash"": 1, ""n"": ""a,b""}"\r\n2,{}\r\n')
     rows = sorted(tuple(r) for r in read_component_csvs(spark, f"{workspace}/csv").collect())
     assert rows == [("StatDefinition", 1, '{"hash": 1, "n": "a,b"}'), ("StatDefinition", 2, "{}")]
+
+
+def test_a_load_parses_lines_for_the_tables_and_once_for_the_rest(spark, workspace, monkeypatch):
+    """Only the raw tables and the checked lines are made from staged lines; the quarantine and
+    the report read the checked lines."""
+    # Made-up lines: a copy, an equal payload, a conflict, and lines without id, json or valid json.
+    rows = [("AbC", 4, 1, '{"a":1}', "f", 1), ("AbC", 4, 1, '{"a":1}', "f", 1), ("AbC", 4, 1, '{"a": 1.0}', "f", 2),
+            ("AbC", 4, 2, "{}", "f", 3), ("AbC", 4, 2, "[]", "f", 4), ("AbC", 4, None, "{}", "f", 5),
+            ("AbC", 4, None, "{}", "f", 5), ("AbC", 4, 3, None, "f", 6), ("AbC", 4, 3, "{", "f", 7), ("AbC", 4, 4, "null", "f", 8)]
+    spark.createDataFrame(rows, "component string, snapshot_id bigint, id bigint, json string, source_file string, "
+                          "line_no bigint").write.parquet(f"{workspace}/entity_rows.parquet")
+    scans = []
+
+    def noting(write):
+        def noted(df, *args, **kwargs):
+            leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString(" ")
+            scans.append(leaves.count("json#"))
+            return write(df, *args, **kwargs)
+        return noted
+
+    monkeypatch.setattr(lake, "publish", noting(lake.publish))
+    monkeypatch.setattr(lake, "write_intermediate", noting(lake.write_intermediate))
+    report = lake.raw_lake_load_report(spark, workspace, workspace=f"{workspace}/lake")
+    assert [tuple(r) for r in report.collect()] == [("ab_c", 10, 2, 2, 2, 2, 2)]
+    left_out = read_table(spark, f"{workspace}/lake/quarantine/raw").select("line_no", "reason", "lines").collect()
+    assert sorted(map(tuple, left_out)) == [
+        (1, "repeated", 1), (2, "repeated", 1), (3, "conflicting_payload", 1), (4, "conflicting_payload", 1),
+        (5, "null_id", 2), (6, "null_json", 1), (7, "malformed_json", 1)]
+    assert scans == [1, 1, 0, 0]  # raw tables, checked lines, quarantine, report
