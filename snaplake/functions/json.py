payload_path_profile: parse each payload once, and search it for long numbers cheaply

Symptom: payload_path_profile took 1747 CPU seconds a GB, nearly all of it in the JVM, to parse JSON that Spark parses in a small part of that time.
Evidence: Before parsing, each text is searched for numbers that would be rounded. That regular expression was tried at every character and took about ten times as long as the parsing. The plan also held the parse expression four times: twice in the check that the text is one JSON value, and both again in a filter moved below the projection.
Fix: The search starts only where JSON allows a number. The check uses one parsed value. Invalid documents are skipped while counting, so no filter repeats the parsing. All jobs that parse payloads share the first two changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 436 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 74 -> 28 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5313 -> 1609 s, shuffle 4.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 64 -> 27 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1084 -> 464 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 83 -> 30 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -26,7 +26,9 @@ _HELD_DIGITS = 38
 _PLAIN_DIGITS = 4000
 _ROUNDED = (r"(?=-?[0-9.]*+[eE]|-?[0-9.]{39})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
             r"(?=[\s,\]}]|\z)")
-_MAY_BE_ROUNDED = r"(?:^|[\s,:\[])-?[0-9]++(?:\.[0-9]++)?[eE]|[0-9.]{39}"
+# Finds every such number in valid JSON after a space, and little else.  Every payload is
+# searched, so it is tried only where a number can begin.
+_MAY_BE_ROUNDED = r"[ \t\r\n,:\[]-?[0-9][0-9.]*+(?:[eE]|(?<=[0-9.]{39}))"
 # What stands before the next such number: anything outside quotes, whole strings, other numbers.
 _UP_TO_ROUNDED = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!' + _ROUNDED + r")[0-9.eE+-]++)*+)(" + _ROUNDED + ")")
 
@@ -79,7 +81,7 @@ def exact_numbers(json_text: Column) -> Column:
             F.split(marked, token), numbers, lambda rest, number: F.array(rest, F.coalesce(number, F.lit(""))))), "")
 
     marked = F.regexp_replace(json_text, _UP_TO_ROUNDED, f'$1"{_MARK}$2"')
-    return F.when(json_text.rlike(_MAY_BE_ROUNDED), _let(marked, respelled)).otherwise(json_text)
+    return F.when(F.concat(F.lit(" "), json_text).rlike(_MAY_BE_ROUNDED), _let(marked, respelled)).otherwise(json_text)
 
 
 def to_text(v: Column | str) -> Column:
@@ -99,8 +101,8 @@ def parse(json_text: Column | str) -> Column:
     json_text = col_of(json_text)
     mark = F.xxhash64(json_text)
     pair = F.try_parse_json(F.concat(F.lit("["), exact_numbers(json_text), F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark,
-                  F.try_variant_get(pair, "$[0]", "variant"))
+    return _let(pair, lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark,
+                                       F.try_variant_get(p, "$[0]", "variant")))
 
 
 def is_valid_json(json_text: Column | str) -> Column:

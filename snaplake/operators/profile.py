@@ -65,8 +65,9 @@ def count_facts(docs: DataFrame, keys: Sequence[str],
                 names: Sequence[str], count: str) -> DataFrame:
     """How often each fact occurs, per ``keys``.
 
-    ``docs`` has the key columns and ``json`` (valid JSON text).  ``facts`` gives
-    the pairs found in one document, which become the columns ``names``.
+    ``docs`` has the key columns and ``json``: valid JSON text, or NULL, which counts
+    nothing (a filter before this step would parse every document a second time).
+    ``facts`` gives the pairs found in one document, which become the columns ``names``.
     """
     columns = [*keys, *names, count]
     types = [docs.schema[k].dataType.simpleString() for k in keys] + ["string", "string", "bigint"]
@@ -75,7 +76,8 @@ def count_facts(docs: DataFrame, keys: Sequence[str],
         for batch in batches:
             found: Counter = Counter()
             for *key, text in batch.itertuples(index=False, name=None):
-                found.update((*key, *fact) for fact in facts(json.loads(text)))
+                if text is not None:
+                    found.update((*key, *fact) for fact in facts(json.loads(text)))
             yield pd.DataFrame([(*fact, n) for fact, n in found.items()], columns=columns)
 
     partial = docs.select(*keys, "json").mapInPandas(

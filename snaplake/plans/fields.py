@@ -23,7 +23,7 @@ def payload_path_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = staged_lines(spark, base_dir, "component", "source_file", "line_no", "json")
     docs = (lines.where(is_json_object_text(F.col("json")))
             .dropDuplicates(["source_file", "line_no"])
-            .select("component", canonical("json").alias("json")).where(F.col("json").isNotNull()))
+            .select("component", canonical("json").alias("json")))
     return count_facts(docs, ["component"], path_types, ["path", "json_type"], "rows")
 
 

@@ -90,6 +90,21 @@ def test_path_profile(spark, base, rows):
     assert {tuple(r)[:3]: r.rows for r in fields.payload_path_profile(spark, base).collect()} == expected
 
 
+def test_fields_of_odd_lines(spark, workspace):
+    """Made-up lines: a copy, no json, broken json, no object, no id, one id with two payloads."""
+    rows = [("C", 1, 1, '{"a":1,"b":[{"c":null},2]}', "f", 1), ("C", 1, 1, '{"a":1,"b":[{"c":null},2]}', "f", 1),
+            ("C", 1, 2, None, "f", 2), ("C", 1, 3, '{"a":', "f", 3), ("C", 1, 4, "[1]", "f", 4), ("C", 1, None, '{"a":true}', "f", 5),
+            ("C", 1, 5, '{"x":1}', "f", 6), ("C", 1, 5, '{"x":2}', "f", 7), ("C", 2, 1, '{"a":"1"}', "f", 8), ("C", 2, 3, "{", "f", 9)]
+    spark.createDataFrame(rows, "component string, snapshot_id bigint, id bigint, json string, source_file string, "
+                          "line_no bigint").write.parquet(f"{workspace}/entity_rows.parquet")
+    b = [("b", "array"), ("b[]", "number"), ("b[]", "object"), ("b[].c", "null")]
+    assert spark_rows(fields.payload_path_profile(spark, workspace)) == sorted(
+        [("C", "a", "boolean", 1), ("C", "a", "number", 1), ("C", "a", "string", 1), ("C", "x", "number", 2),
+         *(("C", *field, 1) for field in b)], key=repr)
+    assert spark_rows(fields.payload_schema_drift(spark, workspace)) == sorted(
+        [("C", 1, "a", "string", "appeared", 1), *(("C", 1, *field, "vanished", 1) for field in [("a", "number"), *b])], key=repr)
+
+
 def test_schema_drift(spark, base, rows):
     counts, present = collections.Counter(), set()
     for (component, snapshot, _), doc in raw(rows).items():

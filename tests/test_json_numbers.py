@@ -46,6 +46,14 @@ def test_strings_and_invalid_text_stay(spark):
     assert not any(r[0] for r in spark.createDataFrame([(t,) for t in invalid], "j string").select(is_valid_json("j")).collect())
 
 
+def test_numbers_are_found_wherever_json_allows_them(spark):
+    for number, value in (("-1e2", "-100"), ("25e-1", "2.5"), (LONG, LONG), (f"-0.{LONG}", f"-{LONG}e-44")):
+        texts = [number, f" {number}", f"\t{number}\r", f"\n[{number}]", f'{{"a":{number},"b":[0,{number}, {number}]}}']
+        assert normalised(spark, texts) == [value, value, value, f"[{value}]", f'{{"a":{value},"b":[0,{value},{value}]}}']
+    # Long digits and exponents inside strings are no numbers, and no space of JSON stands before the last two.
+    assert normalised(spark, [f'"{LONG}"', '" 1e2"', '["a:1e2"]', "\x0b1e2", f"\f{LONG}"]) == [f'"{LONG}"', '" 1e2"', '["a:1e2"]', None, None]
+
+
 def test_random_numbers(spark):
     rng = random.Random(11)
 

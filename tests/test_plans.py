@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from snaplake.plans import damage_types, history, quality, stat_types, weapons
+from snaplake.plans import damage_types, fields, history, quality, stat_types, weapons
 from snaplake.session import prepare
 from snaplake.sources.staged import DAMAGE_TYPE, load_raw
 
@@ -52,3 +52,9 @@ def test_weapon_filters_reach_the_scan_and_lookups_broadcast(spark, data_dir):
     assert "EqualTo(component,InventoryItemDefinition)" in plan
     assert "ReadSchema: struct<component:string,snapshot_id:bigint,id:bigint,json:string>" in plan
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+@pytest.mark.parametrize("job", [fields.payload_path_profile])
+def test_field_jobs_parse_each_payload_once(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
