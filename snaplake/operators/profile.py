payload_schema_drift: don't parse payloads again to drop invalid ones

Symptom: With cheaper parsing, payload_schema_drift still took 271 CPU seconds a GB, about half of them in the Python walk over the payloads.
Evidence: The raw-row rule dropped lines without a valid payload before its aggregation. Spark moved that filter below the parsing, so every line was parsed in the filter and again for its value. The walk tested each value's type several times and built a longer tuple for each field of each document.
Fix: Keys without a valid payload are dropped after the aggregation, which ignores such payloads already. The walk looks JSON types up by Python type and counts the fields of each key in one counter. All jobs on raw rows share the first change, all field reports the second.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 533 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 75 -> 25 s, peak JVM execution memory of a task 136 -> 138 MB; at 6 GB of input CPU 5582 -> 1769 s, shuffle 4.29 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 166 -> 45 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 921 -> 467 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 63 -> 24 s, peak JVM execution memory of a task 136 -> 138 MB.

@@ -9,28 +9,22 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INTEGER = re.compile(r"-?[0-9]+")
+JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number",
+              bool: "boolean", type(None): "null"}
 
 
 def json_type_name(value) -> str:
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, (int, float)):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, list):
-        return "array"
-    return "object"
+    """JSON type of a value that ``json.loads`` made."""
+    return JSON_TYPES[type(value)]
 
 
 def members(doc) -> Iterator[tuple[str, object]]:
@@ -41,9 +35,9 @@ def members(doc) -> Iterator[tuple[str, object]]:
         path, value = stack.pop()
         yield path, value
         if isinstance(value, dict):
-            stack.extend((f"{path}.{name}", child) for name, child in value.items())
+            stack.extend([(f"{path}.{name}", child) for name, child in value.items()])
         elif isinstance(value, list):
-            stack.extend((f"{path}[]", child) for child in value)
+            stack.extend(zip(repeat(f"{path}[]"), value))
 
 
 def path_types(doc) -> set[tuple[str, str]]:
@@ -74,11 +68,12 @@ def count_facts(docs: DataFrame, keys: Sequence[str],
 
     def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: Counter = Counter()
+            found: defaultdict[tuple, Counter] = defaultdict(Counter)
             for *key, text in batch.itertuples(index=False, name=None):
                 if text is not None:
-                    found.update((*key, *fact) for fact in facts(json.loads(text)))
-            yield pd.DataFrame([(*fact, n) for fact, n in found.items()], columns=columns)
+                    found[tuple(key)].update(facts(json.loads(text)))
+            yield pd.DataFrame([(*key, *fact, n) for key, counts in found.items()
+                                for fact, n in counts.items()], columns=columns)
 
     partial = docs.select(*keys, "json").mapInPandas(
         count_batches, ", ".join(f"{c} {t}" for c, t in zip(columns, types, strict=True)))

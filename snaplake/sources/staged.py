@@ -91,15 +91,19 @@ def partial_accept(parsed: DataFrame) -> DataFrame:
     """Per entity key: one valid payload and the range of payload hashes
     (``_h1_lo`` ... ``_h2_hi``).  Partials of disjoint sets of lines combine
     exactly with ``combine_partials``, which is what lets a stream append
-    them batch by batch."""
+    them batch by batch.
+
+    Keys without a valid payload are dropped after the aggregation: a filter on ``v``
+    before it would move below the parsing and parse every line a second time."""
     valid = F.col("v").isNotNull()
-    return (parsed.where(F.col("id").isNotNull() & valid)
+    return (parsed.where(F.col("id").isNotNull())
             .groupBy(*ENTITY_KEY).agg(
                 F.any_value("v", ignoreNulls=True).alias("v"),
                 F.min(F.when(valid, F.col("_h1"))).alias("_h1_lo"),
                 F.max(F.when(valid, F.col("_h1"))).alias("_h1_hi"),
                 F.min(F.when(valid, F.col("_h2"))).alias("_h2_lo"),
-                F.max(F.when(valid, F.col("_h2"))).alias("_h2_hi")))
+                F.max(F.when(valid, F.col("_h2"))).alias("_h2_hi"))
+            .where(valid))
 
 
 def combine_partials(partials: DataFrame) -> DataFrame:

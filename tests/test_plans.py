@@ -54,7 +54,7 @@ def test_weapon_filters_reach_the_scan_and_lookups_broadcast(spark, data_dir):
     assert plan.count("BroadcastHashJoin") >= 2
 
 
-@pytest.mark.parametrize("job", [fields.payload_path_profile])
+@pytest.mark.parametrize("job", [fields.payload_path_profile, fields.payload_schema_drift])
 def test_field_jobs_parse_each_payload_once(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1
